@@ -90,14 +90,15 @@ stored AS (
   FROM orders
 )"""
 
-_WITH = "WITH " + ACCEPTED_REQUESTS.strip() + "\n"
+WITH_STORED_ORDERS = "WITH " + ACCEPTED_REQUESTS.strip() + "\n"
+_WITH = WITH_STORED_ORDERS
 
-_ORDER_COLUMNS = """order_id, order_number, customer_name, customer_email, product_name, quantity, priority, status,
+ORDER_COLUMNS_SQL = """order_id, order_number, customer_name, customer_email, product_name, quantity, priority, status,
   order_placed_at, order_confirmed_at, processing_completed_at, shipped_at, delivered_at, created_at,
   procurement_time, processing_time, dispatch_time_duration, delivery_time_duration, total_time,
   sla_breach, breached_stage, bottleneck_stage"""
 
-ORDER_INTAKE = _WITH + f"SELECT {_ORDER_COLUMNS} FROM stored"
+ORDER_INTAKE = _WITH + f"SELECT {ORDER_COLUMNS_SQL} FROM stored"
 
 ENRICH_ORDERS = _WITH + """SELECT order_id, sequence_valid, procurement_time, processing_time, dispatch_time_duration,
   delivery_time_duration, total_time, sla_breach, breached_stage, bottleneck_stage FROM stored"""
@@ -186,7 +187,7 @@ BOTTLENECK_DISTRIBUTION = _WITH + f"""SELECT bottleneck_stage, orders,
 FROM (SELECT bottleneck_stage, count(*) AS orders FROM stored WHERE bottleneck_stage IS NOT NULL GROUP BY 1)
 ORDER BY orders DESC, list_position(['procurement', 'processing', 'dispatch', 'delivery'], bottleneck_stage)"""
 
-TOP_DELAYED_ORDERS = _WITH + f"""SELECT {_ORDER_COLUMNS} FROM stored WHERE total_time IS NOT NULL
+TOP_DELAYED_ORDERS = _WITH + f"""SELECT {ORDER_COLUMNS_SQL} FROM stored WHERE total_time IS NOT NULL
 ORDER BY total_time DESC, order_id LIMIT 10"""
 
 TOP_BOTTLENECK_ORDERS = _WITH + """SELECT order_id, order_number, bottleneck_stage, total_time FROM stored
@@ -196,10 +197,10 @@ TOP_BREACHED_ORDERS = _WITH + """SELECT order_id, order_number, breached_stage,
   processing_time, dispatch_time_duration, delivery_time_duration, total_time FROM stored
 WHERE sla_breach ORDER BY total_time DESC NULLS LAST, order_id LIMIT 100"""
 
-RECENT_BREACHES = _WITH + f"""SELECT {_ORDER_COLUMNS} FROM stored WHERE sla_breach
+RECENT_BREACHES = _WITH + f"""SELECT {ORDER_COLUMNS_SQL} FROM stored WHERE sla_breach
 ORDER BY created_at DESC, order_id LIMIT 100"""
 
-ORDERS_BY_BOTTLENECK = _WITH + f"""SELECT bottleneck_stage AS stage, rank, {_ORDER_COLUMNS} FROM (
+ORDERS_BY_BOTTLENECK = _WITH + f"""SELECT bottleneck_stage AS stage, rank, {ORDER_COLUMNS_SQL} FROM (
   SELECT *, row_number() OVER (PARTITION BY bottleneck_stage ORDER BY total_time DESC NULLS LAST, order_id)::INTEGER AS rank
   FROM stored WHERE bottleneck_stage IS NOT NULL) WHERE rank <= 100"""
 
@@ -209,7 +210,7 @@ SEVEREST_BOTTLENECKS = _WITH + """SELECT order_id, bottleneck_stage,
     + coalesce(delivery_time_duration, 0) AS stage_sum_hours
 FROM stored WHERE bottleneck_stage IS NOT NULL ORDER BY bottleneck_hours DESC, order_id LIMIT 5"""
 
-FILTER_ORDERS = _WITH + f"""SELECT {_ORDER_COLUMNS} FROM stored ORDER BY created_at DESC, order_id LIMIT 100"""
+FILTER_ORDERS = _WITH + f"""SELECT {ORDER_COLUMNS_SQL} FROM stored ORDER BY created_at DESC, order_id LIMIT 100"""
 
 CUSTOMER_SLA_SCORECARD = _WITH + f"""SELECT customer_name, orders, delivered, breaches,
   {_r2("breaches / orders::DOUBLE * 100")} AS breach_rate, avg_total_time,

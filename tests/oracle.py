@@ -27,14 +27,14 @@ def _norm(v):
         return round(v, 9)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     if v is pd.NaT:
         return None
     return v
