@@ -51,6 +51,13 @@ class Inputs:
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system its URI names."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath))
+
+
 def _versions(spark: SparkSession, path: str) -> list[int]:
     """Complete snapshot versions under ``path`` (those with a _SUCCESS marker)."""
     jvm = spark.sparkContext._jvm
@@ -89,15 +96,3 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{path.rstrip('/')}/v={v}")
     return v
-
-
-def write_version(df: DataFrame, path: str, version: int, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as a given version, replacing a partial earlier attempt at it.
-
-    Streams use the micro-batch id as the version, so a replayed batch
-    rewrites its own folder and never a committed later one.
-    """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{path.rstrip('/')}/v={version}")
