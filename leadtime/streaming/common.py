@@ -51,13 +51,13 @@ def to_files(df: DataFrame, work_dir: str, name: str, partition_by: list[str] |
     return writer
 
 
-def run_until_caught_up(writer: DataStreamWriter, once: bool = False) -> None:
+def run_until_caught_up(writer: DataStreamWriter) -> None:
     """Run a stream over everything available now and wait for it to finish.
 
-    ``once`` processes a single micro-batch, which tests use to stop a job
-    part-way and restart it from its checkpoint.
+    Restarting the same job later resumes from its checkpoint and processes
+    only the files that landed since.
     """
-    query = writer.trigger(once=True).start() if once else writer.trigger(availableNow=True).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -23,13 +23,12 @@ SINK_SCHEMA = T.StructType(
 )
 
 
-def start_demand_intake(spark: SparkSession, source_dir: str, work_dir: str, once: bool = False,
-                        max_files: int | None = None) -> None:
+def start_demand_intake(spark: SparkSession, source_dir: str, work_dir: str, max_files: int | None = None) -> None:
     """Run the demand intake stream over the files available now."""
     rules = demand_rules()
     records = stream_input(spark, source_dir, "demand_records", max_files)
     checked = records.dropDuplicates(["record_id"]).withColumns({"reasons": reasons(rules), "accepted": passes(rules)})
-    run_until_caught_up(to_files(checked, work_dir, "demand", ["accepted"]), once)
+    run_until_caught_up(to_files(checked, work_dir, "demand", ["accepted"]))
 
 
 def stored_demand(spark: SparkSession, work_dir: str) -> DataFrame:

@@ -1,235 +1,154 @@
 """Order intake and the daily trend as streams, equal to the batch jobs at any batch boundaries.
 
 Winners are decided by ``received_at`` then ``request_id``, never by arrival,
-so a later micro-batch can overturn an earlier decision.  The intake is two
-stateful steps, each keyed so that its state stays small:
-
-1. keyed by ``order_id``: the earliest valid request of the id.  A change of
-   winner is emitted with the number the id held before.
-2. keyed by ``order_number``: the id winners currently holding the number;
-   the earliest of them is the accepted order.  A change of accepted order is
-   emitted together with the order it replaces.
-
-The daily trend is a third step keyed by day that adds +1 for every newly
-accepted order and -1 for every replaced one, so a late request updates its
-old day and an overturned order leaves it again.  No step has a watermark:
-requests are accepted however late they land.
+so a later micro-batch can overturn an earlier decision.
+
+* The stream keeps, per ``order_id``, the earliest valid request in a
+  streaming ``min_by`` aggregation (JVM state in the checkpoint's state
+  store).  Each micro-batch emits the ids whose winner changed, and the batch
+  appends them to the ``id_winners`` change log tagged with the batch id.
+* The accepted orders are the latest winner of every id, then the earliest
+  winner of every order number, enriched: two partially aggregated steps over
+  the log, the same rules as the batch intake.
+* The daily trend is published per micro-batch: for the order numbers a batch
+  touches, the accepted orders before and after the batch give +1/-1 per day
+  placed, which are added to the day totals published so far.
+
+A replayed micro-batch appends rows identical to its first attempt under the
+same batch id, and readers take one row per key and version, so restarts
+neither lose nor repeat an order.  Invalid requests go to a quarantine sink.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from leadtime.operators.intake import REQUEST_COLUMNS, checked_requests, to_orders
-from leadtime.operators.lifecycle import enrich
+from leadtime.operators.quality import order_rules, reasons
 from leadtime.sources.schemas import ORDER_COLUMNS, ORDER_REQUESTS
+from leadtime.sources.tables import path_exists
 from leadtime.streaming.common import latest, read_sink, run_until_caught_up, stream_input, to_files, work_folder
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_TIME_COLUMNS = {f.name for f in ORDER_REQUESTS.fields if isinstance(f.dataType, T.TimestampNTZType)}
-
-ID_EVENTS = T.StructType(
-    list(ORDER_REQUESTS.fields)
-    + [T.StructField("prev_order_number", T.StringType()), T.StructField("id_version", T.LongType())]
+WINNER_LOG = T.StructType(list(ORDER_REQUESTS.fields) + [T.StructField("version", T.LongType())])
+DAILY_LOG = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("orders", T.LongType()),
+        T.StructField("breaches", T.LongType()),
+        T.StructField("version", T.LongType()),
+    ]
 )
-ID_STATE = "received_at timestamp_ntz, request_id bigint, order_number string, version bigint"
-
-NUMBER_EVENTS = T.StructType(
-    [T.StructField("number", T.StringType()), T.StructField("version", T.LongType())]
-    + [T.StructField("has_new", T.BooleanType())]
-    + list(ORDER_REQUESTS.fields)
-    + [T.StructField("has_prev", T.BooleanType())]
-    + [T.StructField(f"prev_{f.name}", f.dataType) for f in ORDER_REQUESTS.fields]
-)
-NUMBER_STATE = "candidates string, accepted string, version bigint"
-
-DAY_EVENTS = "day date, orders bigint, breaches bigint, version bigint"
-DAY_STATE = "orders bigint, breaches bigint, version bigint"
-
-
-def _plain(v):
-    if v is None or (not isinstance(v, str) and pd.isna(v)):
-        return None
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
-def _id_winner(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    best = None
-    best_key = None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        at = pdf["received_at"].to_numpy()
-        rid = pdf["request_id"].to_numpy()
-        i = min(range(len(pdf)), key=lambda j: (at[j], rid[j]))
-        k = (at[i], rid[i])
-        if best_key is None or k < best_key:
-            best, best_key = pdf.iloc[i], k
-    if best is None:
-        return
-    candidate = (pd.Timestamp(best_key[0]).to_pydatetime(), int(best_key[1]))
-    prev_number = None
-    version = 0
-    if state.exists:
-        at, rid, prev_number, version = state.get
-        if (at, rid) <= candidate:
-            return
-    state.update((candidate[0], candidate[1], best["order_number"], version + 1))
-    row = {c: _plain(best[c]) for c in REQUEST_COLUMNS}
-    row["prev_order_number"] = prev_number
-    row["id_version"] = version + 1
-    yield pd.DataFrame([row], columns=[f.name for f in ID_EVENTS.fields])
-
-
-def _encode(row: dict) -> dict:
-    return {k: (v.isoformat() if hasattr(v, "isoformat") else v) for k, v in row.items()}
-
-
-def _decode(row: dict) -> dict:
-    return {k: (pd.Timestamp(v).to_pydatetime() if k in _TIME_COLUMNS and v is not None else v) for k, v in row.items()}
-
-
-def _number_winner(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        cand_text, accepted_text, version = state.get
-        candidates = json.loads(cand_text)
-        accepted = json.loads(accepted_text) if accepted_text else None
-    else:
-        candidates, accepted, version = {}, None, 0
-    events = [r for pdf in batches for r in pdf.to_dict("records")]
-    events.sort(key=lambda e: (int(e["order_id"]), int(e["id_version"])))
-    for e in events:
-        oid = str(int(e["order_id"]))
-        held = candidates.get(oid)
-        if held is not None and held["id_version"] >= int(e["id_version"]):
-            continue
-        if e["op"] == "remove":
-            candidates.pop(oid, None)
-        else:
-            row = {c: _plain(e[c]) for c in REQUEST_COLUMNS}
-            row["id_version"] = int(e["id_version"])
-            candidates[oid] = _encode(row)
-    best = None
-    for c in candidates.values():
-        k = (c["received_at"], c["request_id"])
-        if best is None or k < (best["received_at"], best["request_id"]):
-            best = c
-    same = (best is None and accepted is None) or (
-        best is not None and accepted is not None and best["request_id"] == accepted["request_id"]
-    )
-    state.update((json.dumps(candidates), json.dumps(best) if best else None, version if same else version + 1))
-    if same:
-        return
-    out = {"number": key[0], "version": version + 1, "has_new": best is not None, "has_prev": accepted is not None}
-    new = _decode(best) if best else {}
-    old = _decode(accepted) if accepted else {}
-    for c in REQUEST_COLUMNS:
-        out[c] = new.get(c)
-        out[f"prev_{c}"] = old.get(c)
-    yield pd.DataFrame([out], columns=[f.name for f in NUMBER_EVENTS.fields])
-
-
-def _day_totals(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    orders, breaches, version = state.get if state.exists else (0, 0, 0)
-    for pdf in batches:
-        orders += int(pdf["d_orders"].sum())
-        breaches += int(pdf["d_breaches"].sum())
-    state.update((orders, breaches, version + 1))
-    yield pd.DataFrame([{"day": key[0], "orders": orders, "breaches": breaches, "version": version + 1}])
-
-
-def start_id_step(spark: SparkSession, source_dir: str, work_dir: str, once: bool = False,
-                  max_files: int | None = None) -> None:
-    """Step 1: the earliest valid request per order id, and quarantine of invalid ones."""
-    landed = stream_input(spark, source_dir, "order_requests", max_files)
-    valid = checked_requests(landed).where("valid").select(*REQUEST_COLUMNS)
-    events = valid.groupBy("order_id").applyInPandasWithState(
-        _id_winner, ID_EVENTS, ID_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    run_until_caught_up(to_files(events, work_dir, "id_winners"), once)
+QUARANTINE = T.StructType(list(ORDER_REQUESTS.fields) + [T.StructField("reasons", T.ArrayType(T.StringType()))])
 
 
-def start_number_step(spark: SparkSession, work_dir: str, once: bool = False) -> None:
-    """Step 2: the accepted order per order number, from the id-winner changes."""
-    changes = spark.readStream.schema(ID_EVENTS).parquet(f"{work_dir}/id_winners")
-    fields = [F.col(c) for c in REQUEST_COLUMNS]
-    upsert = F.struct(F.col("order_number").alias("_number"), F.lit("upsert").alias("op"))
-    remove = F.when(
-        F.col("prev_order_number").isNotNull() & (F.col("prev_order_number") != F.col("order_number")),
-        F.struct(F.col("prev_order_number").alias("_number"), F.lit("remove").alias("op")),
-    )
-    ops = changes.select(*fields, "id_version", F.explode(F.array_compact(F.array(upsert, remove))).alias("_op"))
-    ops = ops.select(F.col("_op._number").alias("_number"), F.col("_op.op").alias("op"), *REQUEST_COLUMNS, "id_version")
-    events = ops.groupBy("_number").applyInPandasWithState(
-        _number_winner, NUMBER_EVENTS, NUMBER_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    run_until_caught_up(to_files(events, work_dir, "accepted"), once)
+def _read_log(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame:
+    log = read_sink(spark, path, schema)
+    return log if before is None else log.where(F.col("version") < before)
 
 
-def _enriched(prefix: str) -> list:
-    return [F.col(f"{prefix}{c}").alias(c) for c in REQUEST_COLUMNS]
+def winners_of(log: DataFrame) -> DataFrame:
+    """The current winning request of every order id in a winner change log."""
+    return latest(log, "order_id").drop("version")
 
 
-def start_day_step(spark: SparkSession, work_dir: str, once: bool = False) -> None:
-    """Step 3: per-day order and breach counts from the accepted-order changes."""
-    changes = spark.readStream.schema(NUMBER_EVENTS).parquet(f"{work_dir}/accepted")
-    new = enrich(changes.select(*_enriched(""), F.col("has_new").alias("_keep")))
-    old = enrich(changes.select(*_enriched("prev_"), F.col("has_prev").alias("_keep")))
-    plus = new.where("_keep").select(
-        F.to_date("order_placed_at").alias("day"),
-        F.lit(1).cast("long").alias("d_orders"),
-        F.col("sla_breach").cast("long").alias("d_breaches"),
+def accepted_of(winners: DataFrame) -> DataFrame:
+    """Among id winners, the earliest request of every order number."""
+    ordering = F.struct("received_at", "request_id")
+    return (
+        winners.groupBy("order_number")
+        .agg(F.min_by(F.struct(*[F.col(c) for c in REQUEST_COLUMNS]), ordering).alias("_w"))
+        .select("_w.*")
     )
-    minus = old.where("_keep").select(
+
+
+def _day_deltas(orders: DataFrame, sign: int) -> DataFrame:
+    scored = to_orders(orders).where(F.col("order_placed_at").isNotNull())
+    return scored.select(
         F.to_date("order_placed_at").alias("day"),
-        F.lit(-1).cast("long").alias("d_orders"),
-        (-F.col("sla_breach").cast("long")).alias("d_breaches"),
+        F.lit(sign).cast("long").alias("d_orders"),
+        (F.col("sla_breach").cast("long") * sign).alias("d_breaches"),
     )
-    deltas = plus.unionByName(minus).where(F.col("day").isNotNull())
-    totals = deltas.groupBy("day").applyInPandasWithState(
-        _day_totals, DAY_EVENTS, DAY_STATE, "append", GroupStateTimeout.NoTimeout
+
+
+def _publish(work_dir: str, with_daily: bool):
+    log_path, daily_path = f"{work_dir}/id_winners", f"{work_dir}/daily"
+
+    def publish(changes: DataFrame, batch_id: int) -> None:
+        spark = changes.sparkSession
+        before = _read_log(spark, log_path, WINNER_LOG, before=batch_id)
+        changes.select("w.*").withColumn("version", F.lit(batch_id).cast("long")).write.mode("append").parquet(log_path)
+        fresh = _read_log(spark, log_path, WINNER_LOG).where(F.col("version") == batch_id)
+        if not with_daily:
+            return
+        winners_before = winners_of(before)
+        winners_after = winners_of(before.unionByName(fresh))
+        touched = (
+            fresh.select("order_number")
+            .unionByName(winners_before.join(fresh.select("order_id"), "order_id", "left_semi").select("order_number"))
+            .distinct()
+        )
+        accepted_before = accepted_of(winners_before.join(touched, "order_number", "left_semi"))
+        accepted_after = accepted_of(winners_after.join(touched, "order_number", "left_semi"))
+        deltas = _day_deltas(accepted_after, 1).unionByName(_day_deltas(accepted_before, -1))
+        change = deltas.groupBy("day").agg(F.sum("d_orders").alias("d_orders"), F.sum("d_breaches").alias("d_breaches"))
+        change = change.where((F.col("d_orders") != 0) | (F.col("d_breaches") != 0))
+        totals = latest(_read_log(spark, daily_path, DAILY_LOG, before=batch_id), "day").drop("version")
+        updated = change.join(totals, "day", "left").select(
+            "day",
+            (F.coalesce(F.col("orders"), F.lit(0)) + F.col("d_orders")).alias("orders"),
+            (F.coalesce(F.col("breaches"), F.lit(0)) + F.col("d_breaches")).alias("breaches"),
+            F.lit(batch_id).cast("long").alias("version"),
+        )
+        updated.write.mode("append").parquet(daily_path)
+
+    return publish
+
+
+def start_order_intake(spark: SparkSession, source_dir: str, work_dir: str, with_daily: bool = False,
+                       max_files: int | None = None) -> None:
+    """Run the intake stream over the files available now; optionally publish the daily trend."""
+    landed = checked_requests(stream_input(spark, source_dir, "order_requests", max_files))
+    rules = order_rules()
+    bad = landed.where(~F.col("valid")).withColumn("reasons", reasons(rules)).select(*[f.name for f in QUARANTINE.fields])
+    run_until_caught_up(to_files(bad, work_dir, "quarantine"))
+    valid = landed.where("valid").select(*REQUEST_COLUMNS)
+    ordering = F.struct("received_at", "request_id")
+    best = valid.groupBy("order_id").agg(F.min_by(F.struct(*[F.col(c) for c in REQUEST_COLUMNS]), ordering).alias("w"))
+    writer = (
+        best.writeStream.outputMode("update")
+        .foreachBatch(_publish(work_dir, with_daily))
+        .option("checkpointLocation", f"{work_dir}/_checkpoints/{'daily' if with_daily else 'intake'}")
     )
-    run_until_caught_up(to_files(totals, work_dir, "daily"), once)
+    run_until_caught_up(writer)
 
 
 def current_orders(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Accepted, enriched orders as the stream's change log stands now."""
-    events = read_sink(spark, f"{work_dir}/accepted", NUMBER_EVENTS)
-    current = latest(events, "number").where("has_new")
-    return to_orders(current.select(*REQUEST_COLUMNS)).select(*ORDER_COLUMNS)
+    """Accepted, enriched orders as the change log stands now."""
+    log = _read_log(spark, f"{work_dir}/id_winners", WINNER_LOG)
+    return to_orders(accepted_of(winners_of(log))).select(*ORDER_COLUMNS)
 
 
 def order_intake_stream(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Accepted orders after the stream has consumed every landed request."""
     folder = work_folder(spark, "order-intake-stream", work_dir)
-    start_id_step(spark, source_dir, folder)
-    start_number_step(spark, folder)
+    start_order_intake(spark, source_dir, folder)
     return current_orders(spark, folder)
 
 
 def current_daily(spark: SparkSession, work_dir: str) -> DataFrame:
-    rows = read_sink(spark, f"{work_dir}/daily", T._parse_datatype_string(DAY_EVENTS))
-    return latest(rows, "day").where(F.col("orders") > 0).select("day", "orders", "breaches")
+    """Per-day orders and breaches as published so far; days without orders are absent."""
+    path = f"{work_dir}/daily"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "day date, orders bigint, breaches bigint")
+    rows = latest(_read_log(spark, path, DAILY_LOG), "day")
+    return rows.where(F.col("orders") > 0).select("day", "orders", "breaches")
 
 
 def daily_trend_stream(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Per-day orders and breaches after the stream has consumed every landed request."""
     folder = work_folder(spark, "daily-trend-stream", work_dir)
-    start_id_step(spark, source_dir, folder)
-    start_number_step(spark, folder)
-    start_day_step(spark, folder)
+    start_order_intake(spark, source_dir, folder, with_daily=True)
     return current_daily(spark, folder)
+

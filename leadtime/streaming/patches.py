@@ -1,100 +1,46 @@
 """Order patches as a stream: per-order, per-field latest sequence across batches.
 
 The stored orders are written once as a table in the work folder; the stream
-joins each micro-batch to it to separate orphans (stream-static joins read
-the table, not its lineage).  Accepted patches go to a stateful step keyed
-by ``order_id`` whose state keeps, for every patchable field, the value of
-the highest ``(seq, patch_id)`` that listed it, plus the ids of the patches
-seen.  A patch with a lower sequence arriving later never overrides a higher
-one, and a replayed patch changes nothing.  Each change emits the order's
-current fold, so the sink is a change log of folds; the current orders are
-the latest fold of each order applied to the stored orders.
+joins each micro-batch to it to separate orphans.  Accepted patches of known
+orders are de-duplicated by ``patch_id`` and folded by a streaming
+aggregation keyed by ``order_id``: for every patchable field a ``max_by``
+keeps the value of the highest ``(seq, patch_id)`` that listed it, so a patch
+with a lower sequence arriving later never overrides a higher one and a
+replayed patch changes nothing.  The state lives in the checkpoint's state
+store, on the JVM.  Each micro-batch emits the folds of the orders it
+touched (update mode) and appends them, tagged with the batch id, to a fold
+change log; the current orders are the latest fold of each order applied to
+the stored orders, with the analytics recomputed.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from leadtime.operators.patches import PATCHABLE_ORDER_FIELDS, apply_folded
+from leadtime.operators.patches import PATCHABLE_ORDER_FIELDS, apply_folded, fold_patches
 from leadtime.operators.quality import order_patch_rules, passes, reasons
 from leadtime.plans.orders import stored_orders
 from leadtime.sources.schemas import ORDER_COLUMNS, ORDER_PATCHES
 from leadtime.sources.tables import read_snapshot, write_snapshot
 from leadtime.streaming.common import latest, read_sink, run_until_caught_up, stream_input, to_files, work_folder
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _TYPES = {f.name: f.dataType for f in ORDER_PATCHES.fields}
-_TIMES = {f for f in PATCHABLE_ORDER_FIELDS if isinstance(_TYPES[f], T.TimestampNTZType)}
 
-FOLD_EVENTS = T.StructType(
-    [T.StructField("order_id", T.LongType()), T.StructField("version", T.LongType())]
-    + [T.StructField(f"set_{f}", T.BooleanType()) for f in PATCHABLE_ORDER_FIELDS]
-    + [T.StructField(f"v_{f}", _TYPES[f]) for f in PATCHABLE_ORDER_FIELDS]
-    + [T.StructField("last_sent", T.TimestampNTZType()), T.StructField("patches", T.LongType())]
+FOLD_LOG = T.StructType(
+    [T.StructField("order_id", T.LongType())]
+    + [T.StructField(f"_set_{f}", T.StructType([T.StructField("v", _TYPES[f])])) for f in PATCHABLE_ORDER_FIELDS]
+    + [
+        T.StructField("_last_sent", T.TimestampNTZType()),
+        T.StructField("_patches", T.LongType()),
+        T.StructField("version", T.LongType()),
+    ]
 )
-FOLD_STATE = "fields string, patch_ids array<bigint>, last_sent timestamp_ntz, version bigint"
 
 QUARANTINE = T.StructType(list(ORDER_PATCHES.fields) + [T.StructField("reasons", T.ArrayType(T.StringType()))])
 
 
-def _value(v):
-    if v is None or (not isinstance(v, str) and pd.isna(v)):
-        return None
-    if isinstance(v, pd.Timestamp):
-        return v.isoformat()
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
-def _fold(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        text, seen, last_sent, version = state.get
-        fields = json.loads(text)
-        seen = set(int(x) for x in seen)
-    else:
-        fields, seen, last_sent, version = {}, set(), None, 0
-    changed = False
-    for pdf in batches:
-        for p in pdf.to_dict("records"):
-            pid = int(p["patch_id"])
-            if pid in seen:
-                continue
-            seen.add(pid)
-            changed = True
-            sent = pd.Timestamp(p["sent_at"]).to_pydatetime()
-            last_sent = sent if last_sent is None or sent > last_sent else last_sent
-            order = [int(p["seq"]), pid]
-            for f in p["set_fields"]:
-                if f not in PATCHABLE_ORDER_FIELDS:
-                    continue
-                held = fields.get(f)
-                if held is None or order > held["order"]:
-                    fields[f] = {"order": order, "value": _value(p[f])}
-    if not changed:
-        return
-    state.update((json.dumps(fields), sorted(seen), last_sent, version + 1))
-    row = {"order_id": key[0], "version": version + 1, "last_sent": last_sent, "patches": len(seen)}
-    for f in PATCHABLE_ORDER_FIELDS:
-        held = fields.get(f)
-        row[f"set_{f}"] = held is not None
-        v = held["value"] if held else None
-        if v is not None and f in _TIMES:
-            v = pd.Timestamp(v).to_pydatetime()
-        row[f"v_{f}"] = v
-    yield pd.DataFrame([row], columns=[fl.name for fl in FOLD_EVENTS.fields])
-
-
 def store_orders(orders: DataFrame, work_dir: str) -> DataFrame:
     """The orders the patches apply to, written once into the work folder."""
     path = f"{work_dir}/stored_orders"
@@ -105,36 +51,44 @@ def store_orders(orders: DataFrame, work_dir: str) -> DataFrame:
     return existing
 
 
+def _append_folds(work_dir: str):
+    path = f"{work_dir}/patch_folds"
+
+    def append(folds: DataFrame, batch_id: int) -> None:
+        folds.withColumn("version", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+
+    return append
+
+
 def start_patch_stream(spark: SparkSession, source_dir: str, work_dir: str, orders: DataFrame,
-                       once: bool = False, max_files: int | None = None) -> None:
+                       max_files: int | None = None) -> None:
     """Fold accepted patches of known orders; quarantine rejected and orphan patches."""
     stored = store_orders(orders, work_dir).select("order_id").withColumn("_known", F.lit(True))
     rules = order_patch_rules()
     patches = stream_input(spark, source_dir, "order_patches", max_files)
     checked = patches.withColumns({"_ok": passes(rules), "reasons": reasons(rules)}).join(stored, "order_id", "left")
-    good = checked.where(F.col("_ok") & F.col("_known").isNotNull()).drop("_ok", "_known", "reasons")
-    folds = good.groupBy("order_id").applyInPandasWithState(_fold, FOLD_EVENTS, FOLD_STATE, "append", GroupStateTimeout.NoTimeout)
     bad = checked.where(~F.col("_ok") | F.col("_known").isNull()).withColumn(
         "reasons",
         F.when(F.col("_known").isNull(), F.array_union(F.array(F.lit("order_id:orphan")), F.col("reasons"))).otherwise(
             F.col("reasons")
         ),
     ).select(*[f.name for f in QUARANTINE.fields])
-    run_until_caught_up(to_files(bad, work_dir, "patch_quarantine"), once)
-    run_until_caught_up(to_files(folds, work_dir, "patch_folds"), once)
+    run_until_caught_up(to_files(bad, work_dir, "patch_quarantine"))
+    good = checked.where(F.col("_ok") & F.col("_known").isNotNull()).drop("_ok", "_known", "reasons")
+    folds = fold_patches(good.dropDuplicates(["patch_id"]))
+    writer = (
+        folds.writeStream.outputMode("update")
+        .foreachBatch(_append_folds(work_dir))
+        .option("checkpointLocation", f"{work_dir}/_checkpoints/patch_folds")
+    )
+    run_until_caught_up(writer)
 
 
 def current_patched_orders(spark: SparkSession, work_dir: str) -> DataFrame:
     """Stored orders with the latest fold of their patches applied and analytics recomputed."""
     stored = read_snapshot(spark, f"{work_dir}/stored_orders")
-    folds = latest(read_sink(spark, f"{work_dir}/patch_folds", FOLD_EVENTS), "order_id")
-    as_structs = folds.select(
-        "order_id",
-        *[F.when(F.col(f"set_{f}"), F.struct(F.col(f"v_{f}").alias("v"))).alias(f"_set_{f}") for f in PATCHABLE_ORDER_FIELDS],
-        F.col("last_sent").alias("_last_sent"),
-        F.col("patches").alias("_patches"),
-    )
-    patched = apply_folded(stored, as_structs)
+    folds = latest(read_sink(spark, f"{work_dir}/patch_folds", FOLD_LOG), "order_id").drop("version")
+    patched = apply_folded(stored, folds)
     return patched.select(*ORDER_COLUMNS[:14], "updated_at", *ORDER_COLUMNS[14:])
 
 

@@ -64,14 +64,10 @@ def test_demand_stream_restarts_and_equals_batch(spark, parts):
 def test_order_stream_restarts_and_equals_batch(spark, parts):
     landing, work = tempfile.mkdtemp(prefix="leadtime-landing-"), tempfile.mkdtemp(prefix="leadtime-stream-")
     land(parts, landing, 2)
-    order_stream.start_id_step(spark, landing, work)
-    order_stream.start_number_step(spark, work)
-    order_stream.start_day_step(spark, work)
+    order_stream.start_order_intake(spark, landing, work, with_daily=True)
     early = order_stream.current_orders(spark, work).count()
     land(parts, landing, 4)
-    order_stream.start_id_step(spark, landing, work, max_files=1)
-    order_stream.start_number_step(spark, work)
-    order_stream.start_day_step(spark, work)
+    order_stream.start_order_intake(spark, landing, work, with_daily=True, max_files=1)
     got = order_stream.current_orders(spark, work)
     assert 0 < early < got.count()
     assert rows(got) == rows(order_jobs.order_intake(spark, landing))
