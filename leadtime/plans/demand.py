@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from leadtime.functions.rounding import r2, r4
 from leadtime.operators import features, forecast
 from leadtime.sources.schemas import DEMAND_COLUMNS
-from leadtime.sources.tables import read_input
+from leadtime.session import shared_dir
+from leadtime.sources.tables import (
+    fingerprint,
+    read_input,
+    read_snapshot,
+    replace_by_key,
+    table_path,
+    write_snapshot,
+)
 
 
 def demand(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -161,8 +169,38 @@ def registry(spark: SparkSession, source_dir: str, trained_at: _dt.datetime | No
     return forecast.train_models(rows, short, at, **params)
 
 
+def registry_home(spark: SparkSession, source_dir: str) -> str:
+    """Where the registry trained from this demand input is kept, in the shared folder.
+
+    The folder name carries a digest of the demand files, so new or changed
+    input gets a registry of its own.
+    """
+    digest = fingerprint(spark, table_path(source_dir, "demand_records"))
+    return f"{shared_dir(spark)}/registry-{digest}"
+
+
+def train_and_store(spark: SparkSession, source_dir: str, trained_at: _dt.datetime | None = None,
+                    products: DataFrame | None = None, **params) -> DataFrame:
+    """Train, write the registry as its next version (replacing the retrained
+    products' earlier models) and return the rows as written."""
+    home = registry_home(spark, source_dir)
+    fresh = registry(spark, source_dir, trained_at, products, **params)
+    version = write_snapshot(replace_by_key(read_snapshot(spark, home), fresh, "product_id"), home)
+    written = spark.read.parquet(f"{home}/v={version}")
+    if products is not None:
+        written = written.join(products.select("product_id").distinct(), "product_id", "left_semi")
+    return written
+
+
+def stored_registry(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The kept registry for this demand input, training it first if there is none."""
+    kept = read_snapshot(spark, registry_home(spark, source_dir))
+    return kept if kept is not None else train_and_store(spark, source_dir)
+
+
 def model_training(spark: SparkSession, source_dir: str) -> DataFrame:
-    return registry(spark, source_dir).select(
+    """Train every product, write the registry, and return its rows."""
+    return train_and_store(spark, source_dir).select(
         "product_id",
         "status",
         "estimator",
@@ -181,7 +219,7 @@ def model_training(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each trained model's importances, rank 1 for the largest, ties in feature order."""
-    trained = registry(spark, source_dir).where(F.col("status") == "trained")
+    trained = stored_registry(spark, source_dir).where(F.col("status") == "trained")
     names = F.array(*[F.lit(f) for f in features.FEATURES])
     pairs = trained.select(
         "product_id",
@@ -214,7 +252,7 @@ def trained_forecast(models: DataFrame, horizon: int | None = None) -> DataFrame
 def demand_forecast(spark: SparkSession, source_dir: str, horizon: int = 30) -> DataFrame:
     if not 1 <= horizon <= 365:
         raise ValueError("horizon must be between 1 and 365 days")
-    rows = trained_forecast(registry(spark, source_dir), horizon)
+    rows = trained_forecast(stored_registry(spark, source_dir), horizon)
     return rows.select(
         "product_id",
         "forecast_date",
@@ -228,7 +266,7 @@ def demand_forecast(spark: SparkSession, source_dir: str, horizon: int = 30) ->
 
 def model_catalog(spark: SparkSession, source_dir: str, models: DataFrame | None = None) -> DataFrame:
     """Every product with demand history, trained or not, with counts and metrics."""
-    reg = models if models is not None else registry(spark, source_dir)
+    reg = models if models is not None else stored_registry(spark, source_dir)
     products = demand(spark, source_dir).select("product_id").distinct()
     trained = reg.where(F.col("status") == "trained")
     joined = products.join(trained, "product_id", "left")
@@ -268,7 +306,7 @@ def forecast_run(spark: SparkSession, source_dir: str, trained_at: _dt.datetime
         .otherwise(F.lit("forecast")),
     )
     wanted = checked.where(F.col("status") == "forecast").select("product_id", "horizon_days")
-    models = registry(spark, source_dir, at, products=wanted).join(wanted, "product_id")
+    models = train_and_store(spark, source_dir, at, products=wanted).join(wanted, "product_id")
     rows = trained_forecast(models)
     totals = rows.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("days"),
@@ -296,7 +334,7 @@ def model_retirement(spark: SparkSession, source_dir: str, models: DataFrame | N
     """
     req = read_input(spark, source_dir, "removal_requests")
     wanted = req.where((F.col("kind") == "model") & F.col("product_id").isNotNull()).select("product_id").distinct()
-    reg = models if models is not None else registry(spark, source_dir)
+    reg = models if models is not None else stored_registry(spark, source_dir)
     preds = predictions if predictions is not None else forecast_bands(spark, source_dir, 30)
     had = reg.where(F.col("status") == "trained").select("product_id").distinct().withColumn("had_model", F.lit(True))
     stored = preds.groupBy("product_id").agg(F.count(F.lit(1)).alias("_stored"))

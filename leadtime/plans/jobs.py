@@ -24,7 +24,7 @@ from leadtime.operators import features, intake, patches, stage_logs
 from leadtime.plans import demand as demand_plans
 from leadtime.plans import maintenance
 from leadtime.sources.schemas import DEMAND_COLUMNS, ORDER_COLUMNS, STAGE_LOG_COLUMNS
-from leadtime.sources.tables import path_exists, read_input, read_snapshot, write_snapshot
+from leadtime.sources.tables import path_exists, read_input, read_snapshot, replace_by_key, write_snapshot
 
 
 def _table(warehouse: str, name: str) -> str:
@@ -118,13 +118,6 @@ def run_removals(spark: SparkSession, source_dir: str, warehouse: str) -> tuple[
     )
 
 
-def replace_by_key(old: DataFrame | None, new: DataFrame, key: str) -> DataFrame:
-    """``old`` with every key present in ``new`` replaced by the rows of ``new``."""
-    if old is None:
-        return new
-    return old.join(new.select(key).distinct(), key, "left_anti").unionByName(new, allowMissingColumns=True)
-
-
 def run_model_training(spark: SparkSession, source_dir: str, warehouse: str,
                        trained_at: _dt.datetime | None = None) -> int:
     """Train every product and write the registry, replacing earlier models of those products."""

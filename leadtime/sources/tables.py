@@ -96,3 +96,25 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{path.rstrip('/')}/v={v}")
     return v
+
+
+def replace_by_key(old: DataFrame | None, new: DataFrame, key: str) -> DataFrame:
+    """``old`` with every key present in ``new`` replaced by the rows of ``new``."""
+    if old is None:
+        return new
+    return old.join(new.select(key).distinct(), key, "left_anti").unionByName(new, allowMissingColumns=True)
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A short digest of the names, sizes and modification times of the files under ``path``."""
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = []
+    files = fs.listFiles(jpath, True)
+    while files.hasNext():
+        st = files.next()
+        parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
