@@ -380,3 +380,126 @@ REFERENCE_SQL = {
     "policy_comparison": POLICY_COMPARISON,
     "stage_vs_average": STAGE_VS_AVERAGE,
 }
+
+
+def _ts_text(c: str) -> str:
+    return (
+        f"CASE WHEN microsecond({c}) % 1000000 = 0 THEN strftime({c}, '%Y-%m-%d %H:%M:%S') "
+        f"ELSE strftime({c}, '%Y-%m-%d %H:%M:%S.%f') END"
+    )
+
+
+_MILESTONE_LIST = ["order_placed_at", "order_confirmed_at", "processing_completed_at", "shipped_at", "delivered_at"]
+
+
+def _sequence_messages() -> str:
+    items = []
+    for i in range(1, len(_MILESTONE_LIST)):
+        cur = _MILESTONE_LIST[i]
+        earlier = list(reversed(_MILESTONE_LIST[:i]))
+        prev = "coalesce(" + ", ".join(earlier) + ")" if len(earlier) > 1 else earlier[0]
+        prev_name = "CASE " + " ".join(f"WHEN {c} IS NOT NULL THEN '{c}'" for c in earlier) + " END"
+        items.append(
+            f"CASE WHEN {cur} < {prev} THEN '{cur} (' || {_ts_text(cur)} || ') is before ' || {prev_name}"
+            f" || ' (' || {_ts_text(prev)} || ')' END"
+        )
+    return "list_filter([" + ", ".join(items) + "], lambda x: x IS NOT NULL)"
+
+
+def _pair_messages() -> str:
+    pairs = list(zip(_MILESTONE_LIST[:-1], _MILESTONE_LIST[1:]))
+    items = [f"CASE WHEN {b} < {a} THEN 'Invalid sequence: {b} is before {a}' END" for a, b in pairs]
+    return "list_filter([" + ", ".join(items) + "], lambda x: x IS NOT NULL)"
+
+
+_ALL_PRESENT = " AND ".join(f"{c} IS NOT NULL" for c in _MILESTONE_LIST)
+
+TIMESTAMP_SEQUENCE = _WITH + f"""SELECT order_id, len(e) = 0 AS sequence_valid, e AS errors
+FROM (SELECT order_id, {_sequence_messages()} AS e FROM stored)"""
+
+TIMESTAMP_REPORT = _WITH + f"""SELECT order_id, len(e) = 0 AS is_valid, e AS errors, {_ALL_PRESENT} AS all_present
+FROM (SELECT *, list_concat({_sequence_messages()}, {_pair_messages()}) AS e FROM stored)"""
+
+
+def _shortest(x: str) -> str:
+    return f"regexp_replace(regexp_replace(printf('%.2f', {x}), '0+$', ''), '\\.$', '.0')"
+
+
+DURATION_CHECKS = _WITH + f"""SELECT order_id, len(e) = 0 AS durations_valid, e AS errors FROM (
+  SELECT order_id, list_filter([
+    CASE WHEN procurement_time > 4320 THEN 'procurement_time exceeds 180 days (' || {_shortest('procurement_time')} || ' hours)' END,
+    CASE WHEN processing_time > 4320 THEN 'processing_time exceeds 180 days (' || {_shortest('processing_time')} || ' hours)' END,
+    CASE WHEN dispatch_time_duration > 4320 THEN 'dispatch_time_duration exceeds 180 days (' || {_shortest('dispatch_time_duration')} || ' hours)' END,
+    CASE WHEN delivery_time_duration > 4320 THEN 'delivery_time_duration exceeds 180 days (' || {_shortest('delivery_time_duration')} || ' hours)' END
+  ], lambda x: x IS NOT NULL) AS e FROM ungated)"""
+
+ORDER_VALIDATION = f"""SELECT request_id, order_id, len(e) = 0 AS is_valid, e AS errors FROM (
+  SELECT request_id, order_id, list_concat(
+    CASE WHEN {" OR ".join(f"{c} IS NOT NULL" for c in _MILESTONE_LIST)} THEN {_sequence_messages()} ELSE [] END,
+    list_filter([
+      CASE WHEN order_number IS NULL OR order_number = '' THEN 'Required field missing: order_number' END,
+      CASE WHEN customer_name IS NULL OR customer_name = '' THEN 'Required field missing: customer_name' END,
+      CASE WHEN product_name IS NULL OR product_name = '' THEN 'Required field missing: product_name' END,
+      CASE WHEN quantity IS NULL OR quantity = 0 THEN 'Required field missing: quantity' END,
+      CASE WHEN quantity <= 0 THEN 'Quantity must be positive integer, got ' || quantity::VARCHAR END
+    ], lambda x: x IS NOT NULL)) AS e
+  FROM (SELECT * FROM order_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1))"""
+
+
+def _pct(c: str) -> str:
+    return f"CASE WHEN s <> 0 AND {c} IS NOT NULL THEN printf('%.2f', {c} / s * 100)::DOUBLE END"
+
+
+BOTTLENECK_SHARES = _WITH + f""", parts AS (
+  SELECT *, coalesce(procurement_time, 0) + coalesce(processing_time, 0) + coalesce(dispatch_time_duration, 0)
+      + coalesce(delivery_time_duration, 0) AS s,
+    list_sort(list_filter([
+      {{'k': -procurement_time, 'i': 0, 'stage': 'procurement', 'h': procurement_time}},
+      {{'k': -processing_time, 'i': 1, 'stage': 'processing', 'h': processing_time}},
+      {{'k': -dispatch_time_duration, 'i': 2, 'stage': 'dispatch', 'h': dispatch_time_duration}},
+      {{'k': -delivery_time_duration, 'i': 3, 'stage': 'delivery', 'h': delivery_time_duration}}
+    ], lambda x: x.h IS NOT NULL)) AS ranked
+  FROM ungated
+)
+SELECT order_id, list_transform(ranked, lambda x: x.stage) AS ranking, ranked[1].stage AS bottleneck_stage,
+  ranked[1].h AS bottleneck_hours, s AS stage_sum_hours,
+  {_pct('procurement_time')} AS procurement_pct, {_pct('processing_time')} AS processing_pct,
+  {_pct('dispatch_time_duration')} AS dispatch_pct, {_pct('delivery_time_duration')} AS delivery_pct
+FROM parts"""
+
+ORDERS_CSV_EXPORT = _WITH + """SELECT order_id, order_number, customer_name, customer_email, product_name, quantity,
+  coalesce(priority, 'N/A') AS priority, coalesce(status, 'N/A') AS status,
+  strftime(order_placed_at, '%Y-%m-%d %H:%M:%S') AS order_placed_at,
+  strftime(order_confirmed_at, '%Y-%m-%d %H:%M:%S') AS order_confirmed_at,
+  strftime(processing_completed_at, '%Y-%m-%d %H:%M:%S') AS processing_completed_at,
+  strftime(shipped_at, '%Y-%m-%d %H:%M:%S') AS shipped_at,
+  strftime(delivered_at, '%Y-%m-%d %H:%M:%S') AS delivered_at,
+  procurement_time, processing_time, dispatch_time_duration, delivery_time_duration, total_time,
+  CASE WHEN sla_breach THEN 'True' ELSE 'False' END AS sla_breach,
+  coalesce(breached_stage, 'N/A') AS breached_stage, coalesce(bottleneck_stage, 'N/A') AS bottleneck_stage,
+  strftime(created_at, '%Y-%m-%d %H:%M:%S') AS created_at, strftime(created_at, '%Y-%m-%d %H:%M:%S') AS updated_at
+FROM stored WHERE total_time IS NOT NULL ORDER BY stored.created_at DESC, order_id"""
+
+EXPORT_STATS = _WITH + """, rows AS (
+  SELECT coalesce(priority, 'N/A') AS priority, coalesce(status, 'N/A') AS status,
+    coalesce(bottleneck_stage, 'N/A') AS bottleneck_stage, sla_breach FROM stored WHERE total_time IS NOT NULL
+)
+SELECT 'all' AS dimension, '-' AS value, count(*) AS orders FROM rows
+UNION ALL SELECT 'breached', '-', count(*) FROM rows WHERE sla_breach HAVING count(*) > 0
+UNION ALL SELECT 'priority', priority, count(*) FROM rows GROUP BY priority
+UNION ALL SELECT 'status', status, count(*) FROM rows GROUP BY status
+UNION ALL SELECT 'bottleneck_stage', bottleneck_stage, count(*) FROM rows GROUP BY bottleneck_stage"""
+
+DAILY_COUNTS_ALL = _WITH + """SELECT order_placed_at::DATE AS day, count(*) AS orders,
+  count(*) FILTER (WHERE sla_breach) AS breaches
+FROM stored WHERE order_placed_at IS NOT NULL GROUP BY 1"""
+
+REFERENCE_SQL.update(
+    {
+        "timestamp_sequence": TIMESTAMP_SEQUENCE,
+        "timestamp_report": TIMESTAMP_REPORT,
+        "duration_checks": DURATION_CHECKS,
+        "order_validation": ORDER_VALIDATION,
+        "bottleneck_shares": BOTTLENECK_SHARES,
+    }
+)
