@@ -2,12 +2,12 @@
 
 A product's series is its records ordered by ``record_date`` then
 ``record_id``; every window counts rows, not days, so gaps in dates and a
-second record on one day are both just positions.  All features are window
-functions over ``partitionBy("product_id")``: Spark shuffles the records once
-by product, sorts each product's records, and evaluates the lags and the
-bounded 7- and 30-row frames in one streaming pass that keeps only the frame.
-A series holds one record per product and day (plus rare repeats), so its
-length is bounded by the calendar, not by the size of the table.
+second record on one day are both just positions.  Positions are
+computed without gathering a product in one task (range partitioning and a
+prefix sum of per-partition counts), and the lags and bounded 7- and 30-row
+frames are window functions over fixed-size chunks of a series that overlap
+by the 30 rows a feature can look back, so a product holding a large share
+of all records is spread over many tasks and the results are exact.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadtime.functions.lifecycle import elapsed_seconds
+from leadtime.session import shared_dir
 from leadtime.operators.quality import demand_rules, passes, reasons
 from leadtime.sources.schemas import DEMAND_COLUMNS
 
@@ -80,21 +81,77 @@ def whole_days(start: Column, end: Column) -> Column:
     return F.floor(elapsed_seconds(start, end) / F.lit(86400.0)).cast("int")
 
 
+# Rows per window partition when a product's series is evaluated in chunks.
+CHUNK_ROWS = 4096
+# Rows a feature looks back: lag_30 reads 30 rows earlier, the 30-row frame 29.
+LOOKBACK_ROWS = 30
+
+
+def series_positions(records: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Records with ``position`` (1-based place in the product's series),
+    ``records`` (series length) and ``_start`` (the product's first record_date).
+
+    The records are range-partitioned on (product, date, id), so a product
+    with a large share of all rows spans many partitions instead of one.
+    Each partition counts its rows per product; a prefix sum over those counts,
+    a small table of one row per partition and product, gives each partition
+    its offset.  The sorted, numbered rows are checkpointed so both uses read
+    the same numbering.
+    """
+    spark = records.sparkSession
+    n = partitions or max(1, spark.sparkContext.defaultParallelism * 2)
+    shared_dir(spark)
+    numbered = (
+        records.repartitionByRange(n, "product_id", "record_date", "record_id")
+        .sortWithinPartitions("product_id", "record_date", "record_id")
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_local", F.monotonically_increasing_id())
+        .checkpoint()
+    )
+    counts = numbered.groupBy("_part", "product_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"), F.min("record_date").alias("_part_start")
+    )
+    by_part = Window.partitionBy("product_id").orderBy("_part")
+    whole = Window.partitionBy("product_id")
+    offsets = counts.select(
+        "_part",
+        "product_id",
+        "_first",
+        (F.sum("_n").over(by_part) - F.col("_n")).alias("_offset"),
+        F.sum("_n").over(whole).alias("records"),
+        F.min("_part_start").over(whole).alias("_start"),
+    )
+    placed = numbered.join(offsets, ["_part", "product_id"])
+    return placed.withColumn("position", F.col("_offset") + F.col("_local") - F.col("_first") + 1).drop(
+        "_part", "_local", "_first", "_offset"
+    )
+
+
 def with_features(records: DataFrame) -> DataFrame:
     """Records with position, series length and the twelve features.
 
     The rolling frames include the record itself; the 7-row standard
     deviation is the sample form, 0 when the frame has one record.
+
+    Windows run per (product, chunk of ``CHUNK_ROWS`` positions); each chunk
+    also carries the last ``LOOKBACK_ROWS`` rows of the chunk before it, so
+    every lag and frame sees exactly the rows it would see in one window over
+    the whole series, and no window partition exceeds a chunk and its halo.
     """
-    w = series()
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    if CHUNK_ROWS < LOOKBACK_ROWS:
+        raise ValueError("a chunk must hold at least the rows a feature looks back")
+    placed = series_positions(records)
+    idx = F.col("position") - 1
+    chunk = F.floor(idx / CHUNK_ROWS)
+    spill = (idx % CHUNK_ROWS) >= CHUNK_ROWS - LOOKBACK_ROWS
+    expanded = placed.withColumn("_home", chunk).withColumn(
+        "_chunk", F.explode(F.when(spill, F.array(chunk, chunk + 1)).otherwise(F.array(chunk)))
+    )
+    w = Window.partitionBy("product_id", "_chunk").orderBy("position")
     last7 = w.rowsBetween(-6, 0)
     last30 = w.rowsBetween(-29, 0)
     q = F.col("quantity_sold")
     cols = {
-        "position": F.row_number().over(w),
-        "records": F.count(F.lit(1)).over(whole),
-        "_start": F.min("record_date").over(whole),
         **calendar(F.col("record_date")),
         "lag_1": F.lag(q, 1).over(w),
         "lag_7": F.lag(q, 7).over(w),
@@ -103,8 +160,10 @@ def with_features(records: DataFrame) -> DataFrame:
         "rolling_mean_30": F.avg(q).over(last30),
         "rolling_std_7": F.coalesce(F.stddev_samp(q).over(last7), F.lit(0.0)),
     }
-    out = records.withColumns(cols)
-    return out.withColumn("days_since_start", whole_days(F.col("_start"), F.col("record_date"))).drop("_start")
+    out = expanded.withColumns(cols).where(F.col("_chunk") == F.col("_home"))
+    return out.withColumn("days_since_start", whole_days(F.col("_start"), F.col("record_date"))).drop(
+        "_start", "_home", "_chunk"
+    )
 
 
 def train_count(records: Column) -> Column:

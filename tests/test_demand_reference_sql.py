@@ -14,3 +14,13 @@ def test_matches_reference_sql(spark, request, name, which):
     source = request.getfixturevalue(which)
     got = getattr(demand, name)(spark, source)
     assert_same(got, duck(source), demand_sql.REFERENCE_SQL[name])
+
+
+@pytest.mark.parametrize("name", ["lag_features", "rolling_features", "calendar_features", "training_split",
+                                  "next_step_features"])
+def test_small_chunks_give_the_same_features(spark, medium_dir, monkeypatch, name):
+    from leadtime.operators import features
+
+    monkeypatch.setattr(features, "CHUNK_ROWS", 37)
+    got = getattr(demand, name)(spark, medium_dir)
+    assert_same(got, duck(medium_dir), demand_sql.REFERENCE_SQL[name])

@@ -159,3 +159,16 @@ def test_forecast_run_statuses(spark, medium_dir):
             assert r.days == r.horizon_days and r.total_predicted_demand is not None
         else:
             assert r.days == 0 and r.total_predicted_demand is None
+
+
+def test_hot_product_positions_are_exact_and_spread(spark):
+    rows = series_rows("hot", [float(i % 17) for i in range(3000)]) + series_rows("cold", [1.0] * 40)
+    df = spark.createDataFrame(rows, DEMAND_RECORDS)
+    placed = features.series_positions(df, partitions=6)
+    hot = placed.where("product_id = 'hot'")
+    got = [r.position for r in hot.orderBy("record_date", "record_id").collect()]
+    assert got == list(range(1, 3001))
+    assert {r.records for r in hot.select("records").distinct().collect()} == {3000}
+    parts = df.repartitionByRange(6, "product_id", "record_date", "record_id").where(
+        "product_id = 'hot'").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert parts > 1
