@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from leadtime.functions.rounding import r2, r4
 from leadtime.operators import features, forecast
 from leadtime.sources.schemas import DEMAND_COLUMNS
+from leadtime.plans.kept import kept
 from leadtime.session import shared_dir
 from leadtime.sources.tables import (
     fingerprint,
@@ -31,8 +32,17 @@ def demand_intake(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def featured(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Accepted records with position, series length, the twelve features and the split."""
-    return features.with_split(features.with_features(demand(spark, source_dir)))
+    """Accepted records with position, series length, the twelve features and the split.
+
+    Computed once per input and kept (see ``leadtime.plans.kept``).
+    """
+    return kept(
+        spark,
+        "demand_features",
+        source_dir,
+        ["demand_records"],
+        lambda: features.with_split(features.with_features(demand(spark, source_dir))),
+    )
 
 
 def calendar_features(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadtime.operators import patches, quality
+from leadtime.plans.kept import kept
 from leadtime.plans.orders import stored_orders
 from leadtime.plans.stage_logs import accepted_entries
 from leadtime.sources.schemas import ORDER_COLUMNS
@@ -13,8 +14,16 @@ from leadtime.sources.tables import read_input
 
 
 def patched_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stored orders after every accepted patch, with updated_at and patches_applied."""
-    return patches.apply_order_patches(stored_orders(spark, source_dir), read_input(spark, source_dir, "order_patches"))
+    """Stored orders after every accepted patch, with updated_at and patches_applied; kept per input."""
+    return kept(
+        spark,
+        "orders_patched",
+        source_dir,
+        ["order_requests", "order_patches"],
+        lambda: patches.apply_order_patches(
+            stored_orders(spark, source_dir), read_input(spark, source_dir, "order_patches")
+        ),
+    )
 
 
 def order_patch_apply(spark: SparkSession, source_dir: str) -> DataFrame:

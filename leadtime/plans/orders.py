@@ -23,6 +23,7 @@ from leadtime.functions.lifecycle import (
 )
 from leadtime.functions.rounding import percent
 from leadtime.operators import intake, lifecycle, quality, reports, topk
+from leadtime.plans.kept import kept
 from leadtime.sources.schemas import ORDER_COLUMNS
 from leadtime.sources.tables import read_input
 
@@ -32,8 +33,11 @@ def requests(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stored_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Accepted, enriched orders of a source folder, with sequence_valid."""
-    return intake.order_intake(requests(spark, source_dir))
+    """Accepted, enriched orders of a source folder, with sequence_valid.
+
+    Computed once per input and kept (see ``leadtime.plans.kept``).
+    """
+    return kept(spark, "orders", source_dir, ["order_requests"], lambda: intake.order_intake(requests(spark, source_dir)))
 
 
 def order_intake(spark: SparkSession, source_dir: str) -> DataFrame:

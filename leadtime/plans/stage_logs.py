@@ -5,13 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadtime.operators import stage_logs
+from leadtime.plans.kept import kept
 from leadtime.plans.orders import stored_orders
 from leadtime.sources.schemas import ORDER_FIELDS, STAGE_LOG_COLUMNS
 from leadtime.sources.tables import read_input
 
 
 def accepted_entries(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stage_logs.accept_entries(read_input(spark, source_dir, "stage_entries"), stored_orders(spark, source_dir))
+    """Entries of known orders with valid fields, computed once per input and kept."""
+    return kept(
+        spark,
+        "stage_entries",
+        source_dir,
+        ["order_requests", "stage_entries"],
+        lambda: stage_logs.accept_entries(read_input(spark, source_dir, "stage_entries"), stored_orders(spark, source_dir)),
+    )
 
 
 def stage_log_intake(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -20,8 +28,16 @@ def stage_log_intake(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def updated_entries(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Accepted entries after every accepted update, with updated_at."""
-    return stage_logs.apply_updates(accepted_entries(spark, source_dir), read_input(spark, source_dir, "stage_updates"))
+    """Accepted entries after every accepted update, with updated_at; computed once per input and kept."""
+    return kept(
+        spark,
+        "stage_logs",
+        source_dir,
+        ["order_requests", "stage_entries", "stage_updates"],
+        lambda: stage_logs.apply_updates(
+            accepted_entries(spark, source_dir), read_input(spark, source_dir, "stage_updates")
+        ),
+    )
 
 
 def stage_log_patch_apply(spark: SparkSession, source_dir: str) -> DataFrame:

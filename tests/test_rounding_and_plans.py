@@ -49,6 +49,11 @@ def test_filters_reach_the_scan(spark, small_dir):
     assert "ReadSchema: struct<order_id:bigint,order_number:string>" in plan
 
 
-def test_features_use_one_shuffle_by_product(spark, small_dir):
-    plan = _plan(demand_jobs.lag_features(spark, small_dir))
-    assert "hashpartitioning(product_id" in plan
+def test_features_split_hot_products_and_reports_read_the_kept_table(spark, small_dir):
+    from leadtime.operators import features
+
+    build = _plan(features.with_features(demand_jobs.demand(spark, small_dir)))
+    assert "hashpartitioning(product_id" in build and "_chunk" in build
+    read = _plan(demand_jobs.lag_features(spark, small_dir))
+    assert "Exchange" not in read
+    assert "ReadSchema: struct<product_id:string,record_id:bigint,lag_1:double,lag_7:double,lag_30:double>" in read
