@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadtime.functions.lifecycle import elapsed_seconds
-from leadtime.session import shared_dir
+from leadtime.operators.positions import positions
 from leadtime.operators.quality import demand_rules, passes, reasons
 from leadtime.sources.schemas import DEMAND_COLUMNS
 
@@ -91,40 +91,11 @@ def series_positions(records: DataFrame, partitions: int | None = None) -> DataF
     """Records with ``position`` (1-based place in the product's series),
     ``records`` (series length) and ``_start`` (the product's first record_date).
 
-    The records are range-partitioned on (product, date, id), so a product
-    with a large share of all rows spans many partitions instead of one.
-    Each partition counts its rows per product; a prefix sum over those counts,
-    a small table of one row per partition and product, gives each partition
-    its offset.  The sorted, numbered rows are checkpointed so both uses read
-    the same numbering.
+    Positions are exact and computed without gathering a product in one task
+    (see ``leadtime.operators.positions``).
     """
-    spark = records.sparkSession
-    n = partitions or max(1, spark.sparkContext.defaultParallelism * 2)
-    shared_dir(spark)
-    numbered = (
-        records.repartitionByRange(n, "product_id", "record_date", "record_id")
-        .sortWithinPartitions("product_id", "record_date", "record_id")
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id())
-        .checkpoint()
-    )
-    counts = numbered.groupBy("_part", "product_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"), F.min("record_date").alias("_part_start")
-    )
-    by_part = Window.partitionBy("product_id").orderBy("_part")
-    whole = Window.partitionBy("product_id")
-    offsets = counts.select(
-        "_part",
-        "product_id",
-        "_first",
-        (F.sum("_n").over(by_part) - F.col("_n")).alias("_offset"),
-        F.sum("_n").over(whole).alias("records"),
-        F.min("_part_start").over(whole).alias("_start"),
-    )
-    placed = numbered.join(offsets, ["_part", "product_id"])
-    return placed.withColumn("position", F.col("_offset") + F.col("_local") - F.col("_first") + 1).drop(
-        "_part", "_local", "_first", "_offset"
-    )
+    placed = positions(records, "product_id", ["record_date", "record_id"], partitions, first_of="record_date")
+    return placed.withColumnRenamed("group_rows", "records").withColumnRenamed("group_first", "_start")
 
 
 def with_features(records: DataFrame) -> DataFrame:

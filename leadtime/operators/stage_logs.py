@@ -3,12 +3,11 @@
 An update that sets ``completed_at`` derives the entry's duration from the
 ``started_at`` stored *before* that update, so updates cannot be folded
 independently per field like order patches.  The rule is still expressible
-without collecting an entry's updates into one list: a running ``last``
-over the entry's updates in sequence order gives, for every update, the
-start time that stood before it; the final duration is the one computed by
-the last update that could compute one.  The window streams through each
-entry's sorted updates keeping only the running value, and its output is
-already partitioned by ``log_id`` for the fold that follows.
+without collecting an entry's updates into one list: with exact positions
+per entry, a running ``last`` over each chunk of updates, seeded with the
+last start of the chunks before it, gives every update the start time that
+stood before it; the final duration is the one computed by the last update
+that could compute one, taken by a partially aggregated ``max_by``.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadtime.functions.lifecycle import elapsed_seconds
+from leadtime.operators.positions import positions
 from leadtime.operators.quality import passes, reasons, stage_entry_rules
 from leadtime.sources.schemas import STAGE_LOG_COLUMNS
 
@@ -87,14 +87,36 @@ def rejected_updates(updates: DataFrame, entries: DataFrame) -> DataFrame:
     return marked.withColumn("reasons", why).where(F.size("reasons") > 0).drop("_known")
 
 
+# Updates per window partition when an entry's updates are scanned in chunks.
+UPDATE_CHUNK_ROWS = 4096
+
+
 def fold_updates(updates: DataFrame) -> DataFrame:
     """Per entry: the final value of each listed field, the derived duration,
-    the latest sent_at and the number of applied updates."""
-    w = Window.partitionBy("log_id").orderBy("seq", "update_id")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    the latest sent_at and the number of applied updates.
+
+    Each update needs the start time that stood before it: the value of the
+    last earlier update that listed ``started_at``.  Updates get exact
+    positions within their entry, are cut into chunks of
+    ``UPDATE_CHUNK_ROWS``, and each chunk starts from the last start listed
+    in the chunks before it (a small table of one row per entry and chunk),
+    so no window partition exceeds one chunk however many updates an entry
+    has.  The fold itself is a partially aggregated ``max_by`` per field.
+    """
+    placed = positions(updates, "log_id", ["seq", "update_id"])
+    placed = placed.withColumn("_chunk", F.floor((F.col("position") - 1) / UPDATE_CHUNK_ROWS))
     listed_start = F.array_contains(F.col("set_fields"), "started_at")
-    start_before = F.last(F.when(listed_start, F.struct(F.col("started_at").alias("v"))), ignorenulls=True).over(before)
-    with_prev = updates.withColumn("_start_before", start_before["v"])
+    start = F.when(listed_start, F.struct(F.col("started_at").alias("v")))
+    last_in_chunk = placed.where(listed_start).groupBy("log_id", "_chunk").agg(
+        F.max_by(F.struct(F.col("started_at").alias("v")), F.col("position")).alias("_last")
+    )
+    chunks = placed.select("log_id", "_chunk").distinct().join(last_in_chunk, ["log_id", "_chunk"], "left")
+    earlier = Window.partitionBy("log_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = chunks.select("log_id", "_chunk", F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
+    within = Window.partitionBy("log_id", "_chunk").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    with_prev = placed.join(carry, ["log_id", "_chunk"]).withColumn(
+        "_start_before", F.coalesce(F.last(start, ignorenulls=True).over(within), F.col("_carry"))["v"]
+    )
     computes = (
         F.array_contains(F.col("set_fields"), "completed_at")
         & F.col("completed_at").isNotNull()
@@ -164,10 +186,14 @@ def nest_under_orders(orders: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def timeline(entries: DataFrame, orders: DataFrame) -> DataFrame:
-    """Entries of current orders with their 1-based position within the order."""
+    """Entries of current orders with their 1-based position within the order.
+
+    Positions come from ``leadtime.operators.positions``, so an order with
+    very many entries is still numbered across many tasks.
+    """
     current = entries.join(orders.select("order_id"), "order_id", "left_semi")
-    w = Window.partitionBy("order_id").orderBy("stage_order", "log_id")
-    return current.withColumn("position", F.row_number().over(w)).orderBy("order_id", "stage_order", "log_id")
+    placed = positions(current, "order_id", ["stage_order", "log_id"]).drop("group_rows")
+    return placed.orderBy("order_id", "stage_order", "log_id")
 
 
 def performance(entries: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadtime.operators import stage_logs
 from leadtime.plans.kept import kept
@@ -53,8 +54,8 @@ def orders_with_stages(spark: SparkSession, source_dir: str) -> DataFrame:
 def stage_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     out = stage_logs.timeline(updated_entries(spark, source_dir), stored_orders(spark, source_dir))
     return out.select(
-        "order_id", "position", "log_id", "stage_name", "stage_order", "status", "started_at", "completed_at",
-        "duration_seconds",
+        "order_id", F.col("position").cast("int").alias("position"), "log_id", "stage_name", "stage_order", "status",
+        "started_at", "completed_at", "duration_seconds",
     )
 
 
