@@ -34,9 +34,9 @@ DURATION_COLUMNS = [s[3] for s in STAGES]
 TOTAL_COLUMN = "total_time"
 ALL_DURATION_COLUMNS = DURATION_COLUMNS + [TOTAL_COLUMN]
 
-# Service-level thresholds in hours that the service applies by default.
+# Default service-level thresholds per stage, in hours.
 CODE_DEFAULT_THRESHOLDS = {"procurement": 4.0, "processing": 6.0, "dispatch": 3.0, "delivery": 24.0}
-# Thresholds in hours given in the service's documentation.
+# The documented service-level thresholds per stage, in hours (a second named policy).
 DOCUMENTED_THRESHOLDS = {"procurement": 24.0, "processing": 72.0, "dispatch": 12.0, "delivery": 48.0}
 
 # A stage longer than this many hours (180 days) is implausible.

@@ -37,5 +37,5 @@ def percent(part: Column, whole: Column) -> Column:
 
 
 def zero_as_null(col: Column) -> Column:
-    """Report an exact zero as null, as the service's reports do for averages."""
+    """Report an exact zero as null; the summary reports show no zero averages."""
     return F.when(col != 0.0, col)

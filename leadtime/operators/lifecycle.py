@@ -34,7 +34,7 @@ def enrich(df: DataFrame, thresholds: dict[str, float] | None = None) -> DataFra
 
     An order whose milestones are out of sequence keeps its row, but its
     durations and stage labels are null and it counts as not breached.
-    ``thresholds`` maps stage to hours (the service defaults when omitted); a
+    ``thresholds`` maps stage to hours (the default policy when omitted); a
     stage it leaves out is never breached.
     """
     policy = CODE_DEFAULT_THRESHOLDS if thresholds is None else thresholds

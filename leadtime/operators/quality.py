@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from leadtime.functions.lifecycle import MAX_STAGE_HOURS, MILESTONES, STAGES, sequence_violations
 from leadtime.functions.text import email_ok, shortest_decimal, timestamp_text
 
-# Order statuses the service accepts.
+# Order statuses an order may have.
 ORDER_STATUSES = ["pending", "processing", "completed", "cancelled"]
 # Stage names a stage-log entry may carry.
 STAGE_LOG_NAMES = [

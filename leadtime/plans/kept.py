@@ -1,8 +1,8 @@
 """Derived tables written once per input and read by every report.
 
-The service stored its analytics with each order on write, so reports read
-them instead of recomputing.  The same holds here: the enriched orders, the
-updated stage logs, the patched orders and the demand features are written
+Analytics are stored with each order on write, so reports read them instead
+of recomputing: the enriched orders, the updated stage logs, the patched
+orders and the demand features are written
 as a snapshot in the shared folder the first time a job needs them, under a
 name carrying a digest of the input files' names, sizes and modification
 times, and later jobs on the same input read that snapshot.  New or changed
