@@ -126,3 +126,12 @@ def bottleneck(durations: dict[str, Column] | None = None) -> tuple[Column, Colu
     for name, c in zip(STAGE_NAMES[1:], cols[1:]):
         stage = stage.when(c == longest, F.lit(name))
     return stage, longest
+
+
+def with_threshold(policy: dict[str, float], stage: str, hours: float) -> dict[str, float]:
+    """A copy of ``policy`` with one stage's threshold changed; unknown stages are refused."""
+    if stage not in STAGE_NAMES:
+        raise ValueError(f"unknown stage {stage!r}; expected one of {STAGE_NAMES}")
+    if hours is None or hours < 0:
+        raise ValueError("a threshold is a non-negative number of hours")
+    return {**policy, stage: float(hours)}

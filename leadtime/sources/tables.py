@@ -118,3 +118,48 @@ def fingerprint(spark: SparkSession, path: str) -> str:
         st = files.next()
         parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
     return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+
+
+def read_json_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Order requests landed as JSON lines, typed like the Parquet input.
+
+    Timestamps are ISO 8601 text; text that does not parse becomes null
+    (and then fails or passes the field rules like any missing milestone).
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    schema = INPUTS["order_requests"]
+    as_text = T.StructType(
+        [T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.TimestampNTZType) else f.dataType)
+         for f in schema.fields]
+    )
+    raw = spark.read.schema(as_text).json(path)
+    cols = []
+    for f in schema.fields:
+        if isinstance(f.dataType, T.TimestampNTZType):
+            cols.append(F.try_to_timestamp(F.col(f.name)).cast("timestamp_ntz").alias(f.name))
+        else:
+            cols.append(F.col(f.name))
+    return raw.select(*cols)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str, key: str, lower: int, upper: int,
+                    partitions: int, properties: dict | None = None) -> DataFrame:
+    """Read a database table in ``partitions`` parallel range scans on the numeric ``key``.
+
+    Columns are cast to the declared schema of input ``name``, so a database
+    table feeds the same jobs as the Parquet input.
+    """
+    df = spark.read.jdbc(url, table, column=key, lowerBound=lower, upperBound=upper, numPartitions=partitions,
+                         properties=properties or {})
+    schema = INPUTS[name]
+    present = {c.lower(): c for c in df.columns}
+    from pyspark.sql import functions as F
+
+    return df.select(
+        *[
+            (F.col(present[f.name.lower()]) if f.name.lower() in present else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
