@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from leadtime.session import shared_dir
@@ -28,6 +29,10 @@ def kept(spark: SparkSession, label: str, source_dir: str, inputs: list[str],
     home = f"{shared_dir(spark)}/{label}-{digest}"
     table = read_snapshot(spark, home)
     if table is None:
-        write_snapshot(build(), home)
+        try:
+            write_snapshot(build(), home)
+        except AnalysisException:
+            # Another job wrote the same version first; its table is as good.
+            pass
         table = read_snapshot(spark, home)
     return table

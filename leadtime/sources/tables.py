@@ -58,8 +58,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath))
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    """Complete snapshot versions under ``path`` (those with a _SUCCESS marker)."""
+def _versions(spark: SparkSession, path: str, complete: bool = True) -> list[int]:
+    """Snapshot versions under ``path``; with ``complete`` only those with a _SUCCESS marker."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -68,7 +68,7 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     out = []
     for status in fs.listStatus(jpath):
         m = _VERSION.match(status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if m and (not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
             out.append(int(m.group(1)))
     return sorted(out)
 
@@ -88,9 +88,14 @@ def read_snapshot(spark: SparkSession, path: str, schema=None) -> DataFrame | No
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
-    """Write ``df`` as the next version of the table at ``path``; return the version."""
+    """Write ``df`` as the next version of the table at ``path``; return the version.
+
+    The number is past every existing version folder, complete or not, so a
+    write interrupted earlier never blocks the next one.
+    """
     spark = df.sparkSession
-    v = (latest_version(spark, path) or 0) + 1
+    existing = _versions(spark, path, complete=False)
+    v = (existing[-1] if existing else 0) + 1
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
