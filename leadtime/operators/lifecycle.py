@@ -67,39 +67,32 @@ def bottleneck_of(df: DataFrame) -> DataFrame:
     return df.withColumns({"bottleneck_stage": stage, "bottleneck_hours": hours})
 
 
-def _stage_array() -> Column:
-    return F.array(
-        *[
-            F.struct(F.lit(i).alias("idx"), F.lit(s).alias("stage"), F.col(d).alias("hours"))
-            for i, (s, _, _, d) in enumerate(STAGES)
-        ]
-    )
-
-
 def bottleneck_shares(df: DataFrame) -> DataFrame:
     """Rank stages by duration, longest first (ties in lifecycle order), and
     give each stage's share of the summed stage time.
 
-    Shares are null when the stage has no duration or the sum is 0.
+    Shares are null when the stage has no duration or the sum is 0.  The
+    ranking sorts structs keyed by (-hours, stage index) with ``sort_array``
+    after dropping missing stages with ``array_compact``: plain expressions,
+    no lambda functions.
     """
-    present = F.filter(_stage_array(), lambda x: x["hours"].isNotNull())
-    ranked = F.array_sort(
-        present,
-        lambda a, b: F.when(a["hours"] > b["hours"], -1)
-        .when(a["hours"] < b["hours"], 1)
-        .otherwise(a["idx"] - b["idx"]),
+    present = F.array_compact(
+        F.array(
+            *[
+                F.when(
+                    F.col(d).isNotNull(),
+                    F.struct((-F.col(d)).alias("key"), F.lit(i).alias("idx"), F.lit(s).alias("stage"), F.col(d).alias("hours")),
+                )
+                for i, (s, _, _, d) in enumerate(STAGES)
+            ]
+        )
     )
     total = F.lit(0.0)
     for d in DURATION_COLUMNS:
         total = total + F.coalesce(F.col(d), F.lit(0.0))
-    out = df.withColumns(
-        {
-            "_ranked": ranked,
-            "stage_sum_hours": total,
-        }
-    ).withColumns(
+    out = df.withColumns({"_ranked": F.sort_array(present), "stage_sum_hours": total}).withColumns(
         {
-            "ranking": F.transform(F.col("_ranked"), lambda x: x["stage"]),
+            "ranking": F.col("_ranked.stage"),
             "bottleneck_stage": F.get(F.col("_ranked"), 0)["stage"],
             "bottleneck_hours": F.get(F.col("_ranked"), 0)["hours"],
         }
@@ -129,15 +122,15 @@ def stage_status_array(thresholds: dict[str, float] | None = None) -> Column:
         t = policy.get(s)
         t_col = F.lit(t).cast("double")
         items.append(
-            F.struct(
+            F.when(F.col(d).isNotNull(), F.struct(
                 F.lit(s).alias("stage"),
                 F.col(d).alias("duration_hours"),
                 t_col.alias("threshold_hours"),
                 F.coalesce(F.col(d) > t_col, F.lit(False)).alias("breached"),
                 (F.col(d) - t_col).alias("margin_hours"),
-            )
+            ))
         )
-    return F.filter(F.array(*items), lambda x: x["duration_hours"].isNotNull())
+    return F.array_compact(F.array(*items))
 
 
 __all__ = [
