@@ -503,3 +503,90 @@ REFERENCE_SQL.update(
         "bottleneck_shares": BOTTLENECK_SHARES,
     }
 )
+
+
+def _count_map(col: str, source: str = "stored") -> str:
+    parts = ", ".join(
+        f"{{'key': '{s}', 'value': (SELECT count(*) FROM {source} WHERE {col} = '{s}')}}"
+        for s in ["procurement", "processing", "dispatch", "delivery"]
+    )
+    return f"map_from_entries(list_filter([{parts}], lambda e: e.value > 0))"
+
+
+ORDER_SUMMARY = ORDER_SUMMARY_SCALARS.replace(
+    "\nFROM stored", f",\n  {_count_map('bottleneck_stage')} AS bottleneck_counts\nFROM stored", 1
+)
+
+INTAKE_LOAD_REPORT = _WITH + f""", counts AS (
+  SELECT (SELECT count(DISTINCT request_id) FROM order_requests) AS offered, count(*) AS inserted,
+    count(*) FILTER (WHERE sla_breach) AS breaches
+  FROM stored
+)
+SELECT offered, inserted, offered - inserted AS rejected,
+  coalesce({_r2("inserted / nullif(offered, 0)::DOUBLE * 100")}, 0.0) AS insert_rate,
+  breaches, coalesce({_r2("breaches / nullif(inserted, 0)::DOUBLE * 100")}, 0.0) AS breach_rate,
+  {_count_map('bottleneck_stage')} AS bottleneck_counts
+FROM counts"""
+
+BOTTLENECK_REPORT = _WITH + f""", top AS (
+  SELECT order_id, order_number, bottleneck_stage, total_time FROM stored WHERE bottleneck_stage IS NOT NULL
+  ORDER BY total_time DESC NULLS LAST, order_id LIMIT 100
+)
+SELECT (SELECT count(*) FROM stored) AS total_orders, {_count_map('bottleneck_stage')} AS distribution,
+  (SELECT coalesce(list({{'order_id': order_id, 'order_number': order_number, 'bottleneck_stage': bottleneck_stage,
+     'total_time': total_time}} ORDER BY total_time DESC NULLS LAST, order_id), []) FROM top) AS top_orders"""
+
+_SUMMARY_VALUES = [
+    ("total_orders", "total_orders::VARCHAR"),
+    ("completed_orders", "completed_orders::VARCHAR"),
+    ("pending_orders", "pending_orders::VARCHAR"),
+    ("sla_breaches", "sla_breaches::VARCHAR"),
+] + [
+    (m, f"coalesce({_shortest(m)}, '')")
+    for m in ["sla_breach_rate", "avg_procurement_time", "avg_processing_time", "avg_dispatch_time",
+              "avg_delivery_time", "avg_total_time"]
+]
+
+SUMMARY_CSV_EXPORT = (
+    "WITH summary AS (" + ORDER_SUMMARY + ")\n"
+    + "\nUNION ALL\n".join(f"SELECT '{m}' AS metric, '-' AS category, {v} AS value FROM summary" for m, v in _SUMMARY_VALUES)
+    + "\nUNION ALL\nSELECT 'bottleneck_counts', k, (bottleneck_counts[k])::VARCHAR FROM summary, "
+    + "unnest(map_keys(bottleneck_counts)) AS t(k)"
+)
+
+ORDER_DETAIL = _WITH + """, verdict AS (
+  SELECT *,
+    CASE WHEN procurement_time > 4 THEN 'procurement' WHEN processing_time > 6 THEN 'processing'
+         WHEN dispatch_time_duration > 3 THEN 'dispatch' WHEN delivery_time_duration > 24 THEN 'delivery' END AS first_breach,
+    list_sort(list_filter([
+      {'k': -procurement_time, 'i': 0, 'stage': 'procurement', 'h': procurement_time},
+      {'k': -processing_time, 'i': 1, 'stage': 'processing', 'h': processing_time},
+      {'k': -dispatch_time_duration, 'i': 2, 'stage': 'dispatch', 'h': dispatch_time_duration},
+      {'k': -delivery_time_duration, 'i': 3, 'stage': 'delivery', 'h': delivery_time_duration}
+    ], lambda x: x.h IS NOT NULL)) AS ranked
+  FROM ungated
+)
+SELECT order_id, order_number, order_placed_at, order_confirmed_at, processing_completed_at, shipped_at, delivered_at,
+  sequence_valid, procurement_time, processing_time, dispatch_time_duration, delivery_time_duration, total_time,
+  first_breach IS NOT NULL AS sla_breach, first_breach AS breached_stage,
+  list_transform(ranked, lambda x: x.stage) AS ranking, ranked[1].stage AS bottleneck_stage,
+  list_filter([
+    {'stage': 'procurement', 'duration_hours': procurement_time, 'threshold_hours': 4.0,
+     'breached': coalesce(procurement_time > 4, false), 'margin_hours': procurement_time - 4.0},
+    {'stage': 'processing', 'duration_hours': processing_time, 'threshold_hours': 6.0,
+     'breached': coalesce(processing_time > 6, false), 'margin_hours': processing_time - 6.0},
+    {'stage': 'dispatch', 'duration_hours': dispatch_time_duration, 'threshold_hours': 3.0,
+     'breached': coalesce(dispatch_time_duration > 3, false), 'margin_hours': dispatch_time_duration - 3.0},
+    {'stage': 'delivery', 'duration_hours': delivery_time_duration, 'threshold_hours': 24.0,
+     'breached': coalesce(delivery_time_duration > 24, false), 'margin_hours': delivery_time_duration - 24.0}
+  ], lambda x: x.duration_hours IS NOT NULL) AS stage_status
+FROM verdict"""
+
+REFERENCE_SQL.update(
+    {
+        "order_summary": ORDER_SUMMARY,
+        "intake_load_report": INTAKE_LOAD_REPORT,
+        "bottleneck_report": BOTTLENECK_REPORT,
+        "order_detail": ORDER_DETAIL,
+    }
+)

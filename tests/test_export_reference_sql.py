@@ -18,3 +18,9 @@ def test_orders_csv_export(spark, request, which):
 def test_export_stats(spark, request, which):
     source = request.getfixturevalue(which)
     assert_same(exports.export_stats(spark, source), duck(source), order_sql.EXPORT_STATS)
+
+
+@pytest.mark.parametrize("which", ["medium_dir", "odd_dir"])
+def test_summary_csv_export(spark, request, which):
+    source = request.getfixturevalue(which)
+    assert_same(exports.summary_csv_export(spark, source), duck(source), order_sql.SUMMARY_CSV_EXPORT)
