@@ -269,3 +269,16 @@ REFERENCE_SQL = {
     "record_contract_checks": RECORD_CONTRACT_CHECKS,
 }
 
+
+STAGE_LOG_FUNNEL = WITH_ENTRIES + """SELECT stage_name, count(DISTINCT order_id) AS orders,
+  coalesce(printf('%.2f', count(DISTINCT order_id) / nullif((SELECT count(*) FROM stored), 0)::DOUBLE * 100)::DOUBLE, 0.0)
+    AS reach_rate,
+  count(*) AS entries, count(*) FILTER (WHERE status = 'completed') AS completed,
+  count(*) FILTER (WHERE status = 'failed') AS failed,
+  coalesce(printf('%.2f', count(*) FILTER (WHERE status = 'completed') / count(*)::DOUBLE * 100)::DOUBLE, 0.0)
+    AS completion_rate
+FROM patched_entries GROUP BY stage_name
+ORDER BY list_position(['order_placed', 'order_confirmed', 'processing', 'quality_check', 'packaging', 'shipped',
+  'out_for_delivery', 'delivered'], stage_name)"""
+
+REFERENCE_SQL["stage_log_funnel"] = STAGE_LOG_FUNNEL

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadtime.functions.rounding import percent
 from leadtime.operators import stage_logs
+from leadtime.operators.quality import STAGE_LOG_NAMES
 from leadtime.plans.kept import kept
 from leadtime.plans.orders import stored_orders
 from leadtime.sources.schemas import ORDER_FIELDS, STAGE_LOG_COLUMNS
@@ -74,3 +76,37 @@ def filter_stage_logs(spark: SparkSession, source_dir: str, order_id: int | None
 
 def stage_log_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     return stage_logs.performance(updated_entries(spark, source_dir))
+
+
+def stage_log_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far orders get through the logged stages.
+
+    Per stage name, in the stage-log vocabulary's order: orders with an entry
+    for the stage, their share of all accepted orders, entries, completed and
+    failed entries, and the completion rate among entries.  Distinct orders
+    per stage are a two-level aggregation (stage and order, then stage), so
+    no stage gathers its rows in one task.
+    """
+    entries = updated_entries(spark, source_dir)
+    total = stored_orders(spark, source_dir).select(F.count(F.lit(1))).scalar()
+    per_order = entries.groupBy("stage_name", "order_id").agg(
+        F.count(F.lit(1)).alias("_entries"),
+        F.count_if(F.coalesce(F.col("status") == "completed", F.lit(False))).alias("_completed"),
+        F.count_if(F.coalesce(F.col("status") == "failed", F.lit(False))).alias("_failed"),
+    )
+    per_stage = per_order.groupBy("stage_name").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("_entries").alias("entries"),
+        F.sum("_completed").alias("completed"),
+        F.sum("_failed").alias("failed"),
+    )
+    rank = F.array_position(F.array(*[F.lit(s) for s in STAGE_LOG_NAMES]), F.col("stage_name"))
+    return per_stage.select(
+        "stage_name",
+        "orders",
+        percent(F.col("orders"), total).alias("reach_rate"),
+        "entries",
+        "completed",
+        "failed",
+        percent(F.col("completed"), F.col("entries")).alias("completion_rate"),
+    ).orderBy(rank)

@@ -7,7 +7,7 @@ import pytest
 from leadtime.plans import maintenance, maintenance_sql, stage_logs
 from tests.oracle import assert_same, duck
 
-ORDERED = {"stage_timeline", "filter_stage_logs"}
+ORDERED = {"stage_timeline", "filter_stage_logs", "stage_log_funnel"}
 
 
 def _job(name):

@@ -57,3 +57,21 @@ def test_features_split_hot_products_and_reports_read_the_kept_table(spark, smal
     read = _plan(demand_jobs.lag_features(spark, small_dir))
     assert "Exchange" not in read
     assert "ReadSchema: struct<product_id:string,record_id:bigint,lag_1:double,lag_7:double,lag_30:double>" in read
+
+
+def test_quantiles_are_within_the_rank_tolerance(spark, medium_dir):
+    from leadtime.plans import orders as jobs
+
+    got = {r.stage: r for r in jobs.stage_duration_quantiles(spark, medium_dir).collect()}
+    stored = jobs.stored_orders(spark, medium_dir)
+    columns = {"procurement": "procurement_time", "processing": "processing_time",
+               "dispatch": "dispatch_time_duration", "delivery": "delivery_time_duration", "total": "total_time"}
+    for stage, col in columns.items():
+        values = sorted(r[0] for r in stored.select(col).where(f"{col} IS NOT NULL").collect())
+        row = got[stage]
+        assert row["count"] == len(values)
+        for q, v in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+            lo = values.index(v) + 1
+            hi = len(values) - values[::-1].index(v)
+            target = q * len(values)
+            assert lo - 0.01 * len(values) - 1 <= target <= hi + 0.01 * len(values) + 1, (stage, q)
