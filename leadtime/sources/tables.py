@@ -13,10 +13,13 @@ overwrites the folder it is reading, and a failed write leaves no
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leadtime.sources.schemas import INPUTS
 
@@ -112,8 +115,6 @@ def replace_by_key(old: DataFrame | None, new: DataFrame, key: str) -> DataFrame
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A short digest of the names, sizes and modification times of the files under ``path``."""
-    import hashlib
-
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -131,9 +132,6 @@ def read_json_requests(spark: SparkSession, path: str) -> DataFrame:
     Timestamps are ISO 8601 text; text that does not parse becomes null
     (and then fails or passes the field rules like any missing milestone).
     """
-    from pyspark.sql import functions as F
-    from pyspark.sql import types as T
-
     schema = INPUTS["order_requests"]
     as_text = T.StructType(
         [T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.TimestampNTZType) else f.dataType)
@@ -160,8 +158,6 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str, key: s
                          properties=properties or {})
     schema = INPUTS[name]
     present = {c.lower(): c for c in df.columns}
-    from pyspark.sql import functions as F
-
     return df.select(
         *[
             (F.col(present[f.name.lower()]) if f.name.lower() in present else F.lit(None)).cast(f.dataType).alias(f.name)
