@@ -15,6 +15,8 @@ same content, so the minimum is the same row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,20 +54,25 @@ def winning_requests(valid: DataFrame, stored: DataFrame | None = None) -> DataF
     return _earliest_per(by_id, "order_number", columns)
 
 
-def to_orders(winners: DataFrame) -> DataFrame:
+def to_orders(winners: DataFrame, thresholds: dict[str, float] | None = None) -> DataFrame:
     """Stored order rows from winning requests: fields, created_at and analytics."""
-    enriched = enrich(winners.withColumn("created_at", F.col("received_at")))
+    enriched = enrich(winners.withColumn("created_at", F.col("received_at")), thresholds)
     return enriched.select(*ORDER_COLUMNS, "sequence_valid")
 
 
-def order_intake(requests: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def order_intake(requests: DataFrame, stored: DataFrame | None = None,
+                 thresholds: dict[str, float] | None = None,
+                 prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Accepted, enriched orders from a batch of landed requests.
 
     One row per accepted order with the stored-order columns and
-    ``sequence_valid``.
+    ``sequence_valid``.  ``thresholds`` scores the SLA under another policy;
+    ``prepare`` is applied to the landed requests (``DataFrame.transform``)
+    before they are checked, for site-specific clean-up.
     """
-    checked = checked_requests(requests).where("valid").drop("valid")
-    return to_orders(winning_requests(checked, stored))
+    landed = requests.transform(prepare) if prepare else requests
+    checked = checked_requests(landed).where("valid").drop("valid")
+    return to_orders(winning_requests(checked, stored), thresholds)
 
 
 def request_outcomes(requests: DataFrame, stored: DataFrame | None = None) -> DataFrame:

@@ -15,6 +15,8 @@ and the analytics are recomputed with the same projection as at intake.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,8 +56,14 @@ def fold_patches(accepted: DataFrame, fields: list[str] = PATCHABLE_ORDER_FIELDS
     return accepted.groupBy(key).agg(*aggs)
 
 
-def apply_folded(orders: DataFrame, folded: DataFrame, fields: list[str] = PATCHABLE_ORDER_FIELDS) -> DataFrame:
-    """Overlay folded patches on the orders and recompute the analytics."""
+def apply_folded(orders: DataFrame, folded: DataFrame, fields: list[str] = PATCHABLE_ORDER_FIELDS,
+                 thresholds: dict[str, float] | None = None,
+                 prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Overlay folded patches on the orders and recompute the analytics.
+
+    ``prepare`` runs on the patched rows (``DataFrame.transform``) before the
+    analytics are recomputed; ``thresholds`` scores them under another policy.
+    """
     joined = orders.join(folded, "order_id", "left")
     patched = joined.withColumns(
         {f: F.when(F.col(f"_set_{f}").isNotNull(), F.col(f"_set_{f}")["v"]).otherwise(F.col(f)) for f in fields}
@@ -65,14 +73,17 @@ def apply_folded(orders: DataFrame, folded: DataFrame, fields: list[str] = PATCH
             "patches_applied": F.coalesce(F.col("_patches"), F.lit(0)),
         }
     )
-    rescored = enrich(patched.drop(*ALL_DURATION_COLUMNS, "sla_breach", "breached_stage", "bottleneck_stage"))
+    if prepare:
+        patched = patched.transform(prepare)
+    rescored = enrich(patched.drop(*ALL_DURATION_COLUMNS, "sla_breach", "breached_stage", "bottleneck_stage"), thresholds)
     return rescored.select(*ORDER_COLUMNS[:14], "updated_at", *ORDER_COLUMNS[14:], "sequence_valid", "patches_applied")
 
 
-def apply_order_patches(orders: DataFrame, patches: DataFrame) -> DataFrame:
+def apply_order_patches(orders: DataFrame, patches: DataFrame, thresholds: dict[str, float] | None = None,
+                        prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Stored orders after all accepted patches, with updated_at and patches_applied."""
     accepted = checked_patches(patches).where("accepted")
-    return apply_folded(orders, fold_patches(accepted))
+    return apply_folded(orders, fold_patches(accepted), thresholds=thresholds, prepare=prepare)
 
 
 def rejected_patches(orders: DataFrame, patches: DataFrame) -> DataFrame:

@@ -44,12 +44,15 @@ def _append_new(rows: DataFrame, warehouse: str, name: str, key: str) -> None:
     new.write.mode("append").parquet(_table(warehouse, name))
 
 
-def run_order_intake(spark: SparkSession, source_dir: str, warehouse: str) -> None:
+def run_order_intake(spark: SparkSession, source_dir: str, warehouse: str,
+                     thresholds: dict[str, float] | None = None, prepare=None) -> None:
     """Validate landed requests, reject numbers and ids already stored, append
     the accepted enriched orders and quarantine every rejected request."""
     landed = read_input(spark, source_dir, "order_requests")
+    if prepare:
+        landed = landed.transform(prepare)
     stored = read_kept(spark, warehouse, "orders")
-    accepted = intake.order_intake(landed, stored).select(*ORDER_COLUMNS)
+    accepted = intake.order_intake(landed, stored, thresholds).select(*ORDER_COLUMNS)
     rejected = intake.rejected_requests(landed, stored)
     _append_new(accepted, warehouse, "orders", "order_id")
     _append_new(rejected, warehouse, "order_quarantine", "request_id")
@@ -74,7 +77,8 @@ def run_stage_log_intake(spark: SparkSession, source_dir: str, warehouse: str) -
     _append_new(stage_logs.rejected_entries(entries, orders), warehouse, "stage_log_quarantine", "log_id")
 
 
-def run_order_patches(spark: SparkSession, source_dir: str, warehouse: str) -> int:
+def run_order_patches(spark: SparkSession, source_dir: str, warehouse: str,
+                      thresholds: dict[str, float] | None = None, prepare=None) -> int:
     """Write the patched orders as a new version; quarantine orphan and rejected patches.
 
     The fold keeps the latest listing patch per field, so replaying the same
@@ -84,7 +88,7 @@ def run_order_patches(spark: SparkSession, source_dir: str, warehouse: str) -> i
     if orders is None:
         raise ValueError("load orders before applying patches")
     landed = read_input(spark, source_dir, "order_patches")
-    patched = patches.apply_order_patches(orders, landed)
+    patched = patches.apply_order_patches(orders, landed, thresholds, prepare)
     version = write_snapshot(
         patched.select(*ORDER_COLUMNS[:14], "updated_at", *ORDER_COLUMNS[14:]), _table(warehouse, "orders_patched")
     )

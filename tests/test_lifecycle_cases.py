@@ -229,3 +229,12 @@ def test_single_value_stddev_and_zero_minimum(spark):
     perf = {r.stage: r for r in reports.stage_performance(orders).collect()}
     assert perf["procurement"].min_hours is None and perf["processing"].stddev_hours is None
     assert perf["processing"].avg_hours == 3.0
+
+
+def test_intake_hooks_policy_and_preparation(spark):
+    from leadtime.operators import intake
+
+    df = orders_from(spark, [dict(CANONICAL, customer_name="  Acme  ")])
+    got = intake.order_intake(df, thresholds=DOCUMENTED_THRESHOLDS,
+                              prepare=lambda d: d.withColumn("customer_name", F.trim("customer_name"))).collect()[0]
+    assert got.breached_stage == "processing" and got.customer_name == "Acme"
