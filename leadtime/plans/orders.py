@@ -256,9 +256,8 @@ def unique_order_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def intake_load_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Offered, inserted and rejected counts of one load, with breaches and bottlenecks."""
-    raw = requests(spark, source_dir)
-    offered = raw.select(F.count_distinct("request_id")).scalar()
-    orders = intake.order_intake(raw)
+    offered = requests(spark, source_dir).select(F.count_distinct("request_id")).scalar()
+    orders = stored_orders(spark, source_dir)
     row = orders.agg(
         F.count(F.lit(1)).alias("inserted"),
         reports.count_true(F.col("sla_breach")).alias("breaches"),
