@@ -91,15 +91,12 @@ def request_outcomes(requests: DataFrame, stored: DataFrame | None = None) -> Da
         candidates = candidates.join(stored.select("order_id"), "order_id", "left_anti").join(
             stored.select("order_number"), "order_number", "left_anti"
         )
-    id_winner = _earliest_per(candidates, "order_id", ["request_id", "order_number"])
-    number_winner = _earliest_per(
-        id_winner.join(candidates.select("request_id", *_EARLIEST), "request_id"),
-        "order_number",
-        ["request_id"],
+    id_winner = _earliest_per(candidates, "order_id", ["request_id", "order_number", "received_at"])
+    number_winner = _earliest_per(id_winner, "order_number", ["request_id"])
+    flags = id_winner.select("request_id", F.lit(True).alias("_won_id")).join(
+        number_winner.select("request_id", F.lit(True).alias("_won_number")), "request_id", "left"
     )
-    won_id = id_winner.select(F.col("request_id"), F.lit(True).alias("_won_id"))
-    won_number = number_winner.select(F.col("request_id"), F.lit(True).alias("_won_number"))
-    out = distinct.join(won_id, "request_id", "left").join(won_number, "request_id", "left")
+    out = distinct.join(flags, "request_id", "left")
     outcome = (
         F.when(~F.col("valid"), F.lit("invalid"))
         .when(F.col("_won_id").isNull(), F.lit("duplicate_id"))
