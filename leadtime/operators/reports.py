@@ -285,14 +285,14 @@ def duration_quantiles(orders: DataFrame, accuracy: int = 10000) -> DataFrame:
 def stage_vs_average(orders: DataFrame) -> DataFrame:
     """Each order's stage durations against the stage's mean over all orders.
 
-    The four means are scalar subqueries, evaluated once and inlined as
-    constants, so the orders are neither joined nor windowed.
+    The four means are one scalar subquery, evaluated once and inlined as a
+    constant, so the orders are neither joined nor windowed.
     """
-    means = orders.agg(*[r2(exact_mean(d)).alias(d) for d in DURATION_COLUMNS])
-    items = []
-    for s, _, _, d in STAGES:
-        avg = means.select(d).scalar()
-        items.append(F.struct(F.lit(s).alias("stage"), F.col(d).alias("duration_hours"), avg.alias("average_hours")))
+    means = orders.agg(F.struct(*[r2(exact_mean(d)).alias(d) for d in DURATION_COLUMNS]).alias("m")).scalar()
+    items = [
+        F.struct(F.lit(s).alias("stage"), F.col(d).alias("duration_hours"), means[d].alias("average_hours"))
+        for s, _, _, d in STAGES
+    ]
     rows = orders.select("order_id", F.inline(F.array(*items)))
     rows = rows.where(
         F.col("duration_hours").isNotNull() & F.col("average_hours").isNotNull() & (F.col("average_hours") != 0.0)

@@ -42,6 +42,8 @@ def shared_dir(spark: SparkSession) -> str:
     folder of its own, which is then registered as the checkpoint directory.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
+    if path and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if path:
