@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leadtime.functions.rounding import r2, r4
 from leadtime.operators import features, forecast
 from leadtime.sources.schemas import DEMAND_COLUMNS
-from leadtime.plans.kept import kept
+from leadtime.plans.kept import CODE_DIGEST, kept
 from leadtime.session import shared_dir
 from leadtime.sources.tables import (
     fingerprint,
@@ -186,7 +186,7 @@ def registry_home(spark: SparkSession, source_dir: str) -> str:
     input gets a registry of its own.
     """
     digest = fingerprint(spark, table_path(source_dir, "demand_records"))
-    return f"{shared_dir(spark)}/registry-{digest}"
+    return f"{shared_dir(spark)}/registry-{CODE_DIGEST}-{digest}"
 
 
 def train_and_store(spark: SparkSession, source_dir: str, trained_at: _dt.datetime | None = None,

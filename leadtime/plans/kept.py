@@ -5,14 +5,17 @@ of recomputing: the enriched orders, the updated stage logs, the patched
 orders and the demand features are written
 as a snapshot in the shared folder the first time a job needs them, under a
 name carrying a digest of the input files' names, sizes and modification
-times, and later jobs on the same input read that snapshot.  New or changed
-input files give a new digest and so a new table; nothing is overwritten.
+times and of this package's code, and later jobs on the same input read that
+snapshot.  New or changed input files, or changed code, give a new digest and
+so a new table; nothing is overwritten.
 Reading a stored table also lets filters on derived columns reach the
 Parquet scan.
 """
 
 from __future__ import annotations
 
+import hashlib
+import os
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -22,11 +25,26 @@ from leadtime.session import shared_dir
 from leadtime.sources.tables import fingerprint, read_snapshot, table_path, write_snapshot
 
 
+def _code_digest() -> str:
+    """A digest of this package's source, so a changed job never reads a table built by an older one."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    h = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    h.update(name.encode() + fh.read())
+    return h.hexdigest()[:12]
+
+
+CODE_DIGEST = _code_digest()
+
+
 def kept(spark: SparkSession, label: str, source_dir: str, inputs: list[str],
          build: Callable[[], DataFrame]) -> DataFrame:
     """The snapshot of ``build()`` for these input tables, writing it on first use."""
     digest = "-".join(fingerprint(spark, table_path(source_dir, name)) for name in inputs)
-    home = f"{shared_dir(spark)}/{label}-{digest}"
+    home = f"{shared_dir(spark)}/{label}-{CODE_DIGEST}-{digest}"
     table = read_snapshot(spark, home)
     if table is None:
         try:

@@ -22,5 +22,6 @@ def test_small_chunks_give_the_same_features(spark, medium_dir, monkeypatch, nam
     from leadtime.operators import features
 
     monkeypatch.setattr(features, "CHUNK_ROWS", 37)
+    monkeypatch.setattr(demand, "featured", lambda s, d: features.with_split(features.with_features(demand.demand(s, d))))
     got = getattr(demand, name)(spark, medium_dir)
     assert_same(got, duck(medium_dir), demand_sql.REFERENCE_SQL[name])

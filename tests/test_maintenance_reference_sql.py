@@ -27,6 +27,8 @@ def test_small_update_chunks_give_the_same_result(spark, medium_dir, monkeypatch
     from leadtime.operators import stage_logs as ops
 
     monkeypatch.setattr(ops, "UPDATE_CHUNK_ROWS", 1)
+    monkeypatch.setattr(stage_logs, "updated_entries", lambda s, d: ops.apply_updates(
+        stage_logs.accepted_entries(s, d), spark.read.parquet(f"{d}/stage_updates.parquet")))
     got = _job(name)(spark, medium_dir)
     if name == "stage_log_patch_apply":
         got = ops.apply_updates(stage_logs.accepted_entries(spark, medium_dir),
