@@ -88,3 +88,43 @@ def test_patch_stream_restarts_and_equals_batch(spark, parts):
     assert rows(got) == rows(maintenance.order_patch_apply(spark, landing))
     quarantine = spark.read.parquet(os.path.join(work, "patch_quarantine"))
     assert quarantine.where(F.array_contains("reasons", "order_id:orphan")).count() > 0
+
+
+def test_late_requests_move_orders_between_days(spark):
+    """Made-up requests: batch two overturns both an id winner and a number winner."""
+    import datetime as dt
+
+    from leadtime.sources.schemas import ORDER_REQUESTS
+
+    def req(rid, oid, number, received, placed):
+        row = {f.name: None for f in ORDER_REQUESTS.fields}
+        row |= {"request_id": rid, "order_id": oid, "order_number": number, "received_at": received,
+                "customer_name": "Acme", "product_name": "Widget", "quantity": 1, "order_placed_at": placed,
+                "order_confirmed_at": placed + dt.timedelta(hours=5)}
+        return tuple(row[f.name] for f in ORDER_REQUESTS.fields)
+
+    day = dt.datetime(2026, 3, 1, 12)
+    first = [req(1, 10, "N-10", day, day), req(2, 20, "N-20", day, day + dt.timedelta(days=1))]
+    second = [req(3, 10, "N-10", day - dt.timedelta(hours=1), day + dt.timedelta(days=2)),
+              req(4, 30, "N-20", day - dt.timedelta(hours=2), day + dt.timedelta(days=3))]
+    landing, work = tempfile.mkdtemp(prefix="leadtime-landing-"), tempfile.mkdtemp(prefix="leadtime-stream-")
+    folder = os.path.join(landing, "order_requests")
+    spark.createDataFrame(first, ORDER_REQUESTS).coalesce(1).write.parquet(os.path.join(folder, "a"))
+    flat = os.path.join(landing, "flat", "order_requests")
+    os.makedirs(flat)
+    for f in os.listdir(os.path.join(folder, "a")):
+        if f.endswith(".parquet"):
+            os.link(os.path.join(folder, "a", f), os.path.join(flat, "a.parquet"))
+    source = os.path.join(landing, "flat")
+    order_stream.start_order_intake(spark, source, work, with_daily=True)
+    assert rows(order_stream.current_daily(spark, work)) == rows(order_jobs.daily_order_trend(spark, source, days=9999))
+    spark.createDataFrame(second, ORDER_REQUESTS).coalesce(1).write.parquet(os.path.join(folder, "b"))
+    for f in os.listdir(os.path.join(folder, "b")):
+        if f.endswith(".parquet"):
+            os.link(os.path.join(folder, "b", f), os.path.join(flat, "b.parquet"))
+    order_stream.start_order_intake(spark, source, work, with_daily=True)
+    accepted = {r.order_id: r.order_number for r in order_stream.current_orders(spark, work).collect()}
+    assert accepted == {10: "N-10", 30: "N-20"}
+    daily = {r.day: r.orders for r in order_stream.current_daily(spark, work).collect()}
+    assert daily == {dt.date(2026, 3, 3): 1, dt.date(2026, 3, 4): 1}
+    assert rows(order_stream.current_daily(spark, work)) == rows(order_jobs.daily_order_trend(spark, source, days=9999))
