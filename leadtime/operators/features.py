@@ -45,10 +45,6 @@ FOREST_MIN_TRAIN_ROWS = 60
 
 
 
-def series() -> Window:
-    """A product's records in series order."""
-    return Window.partitionBy("product_id").orderBy("record_date", "record_id")
-
 
 def checked_demand(records: DataFrame) -> DataFrame:
     """Distinct records with ``valid`` and ``reasons`` from the demand field rules."""
