@@ -117,7 +117,7 @@ def remaining_after_removal(spark: SparkSession, source_dir: str) -> tuple[DataF
     return orders, entries
 
 
-def _checks(df: DataFrame, source: str, key: str, rules) -> DataFrame:
+def _rule_report(df: DataFrame, source: str, key: str, rules) -> DataFrame:
     why = quality.reasons(rules)
     return df.select(
         F.lit(source).alias("source"),
@@ -137,7 +137,7 @@ def record_contract_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     demand = read_input(spark, source_dir, "demand_records").dropDuplicates(["record_id"])
     return (
-        _checks(orders, "order_requests", "request_id", quality.order_rules())
-        .unionByName(_checks(entries, "stage_entries", "log_id", quality.stage_entry_rules()))
-        .unionByName(_checks(demand, "demand_records", "record_id", quality.demand_rules()))
+        _rule_report(orders, "order_requests", "request_id", quality.order_rules())
+        .unionByName(_rule_report(entries, "stage_entries", "log_id", quality.stage_entry_rules()))
+        .unionByName(_rule_report(demand, "demand_records", "record_id", quality.demand_rules()))
     )
