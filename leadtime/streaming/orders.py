@@ -12,7 +12,9 @@ so a later micro-batch can overturn an earlier decision.
   the log, the same rules as the batch intake.
 * The daily trend is published per micro-batch: for the order numbers a batch
   touches, the accepted orders before and after the batch give +1/-1 per day
-  placed, which are added to the day totals published so far.
+  placed, which are added to the day totals published so far.  Only log rows
+  of ids that have a row at a touched number are aggregated; the rest of the
+  log is passed over by semi-joins against those small key sets.
 
 A replayed micro-batch appends rows identical to its first attempt under the
 same batch id, and readers take one row per key and version, so restarts
@@ -82,15 +84,18 @@ def _publish(work_dir: str, with_daily: bool):
         fresh = _read_log(spark, log_path, WINNER_LOG).where(F.col("version") == batch_id)
         if not with_daily:
             return
-        winners_before = winners_of(before)
-        winners_after = winners_of(before.unionByName(fresh))
-        touched = (
-            fresh.select("order_number")
-            .unionByName(winners_before.join(fresh.select("order_id"), "order_id", "left_semi").select("order_number"))
-            .distinct()
+        changed_ids = fresh.select("order_id").distinct()
+        previous = winners_of(before.join(changed_ids, "order_id", "left_semi"))
+        touched = fresh.select("order_number").unionByName(previous.select("order_number")).distinct()
+        # Only ids with some row at a touched number can hold one before or after this batch.
+        relevant_ids = (
+            before.join(touched, "order_number", "left_semi").select("order_id").unionByName(changed_ids).distinct()
         )
-        accepted_before = accepted_of(winners_before.join(touched, "order_number", "left_semi"))
-        accepted_after = accepted_of(winners_after.join(touched, "order_number", "left_semi"))
+        relevant = before.join(relevant_ids, "order_id", "left_semi")
+        winners_before = winners_of(relevant).join(touched, "order_number", "left_semi")
+        winners_after = winners_of(relevant.unionByName(fresh)).join(touched, "order_number", "left_semi")
+        accepted_before = accepted_of(winners_before)
+        accepted_after = accepted_of(winners_after)
         deltas = _day_deltas(accepted_after, 1).unionByName(_day_deltas(accepted_before, -1))
         change = deltas.groupBy("day").agg(F.sum("d_orders").alias("d_orders"), F.sum("d_breaches").alias("d_breaches"))
         change = change.where((F.col("d_orders") != 0) | (F.col("d_breaches") != 0))
