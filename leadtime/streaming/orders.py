@@ -84,6 +84,10 @@ def _publish(work_dir: str, with_daily: bool):
         fresh = _read_log(spark, log_path, WINNER_LOG).where(F.col("version") == batch_id)
         if not with_daily:
             return
+        if before.isEmpty():
+            # The first batch displaces nothing: every winner is new.
+            _publish_days(spark, _day_deltas(accepted_of(winners_of(fresh)), 1), batch_id)
+            return
         changed_ids = fresh.select("order_id").distinct()
         previous = winners_of(before.join(changed_ids, "order_id", "left_semi"))
         touched = fresh.select("order_number").unionByName(previous.select("order_number")).distinct()
@@ -97,6 +101,9 @@ def _publish(work_dir: str, with_daily: bool):
         accepted_before = accepted_of(winners_before)
         accepted_after = accepted_of(winners_after)
         deltas = _day_deltas(accepted_after, 1).unionByName(_day_deltas(accepted_before, -1))
+        _publish_days(spark, deltas, batch_id)
+
+    def _publish_days(spark: SparkSession, deltas: DataFrame, batch_id: int) -> None:
         change = deltas.groupBy("day").agg(F.sum("d_orders").alias("d_orders"), F.sum("d_breaches").alias("d_breaches"))
         change = change.where((F.col("d_orders") != 0) | (F.col("d_breaches") != 0))
         totals = latest(_read_log(spark, daily_path, DAILY_LOG, before=batch_id), "day").drop("version")
