@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadtime.llm import fingerprints, language, neighbours, packing, pieces, rules, warc
+from leadtime.llm import fingerprints, language, neighbours, packing, pieces, repeats, rules, warc
 
 PACKED_TOKENS, END_OF_TEXT = 4096, 2
 SHINGLE_WORDS, MOST_BITS = 3, 3
@@ -70,3 +70,9 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten nearest neighbours found for every hundredth vector."""
     return neighbours.nearest(table(spark, source_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What stays of every document when passages of 100 bytes or more that occurred before are removed."""
+    cut = repeats.without_repeats(table(spark, source_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
