@@ -59,7 +59,7 @@ class SpanHash:
     """Hashes of any spans of some bytes, from one running sum."""
 
     def __init__(self, data: np.ndarray, salt: int):
-        values, power, self.inverse = powers(1 << max(21, int(len(data)).bit_length()), salt)
+        values, power, self.inverse = powers(1 << max(20, int(len(data)).bit_length()), salt)
         self.total = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(values[data] * power[: len(data)], out=self.total[1:])
 
@@ -107,7 +107,7 @@ def identities(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 def spread(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     """The stretches of a batch.  Repeats within a slice are settled here, so a passage in many texts stays light."""
-    for part in slices(batch, limit=1 << 20):
+    for part in slices(batch, limit=1 << 19):
         data, offsets = raw_text(part.column(1))
         text, start, run, lead, anchor, content = stretches(data, offsets)
         ids, tags = identities(part)
@@ -167,7 +167,7 @@ def settle(records: np.ndarray) -> Iterator[pa.RecordBatch]:
 
 def borders(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     """Cut the stretches to compare out of their texts, in runs of at most STEP windows at the same place before the anchor."""
-    for part in slices(batch, text=2, limit=1 << 20):
+    for part in slices(batch, text=2, limit=1 << 19):
         data, offsets = raw_text(part.column(2))
         lists = part.column(3)
         sizes = np.diff(np.asarray(lists.offsets))
