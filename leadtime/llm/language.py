@@ -165,6 +165,19 @@ def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", per_l
     return frozen(found["lang"].to_numpy(object), found["gram"].to_numpy(np.int64), found["n"].to_numpy(np.float64))
 
 
+def verdicts(model: LanguageModel, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Language, score and bits per byte of each text."""
+    letters = np.array([bool(t and LETTER.search(t)) for t in texts.to_pylist()], bool)
+    if not model.languages:
+        return [NONE] * len(letters), np.zeros(len(letters)), np.zeros(len(letters))
+    data, offsets = raw_text(texts)
+    bits = model.code_lengths(data, offsets)
+    best, least = bits.argmin(axis=1), bits.min(axis=1)
+    share = 1 / np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(axis=1)
+    return ([model.languages[b] if x else NONE for b, x in zip(best, letters, strict=True)],
+            np.where(letters, share, 0.0), np.where(letters, least / np.maximum(np.diff(offsets), 1), 0.0))
+
+
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The language of every whole text: ``id_col``, ``lang_pred``, ``score``, ``bits_per_byte``.
 
@@ -172,23 +185,12 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     the text, equal beforehand.  Texts that are null or have no letter are ``und`` with score 0.  Ties go to
     the first language by name.  Each row is scored for itself; other columns are left out.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    own = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
         for batch in batches:
             for part in slices(batch, limit=1 << 20):
-                letters = np.array([bool(t and LETTER.search(t)) for t in part.column(1).to_pylist()])
-                langs, score, cost = [NONE] * len(letters), np.zeros(len(letters)), np.zeros(len(letters))
-                if own.languages:
-                    data, offsets = raw_text(part.column(1))
-                    bits = own.code_lengths(data, offsets)
-                    best = bits.argmin(axis=1)
-                    least = bits.min(axis=1)
-                    share = 1 / np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(axis=1)
-                    score = np.where(letters, share, 0.0)
-                    cost = np.where(letters, least / np.maximum(np.diff(offsets), 1), 0.0)
-                    langs = [own.languages[b] if x else NONE for b, x in zip(best, letters, strict=True)]
+                langs, score, cost = verdicts(own.value, part.column(1))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(langs, pa.string()), pa.array(score), pa.array(cost)],
                     names=[id_col, "lang_pred", "score", "bits_per_byte"])
@@ -196,3 +198,15 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(
         run, f"`{id_col}` {kind}, lang_pred string, score double, bits_per_byte double")
+
+
+def identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text has a known language, unchanged."""
+    own = docs.sparkSession.sparkContext.broadcast(model)
+
+    def known(texts: pa.Array) -> pa.Array:
+        parts = slices(pa.RecordBatch.from_arrays([texts], names=["text"]), text=0, limit=1 << 20)
+        return pa.array([lang != NONE for part in parts for lang in verdicts(own.value, part.column(0))[0]], pa.bool_())
+
+    known.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return docs.where(F.arrow_udf(known, "boolean")(F.col(text_col)))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadtime.llm import fingerprints, language, neighbours, packing, pieces, repeats, rules, warc
+from leadtime.llm import fingerprints, language, lines, neighbours, packing, pieces, repeats, rules, sites, warc
 
 PACKED_TOKENS, END_OF_TEXT = 4096, 2
 SHINGLE_WORDS, MOST_BITS = 3, 3
@@ -76,3 +76,14 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """What stays of every document when passages of 100 bytes or more that occurred before are removed."""
     cut = repeats.without_repeats(table(spark, source_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with only the first of all equal or similar lines left in it."""
+    return lines.without_repeated_lines(table(spark, source_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is good.  Sources are the sites, and a source's languages its sections."""
+    return sites.site_quality(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"),
+                              F.col("source"), F.col("lang"))
