@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 from leadtime.session import fresh_dir, shared_dir
 
 SLICE_BYTES = 8 << 20
+#: Shuffled records that are sorted and compared at a time.
+REDUCED_BYTES = 8 << 20
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -62,8 +64,9 @@ def exchange(df: DataFrame, pack: Callable[[pa.RecordBatch], Iterator[np.ndarray
 
     ``pack`` turns a batch into arrays of type ``record``, whose field ``key`` is an
     evenly spread unsigned 64-bit number.  The records of a batch travel as one binary row per share,
-    so Spark moves a few large rows instead of one row per record.  ``reduce``
-    gets all the records of one share; equal keys are always together.
+    so Spark moves a few large rows instead of one row per record.  Shares are as large as
+    each other and go to a partition each.  ``reduce`` gets a share's records in runs of about
+    ``REDUCED_BYTES``; equal keys are always together.
     """
     width = shuffle_width(df.sparkSession)
 
@@ -72,9 +75,8 @@ def exchange(df: DataFrame, pack: Callable[[pa.RecordBatch], Iterator[np.ndarray
             for records in pack(batch):
                 if not len(records):
                     continue
+                records = records[np.argsort(records["key"])]
                 share = ((records["key"] >> np.uint64(32)) * np.uint64(width) >> np.uint64(32)).astype(np.int32)
-                order = np.argsort(share, kind="stable")
-                records, share = records[order], share[order]
                 edges = np.flatnonzero(np.diff(share)) + 1
                 starts = np.concatenate([[0], edges])
                 yield pa.RecordBatch.from_arrays(
@@ -83,16 +85,21 @@ def exchange(df: DataFrame, pack: Callable[[pa.RecordBatch], Iterator[np.ndarray
                     names=["share", "records"])
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_share: dict[int, list[np.ndarray]] = {}
-        for batch in batches:
-            for share, blob in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                by_share.setdefault(share, []).append(unplanes(blob, record))
-        for share in sorted(by_share):
-            yield from reduce(np.concatenate(by_share.pop(share)))
+        held = [unplanes(blob, record) for batch in batches for blob in batch.column(1).to_pylist()]
+        if not held:
+            return
+        low, high = min(int(x["key"][0]) for x in held), max(int(x["key"][-1]) for x in held)
+        runs = sum(x.nbytes for x in held) // REDUCED_BYTES + 1
+        bounds = np.array([low + (high - low) * i // runs for i in range(1, runs)], np.uint64)
+        cuts = [[0, *np.searchsorted(x["key"], bounds).tolist(), len(x)] for x in held]
+        for i in range(runs):
+            some = np.concatenate([x[cut[i]: cut[i + 1]] for x, cut in zip(held, cuts, strict=True)])
+            if len(some):
+                yield from reduce(some)
 
     return (
         df.mapInArrow(send, "share int, records binary")
-        .repartition(width, F.col("share"))
+        .repartitionById(width, F.col("share"))
         .mapInArrow(receive, schema)
     )
 
