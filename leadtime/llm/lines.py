@@ -175,7 +175,11 @@ def line_groups(lines: DataFrame, docs: DataFrame, radius: int = RADIUS) -> Data
              .withColumn("group", F.coalesce("group", "line")))
     pairs = settled(candidates(again, radius, every=True).join(failed, ["a", "b"], "left_anti"))
     more = verified(pairs, lines.select("line", "first"), docs).where("ok").select("a", "b")
-    return components(good.unionByName(more)).select(F.col("node").alias("line"), F.col("component").alias("group"))
+    if more.isEmpty():
+        return groups
+    # Every line of a group already points to its first one, so only the new links take further rounds.
+    joined = components(groups.select(F.col("line").alias("a"), F.col("group").alias("b")).unionByName(more))
+    return joined.select(F.col("node").alias("line"), F.col("component").alias("group"))
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -96,6 +96,8 @@ def exchange(df: DataFrame, pack: Callable[[pa.RecordBatch], Iterator[np.ndarray
             some = np.concatenate([x[cut[i]: cut[i + 1]] for x, cut in zip(held, cuts, strict=True)])
             if len(some):
                 yield from reduce(some)
+        del held, some
+        pa.default_memory_pool().release_unused()  # the worker process lives on
 
     return (
         df.mapInArrow(send, "share int, records binary")

@@ -42,7 +42,7 @@ def test_some_mask_is_clear_of_any_three_bits():
 
 
 def test_chains_in_one_bucket_stay_connected():
-    prints = np.array([0, 0b111, 0b111111, 1 << 40, 0b111111111], np.uint64)
+    prints = np.array([0, 0b111, 0b111111, 0xFFFF << 40, 0b111111111], np.uint64)
     left, right = spanning_links(np.zeros(5, np.uint64), prints, 3)
     assert len(left) == 3
     assert {*left.tolist(), *right.tolist()} == {0, 1, 2, 4}

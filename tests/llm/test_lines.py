@@ -66,8 +66,10 @@ def test_result_matches_all_pairs(spark):
         own = []
         for _ in range(rng.randint(1, 6)):
             words = [*rng.choice(lines)]
-            if rng.random() < 0.6:
+            if rng.random() < 0.3:
                 words[rng.randrange(len(words))] = rng.choice(vocabulary)
+            if rng.random() < 0.3:
+                words.append(words.pop(0))
             own.append(rng.choice(["", " ", "\t"]) + " ".join(words).capitalize())
         rows.append((doc, "\n".join(own)))
     rows += [(90, None), (91, ""), (92, "\n \n"), (93, " ".join(vocabulary * 40)), (94, " ".join(vocabulary * 40) + "\nnew")]
