@@ -53,8 +53,6 @@ class WordTokenizer:
 
     def learn(self, words: set[str]) -> None:
         """Add the ids of new words."""
-        if len(self.words) > MEMORY:
-            self.words = {"": b""}
         if len(self.parts) > MEMORY:
             self.parts = {}
         cuts = {}
@@ -81,11 +79,10 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = {w for words in split for w in words} - self.words.keys()
-        if new:
+        if len(self.words) > MEMORY:
+            self.words = {"": b""}
+        if new := {w for words in split for w in words} - self.words.keys():
             self.learn(new)
-            if len(self.words) <= len(new):  # old words were dropped to make room
-                self.learn({w for words in split for w in words} - self.words.keys())
         known = self.words
         return [b"".join([known[w] for w in words]) for words in split]
 

@@ -11,6 +11,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from leadtime.llm import packing
 from leadtime.llm.packing import fill, pack
 from leadtime.llm.pieces import decode, encode, round_trip
 
@@ -70,6 +71,14 @@ def test_every_token_is_packed_once(docs):
         assert end <= 4096 and end & (end - 1) == 0
 
 
+def test_forgotten_words_are_learned_again(monkeypatch):
+    monkeypatch.setattr(packing, "MEMORY", 3)
+    own = packing.WordTokenizer(tokenizer("word_bpe_49k.json"))
+    first = own.encode(["one two three four five"])
+    assert own.encode(["six one", "two seven"])[1][:4] == first[0][4:8]
+    assert own.encode(["one two three four five"]) == first
+
+
 def test_costs_are_even():
     lengths = np.random.default_rng(1).integers(1, 900, 600)
     cost = defaultdict(float)
