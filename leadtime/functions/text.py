@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One '@' between non-empty parts, no white space, and a dot inside the domain.
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+# (?U): white space of any script; \z: a line break at the end counts too.
+EMAIL_PATTERN = r"(?U)\A[^@\s]+@[^@\s]+\.[^@\s]+\z"
 
 
 def email_ok(col: Column | str) -> Column:
@@ -18,18 +19,17 @@ def email_ok(col: Column | str) -> Column:
 def timestamp_text(col: Column | str) -> Column:
     """'YYYY-MM-DD HH:MM:SS', with '.ffffff' only when microseconds are not zero.
 
-    This is how Python prints a ``datetime``.
+    This is how Python prints a ``datetime``.  A cast leaves a time without
+    zone as it is, whatever the session's zone.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(
-        F.date_format(c, "SSSSSS") == "000000", F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-    ).otherwise(F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    text = (F.col(col) if isinstance(col, str) else col).cast("string")
+    return F.when(F.length(text) > 19, F.rpad(text, 26, "0")).otherwise(text)
 
 
 def seconds_text(col: Column | str) -> Column:
     """'YYYY-MM-DD HH:MM:SS', fractions dropped."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+    return F.substring(c.cast("string"), 1, 19)
 
 
 def shortest_decimal(col: Column | str, decimals: int = 2) -> Column:

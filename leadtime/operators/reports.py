@@ -106,7 +106,7 @@ def bottleneck_distribution(orders: DataFrame) -> DataFrame:
             F.lit(i).alias("_idx"),
             F.lit(s).alias("bottleneck_stage"),
             F.col(f"_bottleneck_stage_{s}").alias("orders"),
-            r2(F.col(f"_bottleneck_stage_{s}") / F.col("_with") * 100.0).alias("percentage"),
+            r2(F.try_divide(F.col(f"_bottleneck_stage_{s}"), F.col("_with")) * 100.0).alias("percentage"),
         )
         for i, s in enumerate(STAGE_NAMES)
     ]

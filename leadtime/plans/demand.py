@@ -203,9 +203,16 @@ def train_and_store(spark: SparkSession, source_dir: str, trained_at: _dt.dateti
 
 
 def stored_registry(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The kept registry for this demand input, training it first if there is none."""
+    """The kept registry for this demand input, after training every product that it lacks."""
     kept = read_snapshot(spark, registry_home(spark, source_dir))
-    return kept if kept is not None else train_and_store(spark, source_dir)
+    if kept is None:
+        return train_and_store(spark, source_dir)
+    products = featured(spark, source_dir).where("product_id is not null").select("product_id").distinct()
+    missing = products.join(kept, "product_id", "left_anti")
+    if missing.isEmpty():
+        return kept
+    train_and_store(spark, source_dir, products=missing)
+    return read_snapshot(spark, registry_home(spark, source_dir))
 
 
 def model_training(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -241,7 +248,7 @@ def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
             )
         ),
     )
-    w = Window.partitionBy("product_id").orderBy(F.desc("importance"), "idx")
+    w = Window.partitionBy("product_id").orderBy(r4("importance").desc(), "idx")
     return pairs.select(
         "product_id",
         "feature",

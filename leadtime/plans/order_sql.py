@@ -268,7 +268,7 @@ GROUP BY 1, 2"""
 DAILY_ORDER_TREND = _WITH + """SELECT order_placed_at::DATE AS day, count(*) AS orders,
   count(*) FILTER (WHERE sla_breach) AS breaches
 FROM stored
-WHERE order_placed_at >= (SELECT max(order_placed_at) FROM stored) - INTERVAL 30 DAY
+WHERE order_placed_at >= (now() AT TIME ZONE 'UTC') - INTERVAL 30 DAY
 GROUP BY 1 ORDER BY 1"""
 
 UNIQUE_ORDER_NUMBERS = f"""WITH distinct_requests AS (

@@ -340,13 +340,12 @@ def priority_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_order_trend(spark: SparkSession, source_dir: str, as_of=None, days: int = 30) -> DataFrame:
     """Orders and breaches per day placed over the ``days`` before ``as_of``.
 
-    ``as_of`` defaults to the latest placement time among the stored orders,
-    so the window is the last ``days`` of activity in the data; pass a
-    timestamp to pin another instant (the current UTC time for a live report).
+    ``as_of`` defaults to the current UTC time; pass a timestamp, or a column
+    without input rows, to report on another window.
     """
     orders = stored_orders(spark, source_dir)
     if as_of is None:
-        as_of_col = orders.select(F.max("order_placed_at")).scalar()
+        as_of_col = F.lit(_dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
     elif isinstance(as_of, (_dt.datetime, str)):
         as_of_col = F.lit(as_of).cast("timestamp_ntz")
     else:
