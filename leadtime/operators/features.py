@@ -19,6 +19,7 @@ from leadtime.functions.lifecycle import elapsed_seconds
 from leadtime.operators.positions import positions
 from leadtime.operators.quality import demand_rules, passes, reasons
 from leadtime.sources.schemas import DEMAND_COLUMNS
+from leadtime.sources.tables import replace_by_key
 
 # The twelve model features, in model order.
 FEATURES = [
@@ -60,6 +61,20 @@ def accept_demand(records: DataFrame, stored: DataFrame | None = None) -> DataFr
     return accepted.select(*DEMAND_COLUMNS)
 
 
+def reloaded_demand(stored: DataFrame, reloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The demand table after whole products were delivered anew, and the rejected rows with reasons.
+
+    A product's accepted rows of its highest delivery replace all that was
+    stored of it; products without an accepted row stay as they are.
+    """
+    checked = checked_demand(reloads.withColumn("created_at", F.col("delivered_at")))
+    good = checked.where("valid")
+    latest = good.groupBy("product_id").agg(F.max("delivery_id").alias("delivery_id"))
+    fresh = good.join(latest, ["product_id", "delivery_id"], "left_semi").select(*DEMAND_COLUMNS)
+    rejected = checked.where(~F.col("valid")).select(*reloads.columns, "reasons")
+    return replace_by_key(stored.select(*DEMAND_COLUMNS), fresh, "product_id"), rejected
+
+
 def calendar(date: Column) -> dict[str, Column]:
     """Calendar features of a timestamp: weekday with Monday 0, month, day, quarter, weekend flag."""
     weekday = F.weekday(date)

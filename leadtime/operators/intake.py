@@ -55,9 +55,9 @@ def winning_requests(valid: DataFrame, stored: DataFrame | None = None) -> DataF
 
 
 def to_orders(winners: DataFrame, thresholds: dict[str, float] | None = None) -> DataFrame:
-    """Stored order rows from winning requests: fields, created_at and analytics."""
+    """Stored order rows from winning requests: fields, created_at, analytics and the winning request."""
     enriched = enrich(winners.withColumn("created_at", F.col("received_at")), thresholds)
-    return enriched.select(*ORDER_COLUMNS, "sequence_valid")
+    return enriched.select(*ORDER_COLUMNS, "sequence_valid", "request_id")
 
 
 def order_intake(requests: DataFrame, stored: DataFrame | None = None,
@@ -65,8 +65,8 @@ def order_intake(requests: DataFrame, stored: DataFrame | None = None,
                  prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Accepted, enriched orders from a batch of landed requests.
 
-    One row per accepted order with the stored-order columns and
-    ``sequence_valid``.  ``thresholds`` scores the SLA under another policy;
+    One row per accepted order with the stored-order columns,
+    ``sequence_valid`` and the ``request_id`` that it came from.  ``thresholds`` scores the SLA under another policy;
     ``prepare`` is applied to the landed requests (``DataFrame.transform``)
     before they are checked, for site-specific clean-up.
     """

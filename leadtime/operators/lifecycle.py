@@ -19,6 +19,7 @@ from leadtime.functions.lifecycle import (
     bottleneck,
     breached_stage,
     duration_columns,
+    duration_hours,
     sequence_valid,
 )
 from leadtime.functions.rounding import r2
@@ -133,11 +134,35 @@ def stage_status_array(thresholds: dict[str, float] | None = None) -> Column:
     return F.array_compact(F.array(*items))
 
 
+def overdue_stages(orders: DataFrame, as_of: Column, thresholds: dict[str, float] | None = None) -> DataFrame:
+    """Undelivered orders whose current stage has lasted longer than its threshold at ``as_of``.
+
+    The current stage starts at the last milestone that an order has reached,
+    even if earlier ones are missing.  ``orders`` carry ``sequence_valid``.
+    """
+    policy = CODE_DEFAULT_THRESHOLDS if thresholds is None else thresholds
+    latest_first = STAGES[::-1]
+    stage = F.coalesce(*[F.when(F.col(start).isNotNull(), F.lit(s)) for s, start, _, _ in latest_first])
+    hours = F.coalesce(*[F.when(F.col("open_stage") == s, F.lit(policy.get(s)).cast("double")) for s in STAGE_NAMES])
+    is_open = F.col("status").isin("pending", "processing") & F.col("delivered_at").isNull() & F.col("sequence_valid")
+    return (
+        orders.where(is_open)
+        .withColumns({"open_stage": stage, "waiting_since": F.coalesce(*[F.col(start) for _, start, _, _ in latest_first])})
+        .withColumns({"waiting_hours": duration_hours(F.col("waiting_since"), as_of), "threshold_hours": hours})
+        .where(F.col("waiting_hours") > F.col("threshold_hours"))
+        .select(
+            "order_id", "order_number", "customer_name", "priority", "open_stage", "waiting_since", "waiting_hours",
+            "threshold_hours", (F.col("waiting_hours") - F.col("threshold_hours")).alias("margin"),
+        )
+    )
+
+
 __all__ = [
     "STAGE_NAMES",
     "bottleneck_of",
     "bottleneck_shares",
     "enrich",
+    "overdue_stages",
     "sla_stage_status",
     "sla_verdict",
     "stage_status_array",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadtime.functions.rounding import r2, r4
-from leadtime.operators import features, forecast
+from leadtime.operators import features, forecast, outlook
 from leadtime.sources.schemas import DEMAND_COLUMNS
 from leadtime.plans.kept import CODE_DIGEST, kept
 from leadtime.session import shared_dir
@@ -266,19 +266,21 @@ def trained_forecast(models: DataFrame, horizon: int | None = None) -> DataFrame
     return forecast.forecast(trained)
 
 
+PREDICTION_COLUMNS = [
+    "product_id",
+    "forecast_date",
+    "predicted_demand",
+    "confidence_lower",
+    "confidence_upper",
+    "model_version",
+    "horizon_days",
+]
+
+
 def demand_forecast(spark: SparkSession, source_dir: str, horizon: int = 30) -> DataFrame:
     if not 1 <= horizon <= 365:
         raise ValueError("horizon must be between 1 and 365 days")
-    rows = trained_forecast(stored_registry(spark, source_dir), horizon)
-    return rows.select(
-        "product_id",
-        "forecast_date",
-        "predicted_demand",
-        "confidence_lower",
-        "confidence_upper",
-        "model_version",
-        "horizon_days",
-    )
+    return trained_forecast(stored_registry(spark, source_dir), horizon).select(*PREDICTION_COLUMNS)
 
 
 def model_catalog(spark: SparkSession, source_dir: str, models: DataFrame | None = None) -> DataFrame:
@@ -310,22 +312,36 @@ def latest_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     return best.select("product_id", F.coalesce(F.col("_r.horizon_days"), F.lit(30)).alias("horizon_days"))
 
 
-def forecast_run(spark: SparkSession, source_dir: str, trained_at: _dt.datetime | None = None) -> DataFrame:
-    """Serve forecast requests: check, train the requested products, forecast and total."""
-    at = trained_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    req = latest_requests(spark, source_dir)
+def checked_forecast_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``product_id``, ``horizon_days`` and ``status`` of each product's latest request."""
     counts = demand(spark, source_dir).groupBy("product_id").agg(F.count(F.lit(1)).alias("_records"))
-    checked = req.join(counts, "product_id", "left").withColumn(
-        "status",
+    return latest_requests(spark, source_dir).join(counts, "product_id", "left").select(
+        "product_id",
+        "horizon_days",
         F.when(~F.col("horizon_days").between(1, 365), F.lit("invalid_horizon"))
         .when(F.col("_records").isNull(), F.lit("unknown_product"))
         .when(F.col("_records") <= features.WARMUP_ROWS, F.lit("insufficient_history"))
-        .otherwise(F.lit("forecast")),
+        .otherwise(F.lit("forecast"))
+        .alias("status"),
     )
+
+
+def store_predictions(spark: SparkSession, source_dir: str, rows: DataFrame) -> DataFrame:
+    """Write the prediction table's next version, with all rows of the products in ``rows`` replaced."""
+    digest = fingerprint(spark, table_path(source_dir, "demand_records"))
+    home = f"{shared_dir(spark)}/predictions-{CODE_DIGEST}-{digest}"
+    version = write_snapshot(replace_by_key(read_snapshot(spark, home), rows.select(*PREDICTION_COLUMNS), "product_id"), home)
+    return spark.read.parquet(f"{home}/v={version}")
+
+
+def forecast_run(spark: SparkSession, source_dir: str, trained_at: _dt.datetime | None = None) -> DataFrame:
+    """Serve forecast requests: check, train the requested products, store their forecasts and total them."""
+    at = trained_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    checked = checked_forecast_requests(spark, source_dir)
     wanted = checked.where(F.col("status") == "forecast").select("product_id", "horizon_days")
     models = train_and_store(spark, source_dir, at, products=wanted).join(wanted, "product_id")
-    rows = trained_forecast(models)
-    totals = rows.groupBy("product_id").agg(
+    written = store_predictions(spark, source_dir, trained_forecast(models))
+    totals = written.join(wanted, "product_id", "left_semi").groupBy("product_id").agg(
         F.count(F.lit(1)).alias("days"),
         r2(F.sum("predicted_demand")).alias("total_predicted_demand"),
         F.first("model_version").alias("model_version"),
@@ -342,6 +358,36 @@ def forecast_run(spark: SparkSession, source_dir: str, trained_at: _dt.datetime
     )
 
 
+def prediction_store_update(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The prediction table after a 30-day forecast of every product and then the requested horizons.
+
+    Rejected requests change nothing; ``forecast_run`` reports them.
+    """
+    store_predictions(spark, source_dir, demand_forecast(spark, source_dir))
+    wanted = checked_forecast_requests(spark, source_dir).where("status = 'forecast'").select("product_id", "horizon_days")
+    models = stored_registry(spark, source_dir).join(wanted, "product_id")
+    return store_predictions(spark, source_dir, trained_forecast(models))
+
+
+# --- planning -------------------------------------------------------------------
+
+
+def product_demand_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return outlook.demand_profile(demand(spark, source_dir))
+
+
+def stock_cover_outlook(spark: SparkSession, source_dir: str) -> DataFrame:
+    return outlook.stock_cover(demand_forecast(spark, source_dir), demand(spark, source_dir))
+
+
+def forecast_vs_actual(spark: SparkSession, source_dir: str, horizon: int = 90) -> DataFrame:
+    """The model's and the stand-in's errors against the demand that landed after the history closed."""
+    realised = features.accept_demand(read_input(spark, source_dir, "later_demand"))
+    return outlook.forecast_errors(
+        demand_forecast(spark, source_dir, horizon), forecast_bands(spark, source_dir, horizon), realised
+    )
+
+
 def model_retirement(spark: SparkSession, source_dir: str, models: DataFrame | None = None,
                      predictions: DataFrame | None = None) -> DataFrame:
     """Retire requested models and, only where a model existed, their stored predictions.

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from leadtime.operators import features, intake, patches, stage_logs
 from leadtime.plans import demand as demand_plans
 from leadtime.plans import maintenance
+from leadtime.session import fresh_dir
 from leadtime.sources.schemas import DEMAND_COLUMNS, ORDER_COLUMNS, STAGE_LOG_COLUMNS
 from leadtime.sources.tables import path_exists, read_input, read_snapshot, replace_by_key, write_snapshot
 
@@ -47,13 +48,17 @@ def _append_new(rows: DataFrame, warehouse: str, name: str, key: str) -> None:
 def run_order_intake(spark: SparkSession, source_dir: str, warehouse: str,
                      thresholds: dict[str, float] | None = None, prepare=None) -> None:
     """Validate landed requests, reject numbers and ids already stored, append
-    the accepted enriched orders and quarantine every rejected request."""
+    the accepted enriched orders and quarantine every rejected request.
+
+    A stored order names its request, so a request that was accepted before is
+    not mistaken for a duplicate of its own order."""
     landed = read_input(spark, source_dir, "order_requests")
     if prepare:
         landed = landed.transform(prepare)
     stored = read_kept(spark, warehouse, "orders")
-    accepted = intake.order_intake(landed, stored, thresholds).select(*ORDER_COLUMNS)
-    rejected = intake.rejected_requests(landed, stored)
+    accepted = intake.order_intake(landed, stored, thresholds).select(*ORDER_COLUMNS, "request_id")
+    offered = landed if stored is None else landed.join(stored.select("request_id"), "request_id", "left_anti")
+    rejected = intake.rejected_requests(offered, stored)
     _append_new(accepted, warehouse, "orders", "order_id")
     _append_new(rejected, warehouse, "order_quarantine", "request_id")
 
@@ -66,6 +71,31 @@ def run_demand_intake(spark: SparkSession, source_dir: str, warehouse: str) -> N
     _append_new(bad, warehouse, "demand_quarantine", "record_id")
 
 
+def run_demand_reload(spark: SparkSession, source_dir: str, warehouse: str) -> int:
+    """Replace the history of every product delivered anew in the next version of ``demand_current``.
+
+    The first version starts from the loaded demand.  Rejected rows are quarantined.
+    """
+    path = _table(warehouse, "demand_current")
+    stored = read_snapshot(spark, path)
+    if stored is None:
+        stored = read_kept(spark, warehouse, "demand")
+    if stored is None:
+        raise ValueError("load demand before reloading products")
+    current, rejected = features.reloaded_demand(stored, read_input(spark, source_dir, "demand_reloads"))
+    version = write_snapshot(current, path)
+    _append_new(rejected, warehouse, "reload_quarantine", "record_id")
+    return version
+
+
+def demand_history_reload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The demand table after loading the landed records and then the products delivered anew."""
+    warehouse = fresh_dir(spark, "demand-reload")
+    run_demand_intake(spark, source_dir, warehouse)
+    run_demand_reload(spark, source_dir, warehouse)
+    return read_snapshot(spark, _table(warehouse, "demand_current")).select(*DEMAND_COLUMNS)
+
+
 def run_stage_log_intake(spark: SparkSession, source_dir: str, warehouse: str) -> None:
     """Append entries of known orders with valid fields; quarantine orphans and bad entries."""
     orders = read_kept(spark, warehouse, "orders")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadtime.operators import patches, quality
+from leadtime.operators import lifecycle, patches, quality
 from leadtime.plans.kept import kept
 from leadtime.plans.orders import stored_orders
 from leadtime.plans.stage_logs import accepted_entries
@@ -63,6 +63,16 @@ def patch_verdict_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def open_stage_alerts(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Open orders that are late in their current stage already, before it ends.
+
+    ``as_of`` is a timestamp or its text; by default the latest placement among the orders.
+    """
+    orders = patched_orders(spark, source_dir)
+    now = orders.agg(F.max("order_placed_at")).scalar() if as_of is None else F.lit(as_of).cast("timestamp_ntz")
+    return lifecycle.overdue_stages(orders, now)
+
+
 def removal_targets(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     """Distinct requested order ids and log ids from the removal requests."""
     req = read_input(spark, source_dir, "removal_requests")

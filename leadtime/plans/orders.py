@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from leadtime.functions.lifecycle import (
     ALL_DURATION_COLUMNS,
+    DURATION_COLUMNS,
     MILESTONES,
     STAGE_NAMES,
     breached_stage,
@@ -116,92 +117,55 @@ def order_detail(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- policies -------------------------------------------------------------
 
-MAX_POLICY_ROWS = 10000
+THRESHOLDS = [f"{s}_threshold" for s in STAGE_NAMES]
 
 
-def policy_thresholds(spark: SparkSession, source_dir: str) -> dict[str, dict[str, float]]:
-    """Stored SLA policies as {policy: {stage: hours}}.
-
-    The policy table is configuration: it does not grow with the data.  It is
-    read once on the driver, behind a size check, and its thresholds become
-    literals that Catalyst folds into the per-order expressions.
-    """
-    rows = (
+def policy_thresholds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per stored SLA policy with its hours per stage, null where it leaves a stage out."""
+    return (
         read_input(spark, source_dir, "sla_policies")
         .where(F.col("policy").isNotNull())
-        .dropDuplicates(["policy", "stage"])
-        .limit(MAX_POLICY_ROWS + 1)
-        .collect()
+        .groupBy("policy")
+        .agg(*[F.max(F.when(F.col("stage") == s, F.col("threshold_hours"))).alias(f"{s}_threshold") for s in STAGE_NAMES])
     )
-    if len(rows) > MAX_POLICY_ROWS:
-        raise ValueError(f"more than {MAX_POLICY_ROWS} SLA policy rows; policies are expected to be configuration")
-    out: dict[str, dict[str, float]] = {}
-    for r in rows:
-        stages = out.setdefault(r["policy"], {})
-        if r["stage"] in STAGE_NAMES and r["threshold_hours"] is not None:
-            stages[r["stage"]] = float(r["threshold_hours"])
-    return dict(sorted(out.items()))
 
 
 def sla_rescore(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every order's SLA verdict under every stored policy.
 
-    Each policy is one literal struct of thresholds; an order row is expanded
-    into one row per policy by ``inline`` over that constant array, which is
-    a projection, not a join.
+    The result has a row for each order and policy, so the policies meet every
+    order; Spark sends them to the orders while they are small.
     """
-    policies = policy_thresholds(spark, source_dir)
-    orders = stored_orders(spark, source_dir)
-    items = []
-    for name, th in policies.items():
-        stage = breached_stage(th)
-        items.append(
-            F.struct(
-                F.lit(name).alias("policy"),
-                F.coalesce(stage.isNotNull(), F.lit(False)).alias("sla_breach"),
-                stage.alias("breached_stage"),
-                *[F.lit(th.get(s)).cast("double").alias(f"{s}_threshold") for s in STAGE_NAMES],
-            )
-        )
-    if not items:
-        schema = (
-            "policy string, order_id bigint, sla_breach boolean, breached_stage string, procurement_threshold double,"
-            " processing_threshold double, dispatch_threshold double, delivery_threshold double"
-        )
-        return spark.createDataFrame([], schema)
-    expanded = orders.select("order_id", F.inline(F.array(*items)))
-    return expanded.select(
-        "policy", "order_id", "sla_breach", "breached_stage", *[f"{s}_threshold" for s in STAGE_NAMES]
+    every = stored_orders(spark, source_dir).crossJoin(policy_thresholds(spark, source_dir))
+    stage = breached_stage({s: F.col(f"{s}_threshold") for s in STAGE_NAMES})
+    return every.withColumn("breached_stage", stage).select(
+        "policy", "order_id", F.col("breached_stage").isNotNull().alias("sla_breach"), "breached_stage", *THRESHOLDS
     )
 
 
 def policy_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Breach counts per stored policy, from one aggregation over the orders."""
+    """Breach counts per stored policy.
+
+    Orders with the same stage durations are counted together first: they fare
+    alike under every policy.
+    """
+    alike = stored_orders(spark, source_dir).groupBy(*DURATION_COLUMNS).agg(F.count(F.lit(1)).alias("_orders"))
     policies = policy_thresholds(spark, source_dir)
-    orders = stored_orders(spark, source_dir)
-    aggs = [F.count(F.lit(1)).alias("_orders")]
-    for i, (name, th) in enumerate(policies.items()):
-        stage = breached_stage(th)
-        aggs.append(reports.count_true(stage.isNotNull()).alias(f"_b{i}"))
-        aggs += [reports.count_true(stage == s).alias(f"_b{i}_{s}") for s in STAGE_NAMES]
-    if len(aggs) == 1:
-        return spark.createDataFrame(
-            [],
-            "policy string, orders bigint, breaches bigint, breach_rate double, procurement_breaches bigint,"
-            " processing_breaches bigint, dispatch_breaches bigint, delivery_breaches bigint",
-        )
-    row = orders.agg(*aggs)
-    items = [
-        F.struct(
-            F.lit(name).alias("policy"),
-            F.col("_orders").alias("orders"),
-            F.col(f"_b{i}").alias("breaches"),
-            percent(F.col(f"_b{i}"), F.col("_orders")).alias("breach_rate"),
-            *[F.col(f"_b{i}_{s}").alias(f"{s}_breaches") for s in STAGE_NAMES],
-        )
-        for i, name in enumerate(policies)
-    ]
-    return row.select(F.inline(F.array(*items)))
+    scored = alike.crossJoin(policies).withColumn(
+        "_stage", breached_stage({s: F.col(f"{s}_threshold") for s in STAGE_NAMES})
+    )
+    counts = scored.groupBy("policy").agg(
+        F.sum("_orders").alias("orders"),
+        F.sum(F.when(F.col("_stage").isNotNull(), F.col("_orders"))).alias("breaches"),
+        *[F.sum(F.when(F.col("_stage") == s, F.col("_orders"))).alias(f"{s}_breaches") for s in STAGE_NAMES],
+    )
+    numbers = ["orders", "breaches", *[f"{s}_breaches" for s in STAGE_NAMES]]
+    return (
+        policies.select("policy")
+        .join(counts, "policy", "left")
+        .withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in numbers})
+        .select("policy", "orders", "breaches", percent(F.col("breaches"), F.col("orders")).alias("breach_rate"), *numbers[2:])
+    )
 
 
 def stage_vs_average(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -327,6 +291,34 @@ def bottleneck_report(spark: SparkSession, source_dir: str, limit: int = 100) ->
     )
 
 
+def sla_breach_report(spark: SparkSession, source_dir: str, limit: int = 100) -> DataFrame:
+    """Breaches, their share of all orders, first breached stages and the longest breached orders, as one row.
+
+    The list holds at most ``limit`` orders, longest total first.
+    """
+    orders = stored_orders(spark, source_dir)
+    counts = orders.agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        reports.count_true(F.col("sla_breach")).alias("total_breaches"),
+        *[reports.count_true(F.col("breached_stage") == s).alias(f"_breached_stage_{s}") for s in STAGE_NAMES],
+    )
+    longest = topk.top_breached(orders, limit)
+    # Nulls sort first, so the negated total would put unknown totals on top without the flag.
+    ranked = F.struct(
+        F.col("total_time").isNull().alias("unknown"), (-F.col("total_time")).alias("shortness"), *longest.columns
+    )
+    listed = longest.agg(F.sort_array(F.collect_list(ranked)).alias("ranked")).select(
+        F.transform("ranked", lambda x: x.dropFields("unknown", "shortness"))
+    )
+    return counts.select(
+        "total_orders",
+        "total_breaches",
+        percent(F.col("total_breaches"), F.col("total_orders")).alias("breach_percentage"),
+        reports._count_map("breached_stage").alias("breached_stages"),
+        listed.scalar().alias("breached_orders"),
+    )
+
+
 def stage_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.stage_performance(stored_orders(spark, source_dir)).select(
         "stage", "count", "avg_hours", "min_hours", "max_hours", "stddev_hours"

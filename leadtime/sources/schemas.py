@@ -82,6 +82,14 @@ DEMAND_RECORDS = _struct(
     ("created_at", TS),
 )
 
+# A product's corrected history, delivered whole.
+DEMAND_RELOADS = _struct(
+    ("record_id", T.LongType()),
+    ("delivery_id", T.LongType()),
+    ("delivered_at", TS),
+    *[(f.name, f.dataType) for f in DEMAND_RECORDS.fields[1:-1]],
+)
+
 SLA_POLICIES = _struct(
     ("policy", T.StringType()),
     ("stage", T.StringType()),
@@ -110,6 +118,8 @@ INPUTS = {
     "stage_entries": STAGE_ENTRIES,
     "stage_updates": STAGE_UPDATES,
     "demand_records": DEMAND_RECORDS,
+    "later_demand": DEMAND_RECORDS,
+    "demand_reloads": DEMAND_RELOADS,
     "sla_policies": SLA_POLICIES,
     "removal_requests": REMOVAL_REQUESTS,
     "forecast_requests": FORECAST_REQUESTS,

@@ -22,9 +22,11 @@ def test_order_intake_rerun_adds_nothing(spark, medium_dir, scratch):
     stored = spark.read.parquet(os.path.join(scratch, "orders"))
     first = stored.count()
     assert first == order_jobs.order_intake(spark, medium_dir).count()
+    held_back = spark.read.parquet(os.path.join(scratch, "order_quarantine")).count()
     jobs.run_order_intake(spark, medium_dir, scratch)
     assert spark.read.parquet(os.path.join(scratch, "orders")).count() == first
     quarantine = spark.read.parquet(os.path.join(scratch, "order_quarantine"))
+    assert quarantine.count() == held_back
     assert quarantine.where(F.size("reasons") == 0).count() == 0
     assert quarantine.select("request_id").distinct().count() == quarantine.count()
     reasons = {r for row in quarantine.select("reasons").collect() for r in row.reasons}
