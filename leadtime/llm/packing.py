@@ -23,7 +23,8 @@ from tokenizers import Tokenizer
 
 from leadtime.llm.tasks import slices
 
-MEMORY = 400_000
+#: Words remembered during a task, and what may stay when it ends.
+MEMORY, AT_REST = 1_200_000, 50_000
 LINEAR, QUADRATIC = 1.0, 1.0 / 2048
 GROUP_CHARS = 2_000_000
 #: Letters whose lower case and composed form are one code point, besides ASCII.
@@ -76,6 +77,11 @@ class WordTokenizer:
         for word, parts in cuts.items():
             self.words[word] = b"".join([known[p] for p in parts])
 
+    def rest(self) -> None:
+        """Give a large memory back: the worker process outlives the task and goes on to other jobs."""
+        if len(self.words) + len(self.parts) > AT_REST:
+            self.words, self.parts = {"": b""}, {}
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
@@ -145,6 +151,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 4096
                 ids = [x + end for x in own.encode([t or "" for t in part.column(1).to_pylist()])]
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(ids, pa.large_binary()).cast(pa.binary())],
                                                  names=[id_col, "share", "ids"])
+        own.rest()
 
     def assign(table: pa.Table) -> pa.Table:
         share = table.column("share")[0].as_py()

@@ -28,7 +28,8 @@ from sentencepiece import sentencepiece_model_pb2
 from leadtime.llm.tasks import slices
 
 SPACE = "▁"
-MEMORY = 400_000
+#: Words remembered during a task, and what may stay when it ends.
+MEMORY, AT_REST = 1_000_000, 50_000
 NEVER = float("-inf")
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 
@@ -55,6 +56,8 @@ class PieceCodec:
         self.scores = {p.piece: p.score for p in proto.pieces if p.type == NORMAL}
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(proto.pieces) if p.type == BYTE}
         self.byte_values = {i: b for b, i in self.bytes.items()}
+        self.plain = {i: p.piece.replace(SPACE, " ") for i, p in enumerate(proto.pieces) if p.type == NORMAL}
+        self.digits = [str(i) for i in range(len(proto.pieces))]
         if any(SPACE in p.lstrip(SPACE) for p in self.ids):
             raise ValueError("a piece reaches over the start of a word")
         self.splits_lines = not any("\n" in p for p in self.ids)
@@ -91,7 +94,7 @@ class PieceCodec:
 
     def follows(self, left: int, right: int) -> bool:
         """``fits`` for token numbers, remembered."""
-        if len(self.pairs) > 4 * MEMORY:
+        if len(self.pairs) > MEMORY:
             self.pairs.clear()
         self.pairs[left << 32 | right] = known = self.fits(self.names[left], self.names[right])
         return known
@@ -157,6 +160,12 @@ class PieceCodec:
 
     def decode(self, ids: Iterable[int], first: bool = True) -> str:
         """The text of ``ids``; bytes that are no UTF-8 become U+FFFD each. ``first``: drop the leading space."""
+        ids = list(ids)
+        try:
+            text = "".join([self.plain[i] for i in ids])
+            return text[1:] if first and text.startswith(" ") else text
+        except KeyError:  # some ids are no plain pieces
+            pass
         out: list[str] = []
         pending = bytearray()
         for i in [*ids, None]:
@@ -180,9 +189,14 @@ class PieceCodec:
         ids = self.word_ids(marked)
         if len(self.words) >= MEMORY:
             self.words.clear()
-        self.words[word] = known = (len(ids), ",".join(map(str, ids)), self.decode(ids, first=False))
+        self.words[word] = known = (len(ids), ",".join([self.digits[i] for i in ids]), self.decode(ids, first=False))
         return known
 
+    def rest(self) -> None:
+        """Give a large memory back: the worker process outlives the task and goes on to other jobs."""
+        if len(self.words) + len(self.pairs) > AT_REST:
+            self.words, self.pairs = {}, {}
+
     def round_trip(self, text: str) -> tuple[int, str, str]:
         """Number of ids of a text, the ids joined by commas, and the text they decode to."""
         if not text:
@@ -245,6 +259,7 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
                 ids = [own.encode(t or "") for t in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.list_(pa.int32()))],
                                                  names=[id_col, "ids"])
+        own.rest()
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, F.col(text_col)).mapInArrow(run, f"`{id_col}` {kind}, ids array<int>")
@@ -279,6 +294,7 @@ def round_trip(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_co
                      pa.array([hashlib.sha256(x.encode()).hexdigest() for _, x, _ in found], pa.string()),
                      pa.array([hashlib.sha256(x.encode()).hexdigest() for _, _, x in found], pa.string())],
                     names=[id_col, "n_tokens", "ids_sha256", "decoded_sha256"])
+        own.rest()
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, F.col(text_col)).mapInArrow(
