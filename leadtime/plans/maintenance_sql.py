@@ -282,3 +282,7 @@ ORDER BY list_position(['order_placed', 'order_confirmed', 'processing', 'qualit
   'out_for_delivery', 'delivered'], stage_name)"""
 
 REFERENCE_SQL["stage_log_funnel"] = STAGE_LOG_FUNNEL
+
+# Patched orders that no removal request names.
+CURRENT_ORDERS = ORDER_PATCH_APPLY + """
+WHERE order_id NOT IN (SELECT order_id FROM removal_requests WHERE kind = 'order' AND order_id IS NOT NULL)"""

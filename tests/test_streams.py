@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadtime.plans import demand as demand_jobs
-from leadtime.plans import maintenance
+from leadtime.plans import maintenance, maintenance_sql
 from leadtime.plans import orders as order_jobs
-from leadtime.sources.tables import read_input
+from leadtime.sources.tables import read_input, read_snapshot
+from leadtime.streaming import current
 from leadtime.streaming import demand as demand_stream
 from leadtime.streaming import orders as order_stream
 from leadtime.streaming import patches as patch_stream
+from tests.oracle import assert_same, duck
 
 
 def rows(df):
@@ -128,3 +130,29 @@ def test_late_requests_move_orders_between_days(spark):
     daily = {r.day: r.orders for r in order_stream.current_daily(spark, work).collect()}
     assert daily == {dt.date(2026, 3, 3): 1, dt.date(2026, 3, 4): 1}
     assert rows(order_stream.current_daily(spark, work)) == rows(order_jobs.daily_order_trend(spark, source, days=9999))
+
+
+def test_updates_and_removals_ahead_of_their_orders_count(spark, parts):
+    """All updates and removals land first, the requests after a restart."""
+    landing, work = tempfile.mkdtemp(prefix="leadtime-landing-"), tempfile.mkdtemp(prefix="leadtime-stream-")
+    os.makedirs(os.path.join(landing, "order_requests"))
+    land({"order_patches": parts["order_patches"]}, landing, 4)
+    removals = read_input(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "removal_requests")
+    removals.write.parquet(os.path.join(landing, "removal_requests"))
+    assert current.current_orders_stream(spark, landing, work).count() == 0
+    land({"order_requests": parts["order_requests"]}, landing, 4)
+    got = current.current_orders_stream(spark, landing, work, max_files=2)
+    gone = removals.where("kind = 'order'").select("order_id")
+    patched = maintenance.order_patch_apply(spark, landing)
+    expected = patched.join(gone, "order_id", "left_anti").select(*got.columns)
+    assert 0 < expected.count() < patched.count()
+    assert rows(got) == rows(expected)
+    for name, key in [("rejected_requests", "request_id"), ("rejected_patches", "patch_id")]:
+        rejected = read_snapshot(spark, os.path.join(work, name))
+        assert 0 < rejected.count() == rejected.select(key).distinct().count()
+
+
+@pytest.mark.parametrize("which", ["medium_dir", "odd_dir"])
+def test_current_orders_match_reference_sql(spark, request, which):
+    source = request.getfixturevalue(which)
+    assert_same(current.current_orders_stream(spark, source), duck(source), maintenance_sql.CURRENT_ORDERS)
