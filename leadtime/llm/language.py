@@ -165,9 +165,14 @@ def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", per_l
     return frozen(found["lang"].to_numpy(object), found["gram"].to_numpy(np.int64), found["n"].to_numpy(np.float64))
 
 
+def lettered(texts: pa.Array) -> np.ndarray:
+    """Which texts have a letter; null texts have none."""
+    return np.array([bool(t and LETTER.search(t)) for t in texts.to_pylist()], bool)
+
+
 def verdicts(model: LanguageModel, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Language, score and bits per byte of each text."""
-    letters = np.array([bool(t and LETTER.search(t)) for t in texts.to_pylist()], bool)
+    letters = lettered(texts)
     if not model.languages:
         return [NONE] * len(letters), np.zeros(len(letters)), np.zeros(len(letters))
     data, offsets = raw_text(texts)
@@ -201,10 +206,15 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
 
 
 def identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text has a known language, unchanged."""
+    """The rows of ``docs`` whose text has a known language, unchanged.
+
+    A model that knows no language cannot turn any down, so all texts with a letter stay.
+    """
     own = docs.sparkSession.sparkContext.broadcast(model)
 
     def known(texts: pa.Array) -> pa.Array:
+        if not own.value.languages:
+            return pa.array(lettered(texts), pa.bool_())
         parts = slices(pa.RecordBatch.from_arrays([texts], names=["text"]), text=0, limit=1 << 20)
         return pa.array([lang != NONE for part in parts for lang in verdicts(own.value, part.column(0))[0]], pa.bool_())
 
