@@ -113,7 +113,8 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 10, id_col: str = "
     Queries are the rows where ``is_query`` holds; every other row is a candidate.  Returns ``query_id``, ``rank``,
     ``vec_id``, ``score``, ties to the smaller id.  Vectors that are null, zero, or hold null or non-finite
     numbers take no part, nor do those of another length than most.  Repeated rows count once.  Of equal vectors only the ``k`` + 1
-    smallest ids are filed: no others can be among the nearest.
+    smallest ids are filed: no others can be among the nearest.  The trees are shaped by filed rows alone, so
+    copies that cannot be found do not use up a search.
     """
     spark, kind = vectors.sparkSession, vectors.schema[column].dataType.simpleString()
     rows = usable(vectors.select(F.col(id_col).alias("vec_id"), F.col(column).alias("v"),
@@ -122,10 +123,13 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 10, id_col: str = "
     sizes = rows.groupBy(F.size("v").alias("width")).count().orderBy(F.desc("count"), "width").first()
     if sizes is None:
         return empty
-    width, count = sizes["width"], sizes["count"]
+    width = sizes["width"]
     rows = rows.where(F.size("v") == width)
+    same = Window.partitionBy("h", "v").orderBy("vec_id")
+    findable = settled(rows.select("vec_id", "v", F.xxhash64("v").alias("h")).withColumn("n", F.row_number().over(same))
+                       .where(F.col("n") <= k + 1).select("vec_id", "v"))
     draw = F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
-    drawn = np.array([r[0] for r in rows.where(draw < sample / count).select("v").collect()] or [[0.0] * width])
+    drawn = np.array([r[0] for r in findable.where(draw < sample / findable.count()).select("v").collect()] or [[0.0] * width])
     rng = np.random.default_rng(seed)
     forest = spark.sparkContext.broadcast([grow(drawn, leaf, rng) for _ in range(trees)])
     shares = shuffle_width(spark)
@@ -176,10 +180,7 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 10, id_col: str = "
         return pa.table({"query_id": pa.array(query_id, pa.int64()), "vec_id": pa.array(vec_id, pa.int64()),
                          "score": pa.array(score, pa.float64())})
 
-    same = Window.partitionBy("h", "v").orderBy("vec_id")
-    filed = (rows.select("vec_id", "v", F.xxhash64("v").alias("h")).withColumn("n", F.row_number().over(same))
-             .where(F.col("n") <= k + 1).select("vec_id", "v")
-             .mapInArrow(file, f"share long, leaf long, vec_id long, v {kind}"))
+    filed = findable.mapInArrow(file, f"share long, leaf long, vec_id long, v {kind}")
     asked = (rows.where("asks").groupBy("vec_id").agg(F.min("v").alias("v"))
              .mapInArrow(ask, f"share long, leaves array<long>, query_id long, v {kind}"))
     found = filed.groupBy("share").cogroup(asked.groupBy("share")).applyInArrow(

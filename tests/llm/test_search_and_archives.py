@@ -53,6 +53,19 @@ def test_recall(spark, medium_dir):
     assert len(got & want) >= 0.9 * len(want)
 
 
+def test_recall_with_many_equal_vectors(spark):
+    rng = np.random.default_rng(0)
+    values = rng.normal(size=(20_000, 24)).astype(np.float32)
+    equal = rng.random(len(values)) < 1 / 3
+    values[equal] = values[0] / 4
+    rows = dict(enumerate(values))
+    queries = [i for i in rows if i % 100 == 0 and not equal[i]]
+    want = {(q, i) for q, near in brute(rows, queries).items() for i, _ in near}
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in rows.items()], "vec_id long, embedding array<float>")
+    got = {(r["query_id"], r["vec_id"]) for r in nearest(vectors, F.col("vec_id").isin(queries)).collect()}
+    assert len(got & want) >= 0.9 * len(want)
+
+
 def test_pages_come_back_from_their_archives(spark):
     long = "<p>" + "é" * 100
     rows = [(3, "http://a.example/ü?q=1 2", long), (2, None, long), (9, "http://b.example", long), (4, "", None), (5, "u", ""), (6, "u", "short"),
