@@ -126,7 +126,7 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 10, id_col: str = "
     width = sizes["width"]
     rows = rows.where(F.size("v") == width)
     same = Window.partitionBy("h", "v").orderBy("vec_id")
-    findable = settled(rows.select("vec_id", "v", F.xxhash64("v").alias("h")).withColumn("n", F.row_number().over(same))
+    findable = settled(rows.select("vec_id", "v").distinct().withColumn("h", F.xxhash64("v")).withColumn("n", F.row_number().over(same))
                        .where(F.col("n") <= k + 1).select("vec_id", "v"))
     draw = F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
     drawn = np.array([r[0] for r in findable.where(draw < sample / findable.count()).select("v").collect()] or [[0.0] * width])

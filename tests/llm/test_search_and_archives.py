@@ -66,6 +66,13 @@ def test_recall_with_many_equal_vectors(spark):
     assert len(got & want) >= 0.9 * len(want)
 
 
+def test_repeated_rows_take_no_places(spark):
+    rows = [(i, [1.0, 2.0]) for i in range(1, 21)] + [(i, [float(i), 0.0]) for i in range(30, 40)]
+    vectors = spark.createDataFrame(rows * 2, "vec_id long, embedding array<float>")
+    got = nearest(vectors, F.col("vec_id") == 20).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in got] == [(i, 0.0) for i in range(1, 11)]
+
+
 def test_pages_come_back_from_their_archives(spark):
     long = "<p>" + "é" * 100
     rows = [(3, "http://a.example/ü?q=1 2", long), (2, None, long), (9, "http://b.example", long), (4, "", None), (5, "u", ""), (6, "u", "short"),
