@@ -10,7 +10,7 @@ certainty.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -79,9 +79,12 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def spanning_links(keys: np.ndarray, prints: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+def spanning_links(keys: np.ndarray, prints: np.ndarray, radius: int,
+                   close: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Links that join all fingerprints of equal key that are connected by steps of at most ``radius`` bits.
 
+    ``close`` replaces the count of bits as the test whether two fingerprints are one step apart.
+
     Compares each record with the one ``step`` places further on while both have
     the same key; pairs already joined are passed over, so a group of n gives at most n - 1 links.
     """
@@ -90,8 +93,9 @@ def spanning_links(keys: np.ndarray, prints: np.ndarray, radius: int) -> tuple[n
     at, step = np.arange(len(keys) - 1), 1
     while len(at):
         at = at[keys[at] == keys[at + step]]
-        near = at[np.bitwise_count(prints[at] ^ prints[at + step]) <= radius]
-        near = near[root[near] != root[near + step]]
+        near = at[root[at] != root[at + step]]
+        a, b = prints[near], prints[near + step]
+        near = near[close(a, b) if close else np.bitwise_count(a ^ b) <= radius]
         if len(near):
             for i, j in zip(near.tolist(), (near + step).tolist(), strict=True):
                 a, b = int(root[i]), int(root[j])

@@ -1,8 +1,8 @@
 """Remove repeated lines, also slightly changed ones.
 
 Lines are compared after lower-casing and squeezing white space.  Each distinct
-line gets a SimHash of its different words; lines that differ in at most ``RADIUS`` of its 64 bits agree in some two of five blocks, which
-brings them together.  Their edit similarity decides, and of all lines that are connected this way the
+line gets MinHashes of its character n-grams, in ``BANDS`` bands of ``ROWS``; lines that agree in a whole band are
+brought together.  Their edit similarity decides, and of all lines that are connected this way the
 first occurrence stays.
 """
 
@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadtime.llm.components import components
-from leadtime.llm.fingerprints import LINKS, majority, mixed, spanning_links
+from leadtime.llm.fingerprints import LINKS, mixed, spanning_links
 from leadtime.llm.tasks import exchange, settled, slices, stored
 
-RADIUS, BLOCKS = 3, 5
+BANDS, ROWS = 20, 3
+#: Size of the n-grams for lines of so many characters: an edit spoils n of them, which short lines cannot spare.
+#: The ranges overlap by more than a fifth, so two similar lines always share one.
+GRAMS = ((2, 1, 50), (3, 40, 125), (5, 100, 1 << 40))
+#: Lines are unlike if more of their BANDS * ROWS MinHashes differ, of which two bits each are compared.
+MOST_UNLIKE = 33
 SIMILARITY = 0.8
-LINE = np.dtype([("key", "<u8"), ("print", "<u8"), ("line", "<u8"), ("group", "<u8")])
+LINE = np.dtype([("key", "<u8"), ("low", "<u8"), ("high", "<u8"), ("size", "<u4"), ("line", "<u8"), ("group", "<u8")])
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -67,65 +71,104 @@ def similar(a: str, b: str) -> bool:
 
 
 def occurrences(docs: DataFrame) -> DataFrame:
-    """Every line with a word: ``doc``, ``tag``, ``at`` (its number), ``line`` (hash) and ``print`` (SimHash)."""
+    """Every line with a word: ``doc``, ``tag``, ``at`` (its number), and ``line`` (hash)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh3_64_intdigest
         for batch in batches:
             for part in slices(batch, text=2, limit=1 << 20):
-                row, at, keys, hashes, sizes = [], [], [], [], []
+                row, at, keys = [], [], []
                 for i, text in enumerate(part.column(2).to_pylist()):
                     for number, line in enumerate((text or "").split("\n")):
                         if words := line.lower().split():
                             row.append(i)
                             at.append(number)
                             keys.append(digest(" ".join(words)))
-                            different = set(words)  # else a separator between all words would outweigh them
-                            hashes.extend(map(digest, different))
-                            sizes.append(len(different))
-                prints = majority(np.array(hashes, np.uint64), np.array(sizes, np.int64))
                 place = pa.array(row, pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(place), part.column(1).take(place), pa.array(at, pa.int32()),
-                     pa.array(np.array(keys, np.uint64).view(np.int64)), pa.array(prints.view(np.int64))],
-                    names=["doc", "tag", "at", "line", "print"])
-
-    return docs.mapInArrow(run, "doc long, tag long, at int, line long, print long")
-
-
-def candidates(lines: DataFrame, radius: int, every: bool = False) -> DataFrame:
-    """Pairs ``a``, ``b`` of lines of different ``group`` that agree in two blocks and differ in at most ``radius`` bits.
-
-    As a rule only links that span each block's connected lines; ``every``: all such pairs.
+                     pa.array(np.array(keys, np.uint64).view(np.int64))],
+                    names=["doc", "tag", "at", "line"])
+
+    return docs.mapInArrow(run, "doc long, tag long, at int, line long")
+
+
+def min_hashes(lines: list[str], size: int) -> np.ndarray:
+    """BANDS * ROWS MinHashes of the runs of ``size`` characters in each line (a shorter line is one run)."""
+    chars = np.frombuffer((("\0" * size).join(lines) + "\0" * size).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    lengths = np.array([len(x) for x in lines])
+    runs = np.maximum(lengths - size + 1, 1)
+    ends = np.cumsum(runs)
+    at = np.arange(ends[-1]) + np.repeat(np.cumsum(lengths + size) - lengths - size - ends + runs, runs)
+    grams = np.zeros(len(at), np.uint64)
+    for i in range(size):
+        grams = grams * np.uint64(0x9E3779B97F4A7C15) + chars[at + i]
+    grams = (mixed(grams) >> np.uint64(32)).astype(np.uint32)
+    out = np.empty((BANDS * ROWS, len(lines)), np.uint32)
+    for i, factor in enumerate(np.random.default_rng(size).integers(0, 1 << 31, len(out), dtype=np.uint32) * np.uint32(2) + np.uint32(1)):
+        values = grams * factor
+        values ^= values >> np.uint32(15)
+        values *= np.uint32(0x2C1B3C6D)
+        out[i] = np.minimum.reduceat(values, ends - runs)
+    return out
+
+
+def unlike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which pairs of records cannot be similar by their lengths, or hardly by their MinHashes."""
+    sizes = a["size"].astype(np.int64), b["size"].astype(np.int64)
+    far = np.abs(sizes[0] - sizes[1]) > (1 - SIMILARITY) * np.maximum(*sizes) + 1e-9
+    return far | (np.bitwise_count((a["low"] ^ b["low"]) | (a["high"] ^ b["high"])) > MOST_UNLIKE)
+
+
+def candidates(lines: DataFrame, docs: DataFrame, every: bool = False) -> DataFrame:
+    """Pairs ``a``, ``b`` of lines of different ``group`` that agree in a band and are not ``unlike``.
+
+    As a rule only links that span each band's connected lines; ``every``: all such pairs.
     """
-    cuts = np.linspace(0, 64, BLOCKS + 1).astype(int)
-    blocks = [sum(1 << b for b in range(a, z)) for a, z in zip(cuts[:-1], cuts[1:], strict=True)]
-    masks = np.array([sum(some) for some in combinations(blocks, BLOCKS - radius)], np.uint64)
-    salts = np.arange(len(masks), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    places = lines.groupBy("first.doc", "first.tag").agg(F.collect_list(F.struct(F.col("first.at").alias("at"), "line", "group")).alias("places"))
 
     def spread(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        line, prints, group = (np.asarray(c).astype(np.int64).view(np.uint64) for c in batch.columns)
-        for mask, salt in zip(masks, salts, strict=True):
-            out = np.empty(len(line), LINE)
-            out["key"], out["print"], out["line"], out["group"] = mixed((prints & mask) + salt), prints, line, group
-            yield out
+        for part in slices(batch, text=0, limit=1 << 20):
+            found = [(normal(parts[place["at"]]), place["line"], place["group"])
+                     for text, places in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True)
+                     for parts in [text.split("\n")] for place in places]
+            for size, least, most in GRAMS:
+                own = [x for x in found if least <= len(x[0]) < most]
+                if not own:
+                    continue
+                hashes = min_hashes([x[0] for x in own], size).astype(np.uint64)
+                out = np.zeros(len(own), LINE)
+                for i, row in enumerate(hashes):
+                    out["low"] |= (row & np.uint64(1)) << np.uint64(i)
+                    out["high"] |= (row >> np.uint64(1) & np.uint64(1)) << np.uint64(i)
+                out["size"] = [len(x[0]) for x in own]
+                out["line"], out["group"] = (np.array([x[i] for x in own], np.int64).view(np.uint64) for i in (1, 2))
+                for band in range(BANDS):
+                    key = np.full(len(own), size * BANDS + band, np.uint64)
+                    for row in hashes[band * ROWS: (band + 1) * ROWS]:
+                        key = mixed(key + row)
+                    out["key"] = key
+                    yield out.copy()
 
     def link(records: np.ndarray) -> Iterator[pa.RecordBatch]:
-        records = records[np.argsort(records["key"])]
-        keys, prints = records["key"], records["print"]
-        line = np.ascontiguousarray(records["line"]).view(np.int64)
+        records = records[np.lexsort((records["line"], records["key"]))]
+        # Rows that are there twice give each line twice.
+        fresh = np.ones(len(records), bool)
+        fresh[1:] = (records["key"][1:] != records["key"][:-1]) | (records["line"][1:] != records["line"][:-1])
+        records = records[fresh]
+        keys, line = records["key"], np.ascontiguousarray(records["line"]).view(np.int64)
         if not every:
-            i, j = spanning_links(keys, prints, radius)
+            i, j = spanning_links(keys, records, 0, lambda a, b: ~unlike(a, b))
             yield pa.RecordBatch.from_arrays([pa.array(line[i]), pa.array(line[j])], names=["a", "b"])
             return
         at, step = np.arange(len(keys) - 1), 1
         while len(at):
             at = at[keys[at] == keys[at + step]]
-            near = at[(np.bitwise_count(prints[at] ^ prints[at + step]) <= radius) & (records["group"][at] != records["group"][at + step])]
+            near = at[(records["group"][at] != records["group"][at + step]) & ~unlike(records[at], records[at + step])]
             yield pa.RecordBatch.from_arrays([pa.array(line[near]), pa.array(line[near + step])], names=["a", "b"])
             step += 1
             at = at[at + step < len(keys)]
 
-    pairs = exchange(lines.select("line", "print", "group"), spread, link, LINKS, LINE)
+    pairs = exchange(docs.join(places, ["doc", "tag"]).select("text", "places"), spread, link, LINKS, LINE)
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -156,14 +199,14 @@ def verified(pairs: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
     return settled(both.select("a", "b", "x", "y").mapInArrow(judge, "a long, b long, ok boolean"))
 
 
-def line_groups(lines: DataFrame, docs: DataFrame, radius: int = RADIUS) -> DataFrame:
+def line_groups(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """``line`` and ``group`` of all distinct lines that are connected to others by similar pairs.
 
     Links that span the candidates are verified first.  Where one of them fails, other pairs may still
     connect the same lines, so all candidate pairs between the groups found so far are then verified as well.
     """
     own = lines.withColumn("group", F.col("line"))
-    checked = verified(settled(candidates(own, radius)), lines.select("line", "first"), docs)
+    checked = verified(settled(candidates(own, docs)), lines.select("line", "first"), docs)
     good = checked.where("ok").select("a", "b")
     failed = checked.where("not ok")
     if failed.isEmpty():
@@ -173,7 +216,7 @@ def line_groups(lines: DataFrame, docs: DataFrame, radius: int = RADIUS) -> Data
     groups = components(good).select(F.col("node").alias("line"), F.col("component").alias("group"))
     again = (lines.join(unsure.select(F.col("node").alias("line")), "line", "left_semi").join(groups, "line", "left")
              .withColumn("group", F.coalesce("group", "line")))
-    pairs = settled(candidates(again, radius, every=True).join(failed, ["a", "b"], "left_anti"))
+    pairs = settled(candidates(again, docs, every=True).join(failed, ["a", "b"], "left_anti"))
     more = verified(pairs, lines.select("line", "first"), docs).where("ok").select("a", "b")
     if more.isEmpty():
         return groups
@@ -194,7 +237,7 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts = docs.select(doc.alias("doc"), tag.alias("tag"), F.col(text_col).alias("text")).where("text is not null")
     found = stored(occurrences(texts), "lines")
     place = F.struct("doc", "tag", "at")
-    lines = stored(found.groupBy("line").agg(F.min("print").alias("print"), F.min(place).alias("first"), F.count("*").alias("n")),
+    lines = stored(found.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n")),
                    "distinct-lines")
     groups = settled(line_groups(lines, texts))
     grouped = lines.join(groups, "line", "left").where("n > 1 or group is not null").withColumn("group", F.coalesce("group", "line"))

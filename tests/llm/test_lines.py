@@ -5,13 +5,10 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
-import numpy as np
-import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
-from leadtime.llm.fingerprints import majority
-from leadtime.llm.lines import RADIUS, SIMILARITY, edit_distance, normal, without_repeated_lines
+from leadtime.llm.lines import edit_distance, normal, similar, without_repeated_lines
 
 
 def slow_distance(a: str, b: str) -> int:
@@ -35,10 +32,6 @@ def expected(rows: list[tuple[int, str | None]]) -> dict[int, str | None]:
         for at, line in enumerate((text or "").split("\n")):
             if line.split():
                 places.setdefault(normal(line), (doc, at))
-    prints = {}
-    for line in places:
-        hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in set(line.split())], np.uint64)
-        prints[line] = int(majority(hashes, np.array([len(hashes)]))[0])
     root = {line: line for line in places}
 
     def top(x: str) -> str:
@@ -47,7 +40,7 @@ def expected(rows: list[tuple[int, str | None]]) -> dict[int, str | None]:
         return x
 
     for a, b in combinations(places, 2):
-        if (prints[a] ^ prints[b]).bit_count() <= RADIUS and slow_distance(a, b) <= (1 - SIMILARITY) * max(len(a), len(b)):
+        if similar(a, b):
             first, second = sorted((top(a), top(b)), key=places.get)
             root[second] = first
     out = {}
