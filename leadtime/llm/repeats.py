@@ -11,7 +11,8 @@ so two exact steps come first:
 
 What is left are stretches that share an anchor but differ somewhere, the borders
 of repeated passages.  They are dealt out by what their windows have in common, and each share sorts its suffixes with the
-difference-cover algorithm and compares neighbours.
+difference-cover algorithm and compares neighbours.  Where an anchor has more such stretches than one sort should
+hold, as at the borders of a passage in very many texts, Spark groups their windows by hash instead.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ MATCH, ANCHOR = 100, 50
 STEP = 13
 NO_ID = np.iinfo(np.int64).max
 SORT_BYTES = 1 << 20
+#: Stands for the lead of stretches whose anchor has too many of them for one sort.
+MANY = MATCH
 
 STRETCH = np.dtype([("key", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("tag", "<u4"), ("start", "<u4"), ("run", "u1"),
                     ("lead", "u1"), ("known", "u1")])
@@ -141,7 +144,10 @@ def same(a: np.ndarray, *fields: str) -> np.ndarray:
 
 
 def settle(records: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Report the stretches that are repeats as a whole (lead -1), and those that must be compared byte by byte."""
+    """Report the stretches that are repeats as a whole (lead -1), and those that must be compared by their windows.
+
+    The latter keep their lead, or get MANY if their anchor has more of them than fit into one sort.
+    """
     known = records["known"] == 1
     if known.any():
         yield found(records[known], records["start"][known], records["run"][known])
@@ -162,7 +168,9 @@ def settle(records: np.ndarray) -> Iterator[pa.RecordBatch]:
     mixed_keys = again.copy()
     mixed_keys[:-1] |= again[1:]
     left = left[mixed_keys]
-    yield found(left, left["start"], left["run"], left["lead"])
+    number = np.cumsum(~same(left, "key")) - 1
+    many = np.bincount(number)[number] > SORT_BYTES // BORDER["text"].itemsize
+    yield found(left, left["start"], left["run"], np.where(many, MANY, left["lead"]))
 
 
 def borders(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -195,6 +203,32 @@ def borders(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
             yield out
 
 
+def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Two hashes and the place of every window of the stretches."""
+    for batch in batches:
+        for part in slices(batch, text=2, limit=1 << 19):
+            data, offsets = raw_text(part.column(2))
+            lists = part.column(3)
+            sizes = np.diff(np.asarray(lists.offsets))
+            fields = lists.flatten()
+            start, run = (np.asarray(fields.field(i)).astype(np.int64) for i in range(2))
+            text = np.repeat(np.repeat(np.arange(len(sizes)), sizes), run)
+            start = np.repeat(start - np.cumsum(run) + run, run) + np.arange(run.sum())
+            at = offsets[text] + start
+            hashes = [SpanHash(data, salt).of(at, at + MATCH).view(np.int64) for salt in (4, 5)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, hashes), part.column(0).take(pa.array(text)), part.column(1).take(pa.array(text)),
+                                              pa.array(start)], names=["h", "g", "doc", "tag", "start"])
+
+
+def spread_windows(texts: DataFrame) -> DataFrame:
+    """The windows of the stretches ``cuts`` that occurred before.  Each task first finds the earliest place among its own."""
+    every = stored(texts.mapInArrow(windows, "h long, g long, doc long, tag long, start long"), "repeat-windows")
+    place = F.struct("doc", "tag", "start")
+    first = every.groupBy("h", "g").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    return every.join(first, ["h", "g"]).where(place != F.col("first")).select(
+        "doc", "tag", "start", F.lit(1).alias("run"), F.lit(-1).alias("lead"))
+
+
 def joined(high: np.ndarray, low: np.ndarray) -> np.ndarray:
     """One number for each pair, in the order of the pairs."""
     size = int(low.max(initial=0)) + 1
@@ -304,8 +338,15 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     kept_found = stored(exchange(own, spread, settle, FOUND, STRETCH), "repeat-stretches")
     keyed = own.select(F.coalesce(F.col("doc").cast("long"), F.lit(int(NO_ID))).alias("doc"),
                        F.crc32(F.col("text").cast("binary")).alias("tag"), "text").where(F.octet_length("text") >= MATCH)
-    wanted = kept_found.where("lead >= 0").groupBy("doc", "tag").agg(F.collect_list(F.struct("start", "run", "lead")).alias("cuts"))
-    edges = exchange(keyed.join(wanted, ["doc", "tag"]).select("doc", "tag", "text", "cuts"), borders, compare, FOUND, BORDER)
+
+    def with_cuts(chosen: DataFrame) -> DataFrame:
+        wanted = chosen.groupBy("doc", "tag").agg(F.collect_list(F.struct("start", "run", "lead")).alias("cuts"))
+        return keyed.join(wanted, ["doc", "tag"]).select("doc", "tag", "text", "cuts")
+
+    edges = exchange(with_cuts(kept_found.where((F.col("lead") >= 0) & (F.col("lead") < MANY))), borders, compare, FOUND, BORDER)
+    many = kept_found.where(F.col("lead") == MANY)
+    if not many.isEmpty():
+        edges = edges.unionByName(spread_windows(with_cuts(many)))
     spans = (kept_found.where("lead < 0").unionByName(edges).groupBy("doc", "tag")
              .agg(F.collect_list(F.struct("start", "run")).alias("spans")))
 

@@ -9,7 +9,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from leadtime.llm.repeats import MATCH, suffix_array, without_repeats
+from leadtime.llm.repeats import MANY, MATCH, SORT_BYTES, STRETCH, settle, suffix_array, without_repeats
 
 
 def words(rng: random.Random, n: int) -> str:
@@ -56,6 +56,24 @@ def test_removed_bytes_match_a_full_search(spark):
         assert (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) == want[r["doc_id"], r["text"] or ""]
 
 
+def test_no_sort_holds_an_anchor_of_very_many_texts():
+    records = np.zeros(SORT_BYTES // MATCH + 3, STRETCH)
+    records["doc"] = records["content"] = np.arange(len(records))
+    records["key"][-3:] = 1
+    leads = {doc: lead for batch in settle(records) for doc, lead in zip(batch["doc"].to_pylist(), batch["lead"].to_pylist(), strict=True)}
+    assert [leads[i] for i in range(len(records))] == [MANY] * (len(records) - 3) + [0] * 3
+
+
+def test_passage_in_very_many_texts(spark):
+    rng = random.Random(6)
+    passage = words(rng, 25)
+    rows = [(i, words(rng, 3) + passage + words(rng, 3)) for i in range(SORT_BYTES // MATCH + 500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = expected(rows)
+    for r in without_repeats(docs).collect():
+        assert (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) == want[r["doc_id"], r["text"]]
+
+
 def test_text_result_leaves_no_broken_characters(spark):
     passage = "é" * 80
     docs = spark.createDataFrame([(1, "a" + passage), (2, "b" + passage + "c")], "doc_id long, text string")
