@@ -7,10 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadtime.llm import fingerprints, language, lines, neighbours, packing, pieces, repeats, rules, sites, warc
+from leadtime.llm import (
+    fingerprints, language, lines, neighbours, packing, pieces, repeats, rules, sites, threads, warc,
+)
+from leadtime.llm.tasks import stored
 
 PACKED_TOKENS, END_OF_TEXT = 4096, 2
 SHINGLE_WORDS, MOST_BITS = 3, 3
+MOST_SHARED_TURNS = 8
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -87,3 +91,11 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """How likely each document is good.  Sources are the sites, and a source's languages its sections."""
     return sites.site_quality(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"),
                               F.col("source"), F.col("lang"))
+
+
+def conversation_tree(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The prefix tree of conversations that branch off the first one of their group of five."""
+    turns = stored(threads.numbered(table(spark, source_dir, "conversations")), "numbered-turns")
+    conv = F.col("conv")
+    branches = threads.branched(turns, conv - F.pmod(conv, F.lit(5)), F.crc32(conv.cast("string").cast("binary")) % (MOST_SHARED_TURNS + 1), MOST_SHARED_TURNS)
+    return threads.prefix_tree(branches, turns.select("conv").distinct())
