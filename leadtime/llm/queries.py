@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadtime.llm import (
-    fingerprints, language, lines, neighbours, packing, pieces, repeats, rules, sites, threads, warc,
+    divergence, fingerprints, language, lines, neighbours, packing, pieces, repeats, rules, sites, threads, warc,
 )
 from leadtime.llm.tasks import stored
 
@@ -99,3 +99,8 @@ def conversation_tree(spark: SparkSession, source_dir: str) -> DataFrame:
     conv = F.col("conv")
     branches = threads.branched(turns, conv - F.pmod(conv, F.lit(5)), F.crc32(conv.cast("string").cast("binary")) % (MOST_SHARED_TURNS + 1), MOST_SHARED_TURNS)
     return threads.prefix_tree(branches, turns.select("conv").distinct())
+
+
+def source_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and the words that set each one apart."""
+    return divergence.divergence(table(spark, source_dir, "documents"))
