@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadtime.llm import (
-    divergence, fingerprints, language, lines, neighbours, packing, pieces, repeats, rules, sites, threads, warc,
+    divergence, fingerprints, language, lines, neighbours, packing, pieces, repeats, rules, sites, threads, toxicity, warc,
 )
 from leadtime.llm.tasks import stored
 
@@ -104,3 +104,11 @@ def conversation_tree(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
     """How far the sources of each language are apart in their words, and the words that set each one apart."""
     return divergence.divergence(table(spark, source_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is toxic; a fifth of the labels is held out."""
+    docs = table(spark, source_dir, "documents")
+    unseen = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    model = toxicity.train(docs, table(spark, source_dir, "labels").where(~unseen))
+    return toxicity.scored(docs, model).select("doc_id", unseen.alias("held_out"), "score", "predicted", "evidence")
