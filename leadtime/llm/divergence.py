@@ -23,8 +23,9 @@ TABLE = bytes(c | 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else
 PIECE_BYTES = 1 << 20
 #: Term counts that a task gathers before it adds them up, and sums that it holds before it sends them on.
 GATHERED, HELD = 1_000_000, 2_000_000
-#: Counts of terms in sources that one task compares at a time.
-CELLS = 1 << 21
+#: Counts of terms in sources that are compared at a time; with many sources more, at least TERMS_PER_SOURCE terms for
+#: each source, so that a tile takes in more than the sums it gives.
+CELLS, TERMS_PER_SOURCE = 1 << 15, 4
 COUNTS = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.binary()), ("n", pa.int64()), ("docs", pa.int64())])
 
 
@@ -140,8 +141,8 @@ def divergence(docs: DataFrame, least_docs: int = 10, top_terms: int = 10, lang_
     sources = kept.groupBy("lang", "source").agg(F.sum("n").alias("total")).join(langs, "lang", "left").fillna(0, ["terms", "lang_total"])
     sources = stored(sources.withColumns({
         "at": F.row_number().over(Window.partitionBy("lang").orderBy("source")).cast("long") - 1,
-        "tiles": F.greatest(F.lit(1), F.ceil(F.col("terms") * F.count("*").over(Window.partitionBy("lang")) / CELLS)).cast("long"),
-    }), "sources")
+        "sources": F.count("*").over(Window.partitionBy("lang")),
+    }).withColumn("tiles", F.expr(f"greatest(1, least(terms * sources div {CELLS}, terms div ({TERMS_PER_SOURCE} * sources)))")), "sources")
 
     used = known.where("n > 0").join(sources, ["lang", "source"]).withColumn("p", share("n", "total"))
     own = used.withColumn("q", share("lang_n", "lang_total")).where("p > q").select(

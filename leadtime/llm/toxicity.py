@@ -26,6 +26,8 @@ from leadtime.llm.tasks import raw_text, slices
 SAMPLE_DOCS, WEIGHED_PARTS = 20_000, 4000
 #: Votes taken, and documents of either kind that each vote imagines beside those seen, so that rare parts say little.
 ROUNDS, CAUTION = 300, 8
+#: The vote of a model that knows no toxic text, or no other.
+NEVER = -500.0
 #: A word part must be in this many toxic sample documents to be weighed.
 LEAST_DOCS = 4
 #: Lengths of word beginnings that count as word parts, so that endings don't matter.
@@ -38,7 +40,7 @@ STANDS_FOR = {
 }
 #: Natural logarithms: how likely a sign is a disguised letter, a gap between words, or nothing.  Signs that look like
 #: no letter are mostly put between letters.
-AS_LETTER, AS_GAP, AS_NOTHING, BETWEEN = -1.0, -3.0, -7.0, -1.0
+AS_LETTER, AS_GAP, AS_NOTHING, BETWEEN = -1.0, -5.0, -7.0, -1.0
 #: Classes of bytes for the language model: 0 a gap, 1 to 26 the letters, 27 bytes of other letters.
 CLASSES, OPTIONS = 28, 4
 CLASS = np.array([c - 96 if 97 <= c <= 122 else c - 64 if 65 <= c <= 90 else 27 if c >= 128 else 0 for c in range(256)], np.int64)
@@ -69,7 +71,7 @@ def channel() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             readings = [(c + 32, 0.0), (0, 0.0)]
         else:
             letters = STANDS_FOR.get(letter, "")
-            readings = [*((ord(x), AS_LETTER) for x in letters), (32, AS_GAP), (0, AS_NOTHING if letters else BETWEEN)]
+            readings = [*((ord(x), AS_LETTER) for x in letters), (32, AS_GAP if letters else BETWEEN), (0, AS_NOTHING if letters else BETWEEN)]
         for k, (byte, price) in enumerate(readings):
             write[c, k], kind[c, k], cost[c, k] = byte, CLASS[byte] if byte else -1, price
     return write, kind, cost
@@ -210,17 +212,19 @@ class ToxicityModel:
     votes: dict[bytes, float]
     base: float
 
-    def evidence(self, texts: list[bytes]) -> list[set[bytes]]:
-        """The word parts with a vote that each text has."""
+    def evidence(self, texts: list[bytes]) -> tuple[list[set[bytes]], np.ndarray]:
+        """The word parts with a vote that each text has, and which texts have a word at all."""
         found: list[set[bytes]] = [set() for _ in texts]
+        worded = np.zeros(len(texts), bool)
         whole = {v[:-1] for v in self.votes if v.endswith(b" ")}
         starts = {k: {v for v in self.votes if len(v) == k and not v.endswith(b" ")} for k in BEGINNINGS}
         for at, words in restored_words(texts, self.letters):
+            worded[at] |= bool(words)
             found[at].update(w + b" " for w in words & whole)
             for k, own in starts.items():
                 if own:
                     found[at] |= {w[:k] for w in words} & own
-        return found
+        return found, worded
 
 
 def boosted(has: np.ndarray, part: np.ndarray, toxic: np.ndarray, parts: int) -> tuple[dict[int, float], float]:
@@ -231,8 +235,10 @@ def boosted(has: np.ndarray, part: np.ndarray, toxic: np.ndarray, parts: int) ->
     n = max(1, len(toxic))
     weight, small = np.full(len(toxic), 1 / n), CAUTION / n
     votes: dict[int, float] = {}
-    base = 0.0
+    base, loss = 0.0, 1.0
     for _ in range(ROUNDS):
+        if loss < 1 / n:
+            break  # less is wrong than one document's worth; further votes would rest on chance
         yes = np.bincount(part, weight[has] * toxic[has], minlength=parts) + small
         no = np.bincount(part, weight[has] * ~toxic[has], minlength=parts) + small
         rest_yes, rest_no = weight[toxic].sum() + 2 * small - yes, weight[~toxic].sum() + 2 * small - no
@@ -243,6 +249,7 @@ def boosted(has: np.ndarray, part: np.ndarray, toxic: np.ndarray, parts: int) ->
         vote = np.full(len(toxic), without)
         vote[has[part == pick]] = with_
         weight = weight * np.exp(np.where(toxic, -vote, vote))
+        loss *= weight.sum()
         weight /= weight.sum()
     return votes, base
 
@@ -251,7 +258,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """Learn letters from all of ``docs`` and toxic words from those that ``labels`` marks.
 
     The classifier learns from about SAMPLE_DOCS labelled documents, picked by a hash of the id; equal texts count once.
-    Rows of ``labels`` without id or label are left out, and so are null texts.  With no toxic or no clean document to learn from, every text scores 0.
+    Rows of ``labels`` without id or label are left out, and so are null texts.  With no toxic or no clean document to learn from, no text seems toxic.
     """
     letters = language_model(letter_counts(docs, text_col))
     marked = labels.where(F.col(f"`{id_col}`").isNotNull() & F.col(f"`{label_col}`").isNotNull()).groupBy(F.col(f"`{id_col}`").alias("id")).agg(
@@ -291,7 +298,7 @@ def fitted(letters: np.ndarray, sample: DataFrame) -> ToxicityModel:
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         sample.unpersist()
-        return ToxicityModel(letters, {}, -np.inf)
+        return ToxicityModel(letters, {}, NEVER)
     yes, no = F.sum(F.when(F.col("toxic"), F.col("n")).otherwise(0)), F.sum(F.when(F.col("toxic"), 0).otherwise(F.col("n")))
     lean = leaning(F.col("yes"), F.col("no"), sizes[True], sizes[False])
     counted = sample.mapInArrow(count, "part binary, n long, toxic boolean").groupBy("part").agg(yes.alias("yes"), no.alias("no"))
@@ -318,16 +325,16 @@ def leaning(yes: Column, no: Column, toxic: int, clean: int) -> Column:
 def scored(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``score`` (0 to 1), ``predicted`` (1 if the score is at least a half) and ``evidence``, the word parts with a vote.
 
-    Whole texts are read, null ones as empty.  Each row is scored for itself; other columns are left out.
+    Whole texts are read, null ones as empty.  A text without a word scores 0.  Each row is scored for itself; other columns are left out.
     """
     own = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                found = own.value.evidence([t or b"" for t in part.column(1).cast(pa.binary()).to_pylist()])
+                found, worded = own.value.evidence([t or b"" for t in part.column(1).cast(pa.binary()).to_pylist()])
                 total = np.array([own.value.base + sum(own.value.votes[v] for v in x) for x in found], float)
-                score = 1 / (1 + np.exp(-2 * np.clip(total, -300, 300))) if np.isfinite(own.value.base) else np.zeros(len(found))
+                score = np.where(worded, 1 / (1 + np.exp(-2 * np.clip(total, -350, 350))), 0.0)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(score), pa.array((score >= 0.5).astype(np.int32)),
                      pa.array([sorted(v.decode(errors="ignore").strip() for v in x) for x in found], pa.list_(pa.string()))],

@@ -76,5 +76,5 @@ def test_nothing_to_learn_from(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     clean = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
     for labels in (none, clean):
-        assert [r["score"] for r in toxicity.scored(docs, toxicity.train(docs, labels)).collect()] == [0, 0]
+        assert all(r["score"] < 1e-9 for r in toxicity.scored(docs, toxicity.train(docs, labels)).collect())
     assert toxicity.scored(docs.limit(0), toxicity.train(docs.limit(0), none)).collect() == []
