@@ -95,33 +95,34 @@ def subtree_sums(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
     """
     def with_values(tree: DataFrame, gone: DataFrame) -> DataFrame:
         more = gone.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(*[F.sum(v).alias(f"_{v}") for v in values])
-        return tree.join(more, "node", "left").select("node", "parent", *[(F.col(v) + F.coalesce(f"_{v}", F.lit(0))).alias(v) for v in values])
+        return tree.join(more, "node", "left").select(
+            "node", "parent", *[(F.col(v) + F.coalesce(f"_{v}", F.lit(0))).alias(v) for v in values], "rank")
 
     def above(tree: DataFrame) -> DataFrame:
         return tree.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(
             F.count("*").alias("children"), F.min("node").alias("child"))
 
-    left, rounds = nodes.select("node", "parent", *values), []
+    # Ranks are hashed anew from round to round.
+    left, rounds = nodes.select("node", "parent", *values, F.xxhash64("node").alias("rank")), []
     while True:
         left = stored(left.join(above(left), "node", "left"), "tree")
         if left.isEmpty():
             break
         leaves = left.where("children is null")
         inner = stored(with_values(left.where("children is not null"), leaves), "raked")
-        chain = inner.where("parent is not null").join(above(inner).where("children = 1"), "node").withColumn(
-            "rank", F.xxhash64(F.lit(len(rounds)), "node"))
+        chain = inner.where("parent is not null").join(above(inner).where("children = 1"), "node")
         near = chain.select(F.col("parent").alias("node"), "rank").unionByName(chain.select(F.col("child").alias("node"), "rank"))
         near = near.groupBy("node").agg(F.min("rank").alias("lowest"))
         gone = stored(chain.join(near, "node", "left").where("lowest is null or rank < lowest").select("node", "parent", "child", *values), "compressed")
         rest = with_values(inner.join(gone, "node", "left_anti"), gone)
         moved = gone.select(F.col("child").alias("node"), F.col("parent").alias("up"))
-        left = rest.join(moved, "node", "left").select("node", F.coalesce("up", "parent").alias("parent"), *values)
+        left = rest.join(moved, "node", "left").select("node", F.coalesce("up", "parent").alias("parent"), *values, F.xxhash64("rank").alias("rank"))
         rounds.append((leaves.select("node", *values), gone))
     total = left.select("node", *values)
     for leaves, gone in reversed(rounds):
         below = total.select(F.col("node").alias("child"), *[F.col(v).alias(f"_{v}") for v in values])
         found = gone.join(below, "child").select("node", *[(F.col(v) + F.col(f"_{v}")).alias(v) for v in values])
-        total = total.unionByName(leaves).unionByName(stored(found, "expanded"))
+        total = stored(total.unionByName(leaves).unionByName(found), "expanded")
     return total
 
 
