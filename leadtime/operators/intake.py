@@ -33,7 +33,7 @@ def checked_requests(requests: DataFrame) -> DataFrame:
     return order_defaults(requests).withColumn("valid", passes(order_rules()))
 
 
-def _earliest_per(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
+def earliest_per(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
     ordering = F.struct(*[F.col(c) for c in _EARLIEST])
     return df.groupBy(key).agg(F.min_by(F.struct(*[F.col(c) for c in columns]), ordering).alias("_w")).select("_w.*")
 
@@ -50,8 +50,8 @@ def winning_requests(valid: DataFrame, stored: DataFrame | None = None) -> DataF
             stored.select("order_number"), "order_number", "left_anti"
         )
     columns = [c for c in REQUEST_COLUMNS]
-    by_id = _earliest_per(candidates, "order_id", columns)
-    return _earliest_per(by_id, "order_number", columns)
+    by_id = earliest_per(candidates, "order_id", columns)
+    return earliest_per(by_id, "order_number", columns)
 
 
 def to_orders(winners: DataFrame, thresholds: dict[str, float] | None = None) -> DataFrame:
@@ -91,8 +91,8 @@ def request_outcomes(requests: DataFrame, stored: DataFrame | None = None) -> Da
         candidates = candidates.join(stored.select("order_id"), "order_id", "left_anti").join(
             stored.select("order_number"), "order_number", "left_anti"
         )
-    id_winner = _earliest_per(candidates, "order_id", ["request_id", "order_number", "received_at"])
-    number_winner = _earliest_per(id_winner, "order_number", ["request_id"])
+    id_winner = earliest_per(candidates, "order_id", ["request_id", "order_number", "received_at"])
+    number_winner = earliest_per(id_winner, "order_number", ["request_id"])
     flags = id_winner.select("request_id", F.lit(True).alias("_won_id")).join(
         number_winner.select("request_id", F.lit(True).alias("_won_number")), "request_id", "left"
     )

@@ -185,7 +185,7 @@ def registry_home(spark: SparkSession, source_dir: str) -> str:
     The folder name carries a digest of the demand files, so new or changed
     input gets a registry of its own.
     """
-    digest = fingerprint(spark, table_path(source_dir, "demand_records"))
+    digest = fingerprint(spark, table_path(spark, source_dir, "demand_records"))
     return f"{shared_dir(spark)}/registry-{CODE_DIGEST}-{digest}"
 
 
@@ -328,7 +328,7 @@ def checked_forecast_requests(spark: SparkSession, source_dir: str) -> DataFrame
 
 def store_predictions(spark: SparkSession, source_dir: str, rows: DataFrame) -> DataFrame:
     """Write the prediction table's next version, with all rows of the products in ``rows`` replaced."""
-    digest = fingerprint(spark, table_path(source_dir, "demand_records"))
+    digest = fingerprint(spark, table_path(spark, source_dir, "demand_records"))
     home = f"{shared_dir(spark)}/predictions-{CODE_DIGEST}-{digest}"
     version = write_snapshot(replace_by_key(read_snapshot(spark, home), rows.select(*PREDICTION_COLUMNS), "product_id"), home)
     return spark.read.parquet(f"{home}/v={version}")

@@ -43,7 +43,7 @@ CODE_DIGEST = _code_digest()
 def kept(spark: SparkSession, label: str, source_dir: str, inputs: list[str],
          build: Callable[[], DataFrame]) -> DataFrame:
     """The snapshot of ``build()`` for these input tables, writing it on first use."""
-    digest = "-".join(fingerprint(spark, table_path(source_dir, name)) for name in inputs)
+    digest = "-".join(fingerprint(spark, table_path(spark, source_dir, name)) for name in inputs)
     home = f"{shared_dir(spark)}/{label}-{CODE_DIGEST}-{digest}"
     table = read_snapshot(spark, home)
     if table is None:

@@ -14,7 +14,6 @@ overwrites the folder it is reading, and a failed write leaves no
 from __future__ import annotations
 
 import hashlib
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,48 +23,41 @@ from pyspark.sql import types as T
 from leadtime.sources.schemas import INPUTS
 
 
-def table_path(source_dir: str, name: str) -> str:
-    """Path of input ``name`` in ``source_dir``: ``name.parquet`` or ``name``."""
-    base = source_dir.rstrip("/")
-    candidate = f"{base}/{name}.parquet"
-    if "://" in base or os.path.exists(candidate):
-        return candidate
-    return f"{base}/{name}"
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, and the path as it takes it."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read input table ``name`` with its declared schema."""
-    return spark.read.schema(INPUTS[name]).parquet(table_path(source_dir, name))
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system its URI names."""
+    fs, jpath = _file_system(spark, path)
+    return bool(fs.exists(jpath))
 
 
-class Inputs:
-    """Lazy access to the input tables of one source folder."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _file_system(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
-    def __init__(self, spark: SparkSession, source_dir: str):
-        self.spark = spark
-        self.source_dir = source_dir
 
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in INPUTS:
-            return read_input(self.spark, self.source_dir, name)
-        raise AttributeError(name)
+def table_path(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Path of input ``name`` in ``source_dir``: ``name.parquet`` or else ``name``, on any file system."""
+    base = f"{source_dir.rstrip('/')}/{name}"
+    return f"{base}.parquet" if path_exists(spark, f"{base}.parquet") else base
 
 
-_VERSION = re.compile(r"^v=(\d+)$")
+def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Read input table ``name`` with its declared schema."""
+    return spark.read.schema(INPUTS[name]).parquet(table_path(spark, source_dir, name))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on whatever file system its URI names."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath))
+_VERSION = re.compile(r"^v=(\d+)$")
 
 
 def _versions(spark: SparkSession, path: str, complete: bool = True) -> list[int]:
     """Snapshot versions under ``path``; with ``complete`` only those with a _SUCCESS marker."""
     jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jpath = _file_system(spark, path)
     if not fs.exists(jpath):
         return []
     out = []
@@ -114,16 +106,14 @@ def replace_by_key(old: DataFrame | None, new: DataFrame, key: str) -> DataFrame
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A short digest of the names, sizes and modification times of the files under ``path``."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    parts = []
-    files = fs.listFiles(jpath, True)
-    while files.hasNext():
-        st = files.next()
-        parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+    """A short digest of the names, sizes and modification times of the files under ``path``.
+
+    Spark lists the files, in parallel where there are many, and reads none of them.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    mark = F.xxhash64("path", "length", "modificationTime")
+    found = files.agg(F.count("*"), F.sum(mark.cast("decimal(38,0)")), F.bit_xor(mark)).first()
+    return hashlib.sha1(repr(tuple(found)).encode()).hexdigest()[:16]
 
 
 def read_json_requests(spark: SparkSession, path: str) -> DataFrame:

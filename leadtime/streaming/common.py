@@ -10,15 +10,13 @@ change log and the current table is the latest version of every key.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from leadtime.session import fresh_dir
 from leadtime.sources.schemas import INPUTS
-from leadtime.sources.tables import path_exists
+from leadtime.sources.tables import is_folder, path_exists, table_path
 
 
 def stream_input(spark: SparkSession, source_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -27,11 +25,9 @@ def stream_input(spark: SparkSession, source_dir: str, name: str, max_files: int
     A folder ``name.parquet`` or ``name`` streams its files; a single file
     ``name.parquet`` is matched by a pattern, since a stream source needs one.
     """
-    base = source_dir.rstrip("/")
-    candidates = [f"{base}/{name}.parquet", f"{base}/{name}"]
-    path = next((p for p in candidates if os.path.isdir(p)), None)
-    if path is None:
-        path = f"{base}/{name}.parquet*" if "://" not in base and os.path.isfile(candidates[0]) else candidates[0]
+    path = table_path(spark, source_dir, name)
+    if not is_folder(spark, path):
+        path += "*"
     reader = spark.readStream.schema(INPUTS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))

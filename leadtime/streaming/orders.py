@@ -1,4 +1,4 @@
-"""Order intake and the daily trend as streams, equal to the batch jobs at any batch boundaries.
+"""The daily trend as a stream, equal to the batch job at any batch boundaries.
 
 Winners are decided by ``received_at`` then ``request_id``, never by arrival,
 so a later micro-batch can overturn an earlier decision.
@@ -7,9 +7,6 @@ so a later micro-batch can overturn an earlier decision.
   streaming ``min_by`` aggregation (JVM state in the checkpoint's state
   store).  Each micro-batch emits the ids whose winner changed, and the batch
   appends them to the ``id_winners`` change log tagged with the batch id.
-* The accepted orders are the latest winner of every id, then the earliest
-  winner of every order number, enriched: two partially aggregated steps over
-  the log, the same rules as the batch intake.
 * The daily trend is published per micro-batch: for the order numbers a batch
   touches, the accepted orders before and after the batch give +1/-1 per day
   placed, which are added to the day totals published so far.  Only log rows
@@ -18,7 +15,7 @@ so a later micro-batch can overturn an earlier decision.
 
 A replayed micro-batch appends rows identical to its first attempt under the
 same batch id, and readers take one row per key and version, so restarts
-neither lose nor repeat an order.  Invalid requests go to a quarantine sink.
+neither lose nor repeat an order.  ``leadtime.streaming.current`` keeps the orders themselves.
 """
 
 from __future__ import annotations
@@ -28,10 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadtime.operators.intake import REQUEST_COLUMNS, checked_requests, to_orders
-from leadtime.operators.quality import order_rules, reasons
-from leadtime.sources.schemas import ORDER_COLUMNS, ORDER_REQUESTS
+from leadtime.sources.schemas import ORDER_REQUESTS
 from leadtime.sources.tables import path_exists
-from leadtime.streaming.common import latest, read_sink, run_until_caught_up, stream_input, to_files, work_folder
+from leadtime.streaming.common import latest, read_sink, run_until_caught_up, stream_input, work_folder
 
 WINNER_LOG = T.StructType(list(ORDER_REQUESTS.fields) + [T.StructField("version", T.LongType())])
 DAILY_LOG = T.StructType(
@@ -42,7 +38,6 @@ DAILY_LOG = T.StructType(
         T.StructField("version", T.LongType()),
     ]
 )
-QUARANTINE = T.StructType(list(ORDER_REQUESTS.fields) + [T.StructField("reasons", T.ArrayType(T.StringType()))])
 
 
 def _read_log(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame:
@@ -74,7 +69,7 @@ def _day_deltas(orders: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _publish(work_dir: str, with_daily: bool):
+def _publish(work_dir: str):
     log_path, daily_path = f"{work_dir}/id_winners", f"{work_dir}/daily"
 
     def publish(changes: DataFrame, batch_id: int) -> None:
@@ -82,8 +77,6 @@ def _publish(work_dir: str, with_daily: bool):
         before = _read_log(spark, log_path, WINNER_LOG, before=batch_id)
         changes.select("w.*").withColumn("version", F.lit(batch_id).cast("long")).write.mode("append").parquet(log_path)
         fresh = _read_log(spark, log_path, WINNER_LOG).where(F.col("version") == batch_id)
-        if not with_daily:
-            return
         if before.isEmpty():
             # The first batch displaces nothing: every winner is new.
             _publish_days(spark, _day_deltas(accepted_of(winners_of(fresh)), 1), batch_id)
@@ -118,37 +111,20 @@ def _publish(work_dir: str, with_daily: bool):
     return publish
 
 
-def start_order_intake(spark: SparkSession, source_dir: str, work_dir: str, with_daily: bool = False,
-                       max_files: int | None = None) -> None:
-    """Run the intake stream over the files available now; optionally publish the daily trend."""
+def start_daily_trend(spark: SparkSession, source_dir: str, work_dir: str, max_files: int | None = None) -> None:
+    """Run the stream over the files available now and publish the days that they change."""
     landed = checked_requests(stream_input(spark, source_dir, "order_requests", max_files))
-    rules = order_rules()
-    bad = landed.where(~F.col("valid")).withColumn("reasons", reasons(rules)).select(*[f.name for f in QUARANTINE.fields])
-    run_until_caught_up(to_files(bad, work_dir, "quarantine"))
     valid = landed.where("valid").select(*REQUEST_COLUMNS)
     ordering = F.struct("received_at", "request_id")
     best = valid.groupBy("order_id").agg(F.min_by(F.struct(*[F.col(c) for c in REQUEST_COLUMNS]), ordering).alias("w"))
     writer = (
         best.writeStream.outputMode("update")
-        .foreachBatch(_publish(work_dir, with_daily))
-        .option("checkpointLocation", f"{work_dir}/_checkpoints/{'daily' if with_daily else 'intake'}")
+        .foreachBatch(_publish(work_dir))
+        .option("checkpointLocation", f"{work_dir}/_checkpoints/daily")
     )
     run_until_caught_up(writer)
 
 
-def current_orders(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Accepted, enriched orders as the change log stands now."""
-    log = _read_log(spark, f"{work_dir}/id_winners", WINNER_LOG)
-    return to_orders(accepted_of(winners_of(log))).select(*ORDER_COLUMNS)
-
-
-def order_intake_stream(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Accepted orders after the stream has consumed every landed request."""
-    folder = work_folder(spark, "order-intake-stream", work_dir)
-    start_order_intake(spark, source_dir, folder)
-    return current_orders(spark, folder)
-
-
 def current_daily(spark: SparkSession, work_dir: str) -> DataFrame:
     """Per-day orders and breaches as published so far; days without orders are absent."""
     path = f"{work_dir}/daily"
@@ -161,6 +137,6 @@ def current_daily(spark: SparkSession, work_dir: str) -> DataFrame:
 def daily_trend_stream(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Per-day orders and breaches after the stream has consumed every landed request."""
     folder = work_folder(spark, "daily-trend-stream", work_dir)
-    start_order_intake(spark, source_dir, folder, with_daily=True)
+    start_daily_trend(spark, source_dir, folder)
     return current_daily(spark, folder)
 

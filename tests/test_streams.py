@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from leadtime.plans import demand as demand_jobs
 from leadtime.plans import maintenance, maintenance_sql
 from leadtime.plans import orders as order_jobs
-from leadtime.sources.tables import read_input, read_snapshot
+from leadtime.sources.tables import read_input
 from leadtime.streaming import current
 from leadtime.streaming import demand as demand_stream
 from leadtime.streaming import orders as order_stream
-from leadtime.streaming import patches as patch_stream
 from tests.oracle import assert_same, duck
 
 
@@ -65,31 +64,49 @@ def test_demand_stream_restarts_and_equals_batch(spark, parts):
 
 def test_order_stream_restarts_and_equals_batch(spark, parts):
     landing, work = tempfile.mkdtemp(prefix="leadtime-landing-"), tempfile.mkdtemp(prefix="leadtime-stream-")
+    trend = tempfile.mkdtemp(prefix="leadtime-stream-")
     land(parts, landing, 2)
-    order_stream.start_order_intake(spark, landing, work, with_daily=True)
-    early = order_stream.current_orders(spark, work).count()
+    early = current.order_intake_stream(spark, landing, work).count()
+    order_stream.start_daily_trend(spark, landing, trend)
     land(parts, landing, 4)
-    order_stream.start_order_intake(spark, landing, work, with_daily=True, max_files=1)
-    got = order_stream.current_orders(spark, work)
+    got = current.order_intake_stream(spark, landing, work, max_files=1)
+    order_stream.start_daily_trend(spark, landing, trend, max_files=1)
     assert 0 < early < got.count()
     assert rows(got) == rows(order_jobs.order_intake(spark, landing))
-    daily = order_stream.current_daily(spark, work)
+    daily = order_stream.current_daily(spark, trend)
     assert rows(daily) == rows(order_jobs.daily_order_trend(spark, landing, days=100000))
 
 
 def test_patch_stream_restarts_and_equals_batch(spark, parts):
+    """Half of the updates land before any order; the orders follow in two steps, each after a restart."""
     landing, work = tempfile.mkdtemp(prefix="leadtime-landing-"), tempfile.mkdtemp(prefix="leadtime-stream-")
+    os.makedirs(os.path.join(landing, "order_requests"))
+    land({"order_patches": parts["order_patches"]}, landing, 2)
+    assert current.order_patch_stream(spark, landing, work).count() == 0
+    waiting = current.rejected_updates(spark, work).count()
+    land({"order_requests": parts["order_requests"]}, landing, 2)
+    early = current.order_patch_stream(spark, landing, work)
+    assert rows(early) == rows(maintenance.order_patch_apply(spark, landing))
     land(parts, landing, 4)
-    orders = order_jobs.stored_orders(spark, landing)
-    patches_only = tempfile.mkdtemp(prefix="leadtime-landing-")
-    land({"order_patches": parts["order_patches"]}, patches_only, 2)
-    patch_stream.start_patch_stream(spark, patches_only, work, orders)
-    land({"order_patches": parts["order_patches"]}, patches_only, 4)
-    patch_stream.start_patch_stream(spark, patches_only, work, orders, max_files=1)
-    got = patch_stream.current_patched_orders(spark, work)
+    got = current.order_patch_stream(spark, landing, work, max_files=1)
     assert rows(got) == rows(maintenance.order_patch_apply(spark, landing))
-    quarantine = spark.read.parquet(os.path.join(work, "patch_quarantine"))
-    assert quarantine.where(F.array_contains("reasons", "order_id:orphan")).count() > 0
+    quarantine = current.rejected_updates(spark, work)
+    assert 0 < quarantine.where(F.array_contains("reasons", "order_id:orphan")).count() < waiting
+
+
+def test_a_batch_rewrites_only_what_it_touches(spark, parts):
+    landing, work = tempfile.mkdtemp(prefix="leadtime-landing-"), tempfile.mkdtemp(prefix="leadtime-stream-")
+    land({"order_requests": parts["order_requests"]}, landing, 4)
+    os.makedirs(os.path.join(landing, "order_patches"))
+    before = current.order_patch_stream(spark, landing, work)
+    one = before.orderBy("order_id").first()["order_id"]
+    patch = read_input(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "order_patches").limit(1)
+    patch = patch.withColumns({"order_id": F.lit(one), "set_fields": F.array(F.lit("status")), "status": F.lit("completed")})
+    patch.write.mode("append").parquet(os.path.join(landing, "order_patches"))
+    after = current.order_patch_stream(spark, landing, work)
+    assert after.where(F.col("order_id") == one).first()["status"] == "completed"
+    log = spark.read.parquet(os.path.join(work, "orders"))
+    assert [r["order_id"] for r in log.where("version = 1").collect()] == [one]
 
 
 def test_late_requests_move_orders_between_days(spark):
@@ -118,14 +135,14 @@ def test_late_requests_move_orders_between_days(spark):
         if f.endswith(".parquet"):
             os.link(os.path.join(folder, "a", f), os.path.join(flat, "a.parquet"))
     source = os.path.join(landing, "flat")
-    order_stream.start_order_intake(spark, source, work, with_daily=True)
+    order_stream.start_daily_trend(spark, source, work)
     assert rows(order_stream.current_daily(spark, work)) == rows(order_jobs.daily_order_trend(spark, source, days=9999))
     spark.createDataFrame(second, ORDER_REQUESTS).coalesce(1).write.parquet(os.path.join(folder, "b"))
     for f in os.listdir(os.path.join(folder, "b")):
         if f.endswith(".parquet"):
             os.link(os.path.join(folder, "b", f), os.path.join(flat, "b.parquet"))
-    order_stream.start_order_intake(spark, source, work, with_daily=True)
-    accepted = {r.order_id: r.order_number for r in order_stream.current_orders(spark, work).collect()}
+    order_stream.start_daily_trend(spark, source, work)
+    accepted = {r.order_id: r.order_number for r in current.order_intake_stream(spark, source).collect()}
     assert accepted == {10: "N-10", 30: "N-20"}
     daily = {r.day: r.orders for r in order_stream.current_daily(spark, work).collect()}
     assert daily == {dt.date(2026, 3, 3): 1, dt.date(2026, 3, 4): 1}
@@ -147,8 +164,8 @@ def test_updates_and_removals_ahead_of_their_orders_count(spark, parts):
     expected = patched.join(gone, "order_id", "left_anti").select(*got.columns)
     assert 0 < expected.count() < patched.count()
     assert rows(got) == rows(expected)
-    for name, key in [("rejected_requests", "request_id"), ("rejected_patches", "patch_id")]:
-        rejected = read_snapshot(spark, os.path.join(work, name))
+    for view, key in [(current.rejected_requests, "request_id"), (current.rejected_updates, "patch_id")]:
+        rejected = view(spark, work)
         assert 0 < rejected.count() == rejected.select(key).distinct().count()
 
 
