@@ -170,6 +170,28 @@ def with_split(featured: DataFrame) -> DataFrame:
     return featured.withColumn("split", split_label(F.col("position"), F.col("records")))
 
 
+def evaluation_rows(split_rows: DataFrame) -> DataFrame:
+    """The rows on which a product's model is judged: its test rows, or its train rows if it has none.
+
+    ``eval_set`` says which.  The series length alone tells whether there are test rows.
+    """
+    tests = F.col("records") - WARMUP_ROWS > train_count(F.col("records"))
+    which = F.when(tests, F.lit("test")).otherwise(F.lit("train"))
+    return split_rows.where(F.col("split") == which).withColumn("eval_set", which)
+
+
+def as_forecast(rows: DataFrame, featured: DataFrame) -> DataFrame:
+    """``rows`` with the features that a forecast of their day would have had, from the records before them alone.
+
+    Rolling values otherwise include the row itself, so they come from the record before, with the population
+    deviation that forecasts use.  Rows must lie behind the warm-up, where every frame is full.
+    """
+    before = featured.select(
+        "product_id", (F.col("position") + 1).alias("position"), "rolling_mean_7", "rolling_mean_30",
+        (F.col("rolling_std_7") * F.sqrt(F.lit(6 / 7))).alias("rolling_std_7"))
+    return rows.drop("rolling_mean_7", "rolling_mean_30", "rolling_std_7").join(before, ["product_id", "position"])
+
+
 def estimator_for(records: Column) -> Column:
     """The model a product gets from its record count."""
     return (

@@ -210,9 +210,12 @@ def performance(entries: DataFrame) -> DataFrame:
 
 
 def filter_entries(entries: DataFrame, order_id: int | None = None, stage_name: str | None = None,
-                   skip: int = 0, limit: int = 100) -> DataFrame:
-    """Entries matching the optional filters, by log_id, one page."""
-    cond = F.lit(True)
+                   skip: int = 0, limit: int = 100, after: int | None = None) -> DataFrame:
+    """Entries matching the optional filters, by log_id, one page.
+
+    The page starts behind log_id ``after`` if that is given, which costs the same at any depth; ``skip`` doesn't.
+    """
+    cond = F.lit(True) if after is None else F.col("log_id") > after
     if order_id:
         cond = cond & (F.col("order_id") == F.lit(order_id))
     if stage_name is not None:

@@ -90,9 +90,13 @@ def filter_orders(
     to_date=None,
     skip: int = 0,
     limit: int = 100,
+    after: tuple | None = None,
 ) -> DataFrame:
     """AND of the given filters, newest created first, then one page.
 
+    ``after`` is the ``(created_at, order_id)`` of the last order seen.  The page then starts behind it, and however deep
+    it lies, no task keeps more than ``limit`` rows; ``skip`` has to keep all that it passes over.
+
     Both date bounds are inclusive bounds on order_placed_at.  The filters
     are plain predicates, so on a stored table they reach the Parquet scan.
     """
@@ -107,6 +111,9 @@ def filter_orders(
         cond = cond & (F.col("order_placed_at") >= F.lit(from_date).cast("timestamp_ntz"))
     if to_date is not None:
         cond = cond & (F.col("order_placed_at") <= F.lit(to_date).cast("timestamp_ntz"))
+    if after is not None:
+        created, last = F.lit(after[0]).cast("timestamp_ntz"), F.lit(after[1])
+        cond = cond & ((F.col("created_at") < created) | ((F.col("created_at") == created) & (F.col("order_id") > last)))
     ordered = orders.where(cond).orderBy(F.desc("created_at"), "order_id")
     if skip:
         ordered = ordered.offset(skip)

@@ -131,20 +131,26 @@ def forecast_totals(spark: SparkSession, source_dir: str, horizon: int = 30) ->
 
 def forecast_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """MAE, RMSE and MAPE of the stand-in prediction over each product's evaluation rows."""
-    rows = featured(spark, source_dir).where(F.col("split").isin("train", "test"))
-    per_product = rows.groupBy("product_id").agg(F.count_if(F.col("split") == "test").alias("_tests"))
-    marked = rows.join(per_product, "product_id")
-    eval_rows = marked.where(
-        F.when(F.col("_tests") > 0, F.col("split") == "test").otherwise(F.col("split") == "train")
-    )
-    err = F.col("lag_7") - F.col("quantity_sold")
-    return eval_rows.groupBy("product_id").agg(
-        F.when(F.max("_tests") > 0, F.lit("test")).otherwise(F.lit("train")).alias("eval_set"),
-        F.count(F.lit(1)).alias("eval_rows"),
-        r4(F.avg(F.abs(err))).alias("mae"),
-        r4(F.sqrt(F.avg(err * err))).alias("rmse"),
-        r2(F.avg(F.abs(err) / (F.abs(F.col("quantity_sold")) + 1e-9)) * 100).alias("mape"),
-    )
+    rows = features.evaluation_rows(featured(spark, source_dir))
+    return rows.groupBy("product_id").agg(
+        F.first("eval_set").alias("eval_set"), F.count(F.lit(1)).alias("eval_rows"),
+        *[c.alias(n) for n, c in forecast.errors("lag_7").items()])
+
+
+def forecast_accuracy_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each trained model against the stand-in on the same past rows, to tell whether the model earns its cost.
+
+    Every row is predicted one step ahead, from the records before it.
+    """
+    every = featured(spark, source_dir)
+    rows = features.as_forecast(features.evaluation_rows(every), every)
+    models = stored_registry(spark, source_dir).where(F.col("status") == "trained")
+    judged = forecast.backtest(models, rows).groupBy("product_id").agg(
+        F.first("eval_set").alias("eval_set"), F.count(F.lit(1)).alias("eval_rows"),
+        *[c.alias(f"{who}_{n}") for who, column in (("model", "predicted"), ("standin", "lag_7")) for n, c in forecast.errors(column).items()])
+    return judged.join(models.select("product_id", "estimator"), "product_id").select(
+        "product_id", "estimator", "eval_set", "eval_rows", *[f"{who}_{n}" for who in ("model", "standin") for n in ("mae", "rmse", "mape")],
+        (F.col("model_mae") < F.col("standin_mae")).alias("model_better"))
 
 
 def stored_predictions(spark: SparkSession, source_dir: str, limit: int = 365) -> DataFrame:
@@ -398,7 +404,8 @@ def model_retirement(spark: SparkSession, source_dir: str, models: DataFrame | N
     req = read_input(spark, source_dir, "removal_requests")
     wanted = req.where((F.col("kind") == "model") & F.col("product_id").isNotNull()).select("product_id").distinct()
     reg = models if models is not None else stored_registry(spark, source_dir)
-    preds = predictions if predictions is not None else forecast_bands(spark, source_dir, 30)
+    preds = predictions if predictions is not None else forecast.forecast(
+        standin_models(spark, source_dir).join(wanted, "product_id", "left_semi"))
     had = reg.where(F.col("status") == "trained").select("product_id").distinct().withColumn("had_model", F.lit(True))
     stored = preds.groupBy("product_id").agg(F.count(F.lit(1)).alias("_stored"))
     out = wanted.join(had, "product_id", "left").join(stored, "product_id", "left")

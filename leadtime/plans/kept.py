@@ -16,23 +16,27 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from leadtime.session import shared_dir
-from leadtime.sources.tables import fingerprint, read_snapshot, table_path, write_snapshot
+from leadtime.sources.tables import complete_folders, fingerprint, table_path
+
+
+#: The parts of this package that kept tables rest on.
+BUILDING = ("functions", "operators", "plans", "sources")
 
 
 def _code_digest() -> str:
-    """A digest of this package's source, so a changed job never reads a table built by an older one."""
+    """A digest of the source that builds kept tables, so a changed job never reads a table built by an older one."""
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     h = hashlib.sha1()
-    for folder, _, files in sorted(os.walk(root)):
-        for name in sorted(files):
+    for part in BUILDING:
+        for name in sorted(os.listdir(os.path.join(root, part))):
             if name.endswith(".py"):
-                with open(os.path.join(folder, name), "rb") as fh:
+                with open(os.path.join(root, part, name), "rb") as fh:
                     h.update(name.encode() + fh.read())
     return h.hexdigest()[:12]
 
@@ -42,15 +46,14 @@ CODE_DIGEST = _code_digest()
 
 def kept(spark: SparkSession, label: str, source_dir: str, inputs: list[str],
          build: Callable[[], DataFrame]) -> DataFrame:
-    """The snapshot of ``build()`` for these input tables, writing it on first use."""
+    """The result of ``build()`` for these input tables, written on first use.
+
+    Every build writes a folder of its own, which counts once it is complete.  Of several complete ones any will do.
+    """
     digest = "-".join(fingerprint(spark, table_path(spark, source_dir, name)) for name in inputs)
     home = f"{shared_dir(spark)}/{label}-{CODE_DIGEST}-{digest}"
-    table = read_snapshot(spark, home)
-    if table is None:
-        try:
-            write_snapshot(build(), home)
-        except AnalysisException:
-            # Another job wrote the same version first; its table is as good.
-            pass
-        table = read_snapshot(spark, home)
-    return table
+    done = complete_folders(spark, home)
+    path = f"{home}/{done[0]}" if done else f"{home}/{uuid.uuid4().hex}"
+    if not done:
+        build().write.parquet(path)
+    return spark.read.parquet(path)

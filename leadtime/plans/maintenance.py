@@ -89,9 +89,10 @@ def order_removal(spark: SparkSession, source_dir: str) -> DataFrame:
     so an order with many entries costs one partial row per task.
     """
     order_ids, log_ids = removal_targets(spark, source_dir)
-    orders = stored_orders(spark, source_dir).select("order_id").withColumn("_found", F.lit(True))
+    # The requests are few: what they name is picked out before anything is moved.
+    orders = stored_orders(spark, source_dir).select("order_id").join(order_ids, "order_id", "left_semi").withColumn("_found", F.lit(True))
     entries = accepted_entries(spark, source_dir).select("log_id", "order_id")
-    per_order = entries.groupBy("order_id").agg(F.count(F.lit(1)).alias("_entries"))
+    per_order = entries.join(order_ids, "order_id", "left_semi").groupBy("order_id").agg(F.count(F.lit(1)).alias("_entries"))
     by_order = (
         order_ids.join(orders, "order_id", "left")
         .join(per_order, "order_id", "left")
@@ -105,7 +106,7 @@ def order_removal(spark: SparkSession, source_dir: str) -> DataFrame:
             ),
         )
     )
-    by_log = log_ids.join(entries.select("log_id").withColumn("_found", F.lit(True)), "log_id", "left").select(
+    by_log = log_ids.join(entries.select("log_id").join(log_ids, "log_id", "left_semi").withColumn("_found", F.lit(True)), "log_id", "left").select(
         F.lit("stage_log").alias("kind"),
         F.lit(None).cast("long").alias("order_id"),
         "log_id",
@@ -115,18 +116,6 @@ def order_removal(spark: SparkSession, source_dir: str) -> DataFrame:
     return by_order.unionByName(by_log)
 
 
-def remaining_after_removal(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The orders and stage-log entries left once the removal requests are applied."""
-    order_ids, log_ids = removal_targets(spark, source_dir)
-    orders = stored_orders(spark, source_dir).join(order_ids, "order_id", "left_anti")
-    entries = (
-        accepted_entries(spark, source_dir)
-        .join(order_ids, "order_id", "left_anti")
-        .join(log_ids, "log_id", "left_anti")
-    )
-    return orders, entries
-
-
 def _rule_report(df: DataFrame, source: str, key: str, rules) -> DataFrame:
     why = quality.reasons(rules)
     return df.select(

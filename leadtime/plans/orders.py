@@ -143,14 +143,29 @@ def sla_rescore(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def between_thresholds(orders: DataFrame, policies: DataFrame) -> DataFrame:
+    """How many orders (``_orders``) lie between the same thresholds in every stage.
+
+    Each duration is raised to the next threshold that any policy sets for its stage, or to infinity, which changes no
+    verdict.  What is left is a small table, however many orders there are.
+    """
+    limits = policies.agg(F.struct(*[F.collect_set(f"{s}_threshold").alias(s) for s in STAGE_NAMES]).alias("limits")).scalar()
+    raised = {}
+    for stage, duration in zip(STAGE_NAMES, DURATION_COLUMNS, strict=True):
+        hours = F.col(duration)
+        above = F.array_min(F.filter(F.col(f"_limits.{stage}"), lambda t, hours=hours: t >= hours))
+        raised[duration] = F.when(hours.isNotNull(), F.coalesce(above, F.lit(float("inf"))))
+    return orders.select(*DURATION_COLUMNS, limits.alias("_limits")).select(*[c.alias(n) for n, c in raised.items()]).groupBy(
+        *DURATION_COLUMNS).agg(F.count(F.lit(1)).alias("_orders"))
+
+
 def policy_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """Breach counts per stored policy.
 
-    Orders with the same stage durations are counted together first: they fare
-    alike under every policy.
+    Orders between the same thresholds are counted together first: they fare alike under every policy.
     """
-    alike = stored_orders(spark, source_dir).groupBy(*DURATION_COLUMNS).agg(F.count(F.lit(1)).alias("_orders"))
     policies = policy_thresholds(spark, source_dir)
+    alike = between_thresholds(stored_orders(spark, source_dir), policies)
     scored = alike.crossJoin(policies).withColumn(
         "_stage", breached_stage({s: F.col(f"{s}_threshold") for s in STAGE_NAMES})
     )
@@ -407,7 +422,8 @@ def lookup_by_id(spark: SparkSession, source_dir: str, ids: DataFrame | None = N
         ids = read_input(spark, source_dir, "order_patches").select("order_id")
     wanted = ids.select(ids.columns[0]).toDF("requested_id").where(F.col("requested_id").isNotNull()).distinct()
     orders = stored_orders(spark, source_dir).select(*ORDER_COLUMNS).withColumn("_found", F.lit(True))
-    joined = wanted.join(orders, wanted["requested_id"] == orders["order_id"], "left")
+    asked = orders.join(wanted, orders["order_id"] == wanted["requested_id"], "left_semi")  # only these are moved
+    joined = wanted.join(asked, F.col("requested_id") == F.col("order_id"), "left")
     return joined.select(
         "requested_id",
         F.coalesce(F.col("_found"), F.lit(False)).alias("found"),

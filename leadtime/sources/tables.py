@@ -68,6 +68,15 @@ def _versions(spark: SparkSession, path: str, complete: bool = True) -> list[int
     return sorted(out)
 
 
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders under ``path`` that a writer has finished, in order."""
+    fs, jpath = _file_system(spark, path)
+    if not fs.exists(jpath):
+        return []
+    names = sorted(status.getPath().getName() for status in fs.listStatus(jpath))
+    return [name for name in names if path_exists(spark, f"{path}/{name}/_SUCCESS")]
+
+
 def latest_version(spark: SparkSession, path: str) -> int | None:
     versions = _versions(spark, path)
     return versions[-1] if versions else None
