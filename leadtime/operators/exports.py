@@ -45,7 +45,12 @@ CSV_OPTIONS = {
 
 
 def export_rows(orders: DataFrame) -> DataFrame:
-    """Orders with a total time, newest created first, in the export layout.
+    """Orders with a total time, newest created first, in the export layout."""
+    return export_layout(orders, F.desc("created_at"), F.col("order_id"))
+
+
+def export_layout(orders: DataFrame, *order: F.Column) -> DataFrame:
+    """Orders with a total time in the export layout, sorted only if ``order`` says how.
 
     Times become 'YYYY-MM-DD HH:MM:SS' text, the flag 'True'/'False', and
     missing labels, priority and status 'N/A'.  ``updated_at`` is taken from
@@ -67,7 +72,7 @@ def export_rows(orders: DataFrame) -> DataFrame:
             cols.append(F.coalesce(F.col(c), F.lit("N/A")).alias(c))
         else:
             cols.append(F.col(c))
-    return rows.orderBy(F.desc("created_at"), "order_id").select(*cols)
+    return (rows.orderBy(*order) if order else rows).select(*cols)
 
 
 def export_stats(rows: DataFrame) -> DataFrame:
@@ -137,16 +142,6 @@ def write_order_export(rows: DataFrame, out_dir: str, now: _dt.datetime | None =
     write_csv(rows, stamped)
     version = (latest_version(spark, latest_root) or 0) + 1
     latest = f"{latest_root}/v={version}"
-    _copy_folder(spark, stamped, latest)
+    write_csv(rows, latest)
     return stamped, latest
 
-
-def _copy_folder(spark, src: str, dst: str) -> None:
-    """Copy a written folder file by file, so the second copy is not recomputed."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    src_path = jvm.org.apache.hadoop.fs.Path(src)
-    dst_path = jvm.org.apache.hadoop.fs.Path(dst)
-    jvm.org.apache.hadoop.fs.FileUtil.copy(
-        src_path.getFileSystem(conf), src_path, dst_path.getFileSystem(conf), dst_path, False, conf
-    )

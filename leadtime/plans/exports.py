@@ -15,7 +15,7 @@ def orders_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def export_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    return exports.export_stats(orders_csv_export(spark, source_dir))
+    return exports.export_stats(exports.export_layout(stored_orders(spark, source_dir)))
 
 
 def summary_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -150,13 +150,13 @@ def between_thresholds(orders: DataFrame, policies: DataFrame) -> DataFrame:
     verdict.  What is left is a small table, however many orders there are.
     """
     limits = policies.agg(F.struct(*[F.collect_set(f"{s}_threshold").alias(s) for s in STAGE_NAMES]).alias("limits")).scalar()
-    raised = {}
-    for stage, duration in zip(STAGE_NAMES, DURATION_COLUMNS, strict=True):
-        hours = F.col(duration)
-        above = F.array_min(F.filter(F.col(f"_limits.{stage}"), lambda t, hours=hours: t >= hours))
-        raised[duration] = F.when(hours.isNotNull(), F.coalesce(above, F.lit(float("inf"))))
-    return orders.select(*DURATION_COLUMNS, limits.alias("_limits")).select(*[c.alias(n) for n, c in raised.items()]).groupBy(
-        *DURATION_COLUMNS).agg(F.count(F.lit(1)).alias("_orders"))
+
+    def raised(hours: F.Column, stage: str) -> F.Column:
+        above = F.array_min(F.filter(F.col(f"_limits.{stage}"), lambda limit: limit >= hours))
+        return F.when(hours.isNotNull(), F.coalesce(above, F.lit(float("inf"))))
+
+    cells = [raised(F.col(d), s).alias(d) for s, d in zip(STAGE_NAMES, DURATION_COLUMNS, strict=True)]
+    return orders.select(*DURATION_COLUMNS, limits.alias("_limits")).select(*cells).groupBy(*DURATION_COLUMNS).agg(F.count(F.lit(1)).alias("_orders"))
 
 
 def policy_comparison(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -172,3 +172,16 @@ def test_hot_product_positions_are_exact_and_spread(spark):
     parts = df.repartitionByRange(6, "product_id", "record_date", "record_id").where(
         "product_id = 'hot'").select(F.spark_partition_id().alias("p")).distinct().count()
     assert parts > 1
+
+
+def test_a_large_products_trees_are_fitted_in_several_tasks(spark, medium_dir):
+    every = demand_jobs.featured(spark, medium_dir)
+    product = every.where("records > 200").select("product_id").orderBy("product_id").first()[0]
+    rows = every.where(F.col("product_id") == product)
+    short, at = rows.limit(0), dt.datetime(2026, 7, 1)
+    whole = forecast.train_models(rows, short, at, n_trees=20).first().asDict()
+    shared = forecast.train_models(rows, short, at, n_trees=20, block_work=600).first().asDict()
+    tasks = spark.range(1).select(forecast.Training(at, n_trees=20, block_work=600).blocks(F.lit(200)))
+    assert tasks.first()[0] == 7
+    for name, value in whole.items():
+        assert shared[name] == (pytest.approx(value) if name in ("importances", "mae", "rmse", "mape") else value), name
