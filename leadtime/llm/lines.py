@@ -1,9 +1,9 @@
 """Remove repeated lines, also slightly changed ones.
 
 Lines are compared after lower-casing and squeezing white space.  Each distinct
-line gets MinHashes of its character n-grams, in ``BANDS`` bands of ``ROWS``; lines that agree in a whole band are
-brought together.  Their edit similarity decides, and of all lines that are connected this way the
-first occurrence stays.
+line gets MinHashes of its pairs of neighbouring words, a short one of its pairs of characters, in bands of ``ROWS``.
+Lines that agree in a whole band are brought together.  Their edit similarity decides, and of all
+lines that are connected this way the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -22,13 +22,15 @@ from leadtime.llm.fingerprints import LINKS, mixed, spanning_links
 from leadtime.llm.tasks import exchange, settled, slices, stored
 
 BANDS, ROWS = 20, 3
-#: Size of the n-grams for lines of so many characters: an edit spoils n of them, which short lines cannot spare.
+#: Lines of ``LONG`` bytes and more are compared by pairs of words, lines under ``SHORT`` bytes by pairs of characters.
 #: The ranges overlap by more than a fifth, so two similar lines always share one.
-GRAMS = ((2, 1, 50), (3, 40, 125), (5, 100, 1 << 40))
-#: Lines are unlike if more of their BANDS * ROWS MinHashes differ, of which two bits each are compared.
-MOST_UNLIKE = 33
+LONG, SHORT = 40, 56
+#: Bytes kept of a band's hash.
+BAND_BYTES = 6
+#: How much further the search looks in each round after the first.
+REACH = 8
 SIMILARITY = 0.8
-LINE = np.dtype([("key", "<u8"), ("low", "<u8"), ("high", "<u8"), ("size", "<u4"), ("line", "<u8"), ("group", "<u8")])
+LINE = np.dtype([("key", "<u8"), ("line", "<u8"), ("letters", "<u8"), ("size", "<u4"), ("group", "<u8")])
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -70,112 +72,164 @@ def similar(a: str, b: str) -> bool:
     return abs(len(a) - len(b)) <= (1 - SIMILARITY) * longer and edit_distance(a, b) <= (1 - SIMILARITY) * longer + 1e-9
 
 
-def occurrences(docs: DataFrame) -> DataFrame:
-    """Every line with a word: ``doc``, ``tag``, ``at`` (its number), and ``line`` (hash)."""
+def occurrences(docs: DataFrame, sketched: bool = False) -> DataFrame:
+    """Every line with a word: ``doc``, ``tag``, ``at`` (its number), ``line`` (hash) and, if asked for, its ``sketch``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh3_64_intdigest
         for batch in batches:
             for part in slices(batch, text=2, limit=1 << 20):
-                row, at, keys = [], [], []
+                row, at, keys, lines = [], [], [], []
                 for i, text in enumerate(part.column(2).to_pylist()):
                     for number, line in enumerate((text or "").split("\n")):
                         if words := line.lower().split():
                             row.append(i)
                             at.append(number)
-                            keys.append(digest(" ".join(words)))
+                            lines.append(" ".join(words))
+                            keys.append(digest(lines[-1]))
                 place = pa.array(row, pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(place), part.column(1).take(place), pa.array(at, pa.int32()),
-                     pa.array(np.array(keys, np.uint64).view(np.int64))],
-                    names=["doc", "tag", "at", "line"])
-
-    return docs.mapInArrow(run, "doc long, tag long, at int, line long")
-
-
-def min_hashes(lines: list[str], size: int) -> np.ndarray:
-    """BANDS * ROWS MinHashes of the runs of ``size`` characters in each line (a shorter line is one run)."""
-    chars = np.frombuffer((("\0" * size).join(lines) + "\0" * size).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    lengths = np.array([len(x) for x in lines])
-    runs = np.maximum(lengths - size + 1, 1)
-    ends = np.cumsum(runs)
-    at = np.arange(ends[-1]) + np.repeat(np.cumsum(lengths + size) - lengths - size - ends + runs, runs)
-    grams = np.zeros(len(at), np.uint64)
-    for i in range(size):
-        grams = grams * np.uint64(0x9E3779B97F4A7C15) + chars[at + i]
-    grams = (mixed(grams) >> np.uint64(32)).astype(np.uint32)
-    out = np.empty((BANDS * ROWS, len(lines)), np.uint32)
-    for i, factor in enumerate(np.random.default_rng(size).integers(0, 1 << 31, len(out), dtype=np.uint32) * np.uint32(2) + np.uint32(1)):
-        values = grams * factor
-        values ^= values >> np.uint32(15)
-        values *= np.uint32(0x2C1B3C6D)
-        out[i] = np.minimum.reduceat(values, ends - runs)
-    return out
+                columns = [part.column(0).take(place), part.column(1).take(place), pa.array(at, pa.int32()),
+                           pa.array(np.array(keys, np.uint64).view(np.int64))]
+                if sketched:
+                    columns.append(pa.array(sketches(lines), pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, names=["doc", "tag", "at", "line", "sketch"][: len(columns)])
 
+    return docs.mapInArrow(run, "doc long, tag long, at int, line long" + ", sketch binary" * sketched)
 
-def unlike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Which pairs of records cannot be similar by their lengths, or hardly by their MinHashes."""
-    sizes = a["size"].astype(np.int64), b["size"].astype(np.int64)
-    far = np.abs(sizes[0] - sizes[1]) > (1 - SIMILARITY) * np.maximum(*sizes) + 1e-9
-    return far | (np.bitwise_count((a["low"] ^ b["low"]) | (a["high"] ^ b["high"])) > MOST_UNLIKE)
 
+def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word in the UTF-8 bytes of lines that end in a space each, and the number of words per line.
+
+    Characters of three bytes and more start a word of their own, since their scripts often have no spaces.
+    """
+    starts = data >= 0xE0
+    starts[0] = True
+    starts[1:] |= data[:-1] == 0x20
+    first = np.flatnonzero(starts)
+    place = np.arange(len(data)) - np.repeat(first, np.diff(np.append(first, len(data))))
+    # A byte counts by its value and its place in the word; few words are longer than the table, which then repeats.
+    table = mixed(np.arange(1, (1 << 14) + 1, dtype=np.uint64))
+    hashes = np.add.reduceat(table[(place & 63) << 8 | data], first)
+    return hashes, np.diff(np.searchsorted(first, ends), prepend=0)
+
+
+def bands(grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``BAND_BYTES`` bytes for each band of MinHashes, for each run of ``grams`` (one gram at least)."""
+    grams = (mixed(grams) >> np.uint64(32)).astype(np.uint32)
+    starts = np.cumsum(sizes) - sizes
+    factors = np.random.default_rng(5).integers(0, 1 << 31, (BANDS, ROWS), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    out = np.zeros((len(sizes), BANDS), np.uint64)
+    for band, rows in enumerate(factors):
+        key = np.full(len(sizes), band, np.uint64)
+        for factor in rows:
+            key = mixed(key + np.minimum.reduceat(grams * factor, starts))
+        out[:, band] = key
+    return np.ascontiguousarray(out.view(np.uint8).reshape(len(sizes), BANDS, 8)[:, :, :BAND_BYTES]).reshape(len(sizes), -1)
+
+
+def sketches(lines: list[str]) -> list[bytes]:
+    """What the search needs of each line: its length, counts of its letters, and the bands of both kinds, where it has them."""
+    if not lines:
+        return []
+    raw = [line.encode("utf-8", "surrogatepass") + b" " for line in lines]
+    sizes = np.array([len(x) for x in raw]) - 1
+    heads = np.zeros(len(lines), np.dtype([("size", "<u4"), ("letters", "<u8"), ("kinds", "u1")]))
+    heads["size"] = [len(x) for x in lines]
+    heads["kinds"] = (sizes >= LONG) + 2 * (sizes < SHORT)
+    long, short = np.flatnonzero(sizes >= LONG), np.flatnonzero(sizes < SHORT)
+    tails: list[list[bytes]] = [[b"", b""] for _ in lines]
+    if len(long):
+        data = np.frombuffer(b"".join([raw[i] for i in long]), np.uint8)
+        words, counts = word_hashes(data, np.cumsum(sizes[long] + 1))
+        following = np.append(words[1:], np.uint64(0))
+        following[np.cumsum(counts) - 1] = 0
+        for i, found in zip(long, bands(words * np.uint64(3) + following, counts), strict=True):
+            tails[i][0] = found.tobytes()
+    if len(short):
+        some = [lines[i] for i in short]
+        lengths = heads["size"][short].astype(np.int64)
+        chars = np.frombuffer((" ".join(some) + " ").encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+        for i, found in zip(short, bands(chars << np.uint64(21) | np.append(chars[1:], chars[:1]), lengths + 1), strict=True):
+            tails[i][1] = found.tobytes()
+        owner = np.repeat(np.arange(len(some)), lengths + 1)
+        counts = np.bincount(owner * 16 + (mixed(chars) & np.uint64(15)).astype(np.int64), minlength=16 * len(some)).reshape(-1, 16)
+        heads["letters"][short] = (np.minimum(counts, 15).astype(np.uint64) << np.arange(0, 64, 4, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
+    return [head.tobytes() + a + b for head, (a, b) in zip(heads, tails, strict=True)]
 
-def candidates(lines: DataFrame, docs: DataFrame, every: bool = False) -> DataFrame:
-    """Pairs ``a``, ``b`` of lines of different ``group`` that agree in a band and are not ``unlike``.
 
-    As a rule only links that span each band's connected lines; ``every``: all such pairs.
+def unlike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which pairs of records cannot be similar, by their lengths or by the letters that one has more of than the other."""
+    sizes = a["size"].astype(np.int64), b["size"].astype(np.int64)
+    most = (1 - SIMILARITY) * np.maximum(*sizes) + 1e-9
+    more, fewer = np.zeros(len(a), np.int64), np.zeros(len(a), np.int64)
+    for shift in range(0, 64, 4):
+        change = (a["letters"] >> np.uint64(shift) & np.uint64(15)).astype(np.int64) - (b["letters"] >> np.uint64(shift) & np.uint64(15)).astype(np.int64)
+        more += np.maximum(change, 0)
+        fewer += np.maximum(-change, 0)
+    # Only short lines have their letters counted.
+    counted = (a["letters"] != 0) & (b["letters"] != 0)
+    return (np.abs(sizes[0] - sizes[1]) > most) | counted & (np.maximum(more, fewer) > most)
+
+
+def candidates(lines: DataFrame, start: int = 0) -> DataFrame:
+    """Pairs ``a``, ``b`` of lines that agree in a band and are not ``unlike``.
+
+    ``start`` 0: links that span each band's connected lines.  Otherwise pairs of different ``group`` that lie
+    ``start`` to ``start * REACH`` - 1 places apart in their band; a pair of a line with itself says that some lie further apart.
     """
-    places = lines.groupBy("first.doc", "first.tag").agg(F.collect_list(F.struct(F.col("first.at").alias("at"), "line", "group")).alias("places"))
+    head, width = 13, BANDS * BAND_BYTES
 
     def spread(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for part in slices(batch, text=0, limit=1 << 20):
-            found = [(normal(parts[place["at"]]), place["line"], place["group"])
-                     for text, places in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True)
-                     for parts in [text.split("\n")] for place in places]
-            for size, least, most in GRAMS:
-                own = [x for x in found if least <= len(x[0]) < most]
-                if not own:
+        for at in range(0, batch.num_rows, 1 << 14):
+            part = batch.slice(at, 1 << 14)
+            blobs = part.column(1).to_pylist()
+            own = np.zeros(len(blobs), LINE)
+            own["line"], own["group"] = (np.asarray(part.column(i)).view(np.uint64) for i in (0, 2))
+            own["size"] = np.frombuffer(b"".join([x[:4] for x in blobs]), "<u4")
+            own["letters"] = np.frombuffer(b"".join([x[4:12] for x in blobs]), "<u8")
+            kinds = np.array([x[12] for x in blobs])
+            for kind in (1, 2):
+                which = np.flatnonzero(kinds & kind)
+                if not len(which):
                     continue
-                hashes = min_hashes([x[0] for x in own], size).astype(np.uint64)
-                out = np.zeros(len(own), LINE)
-                for i, row in enumerate(hashes):
-                    out["low"] |= (row & np.uint64(1)) << np.uint64(i)
-                    out["high"] |= (row >> np.uint64(1) & np.uint64(1)) << np.uint64(i)
-                out["size"] = [len(x[0]) for x in own]
-                out["line"], out["group"] = (np.array([x[i] for x in own], np.int64).view(np.uint64) for i in (1, 2))
+                tails = [blobs[i][head: head + width] if kind == 1 else blobs[i][-width:] for i in which]
+                found = np.frombuffer(b"".join(tails), np.uint8).reshape(len(which), -1, BAND_BYTES)
+                keys = np.zeros((*found.shape[:2], 8), np.uint8)
+                keys[:, :, 8 - BAND_BYTES:] = found  # shares are told by the upper bytes
+                keys[:, :, 0] = kind
                 for band in range(BANDS):
-                    key = np.full(len(own), size * BANDS + band, np.uint64)
-                    for row in hashes[band * ROWS: (band + 1) * ROWS]:
-                        key = mixed(key + row)
-                    out["key"] = key
-                    yield out.copy()
+                    out = own[which]
+                    keys[:, band, 1] = band
+                    out["key"] = np.ascontiguousarray(keys[:, band]).view("<u8").ravel()
+                    yield out
 
     def link(records: np.ndarray) -> Iterator[pa.RecordBatch]:
         records = records[np.lexsort((records["line"], records["key"]))]
-        # Rows that are there twice give each line twice.
-        fresh = np.ones(len(records), bool)
-        fresh[1:] = (records["key"][1:] != records["key"][:-1]) | (records["line"][1:] != records["line"][:-1])
-        records = records[fresh]
         keys, line = records["key"], np.ascontiguousarray(records["line"]).view(np.int64)
-        if not every:
+        if not start:
             i, j = spanning_links(keys, records, 0, lambda a, b: ~unlike(a, b))
             yield pa.RecordBatch.from_arrays([pa.array(line[i]), pa.array(line[j])], names=["a", "b"])
             return
-        at, step = np.arange(len(keys) - 1), 1
-        while len(at):
-            at = at[keys[at] == keys[at + step]]
-            near = at[(records["group"][at] != records["group"][at + step]) & ~unlike(records[at], records[at + step])]
+        for step in range(start, start * REACH + 1):
+            at = np.flatnonzero(keys[:-step] == keys[step:])
+            at = at[records["group"][at] != records["group"][at + step]]
+            if not len(at):
+                continue
+            if step == start * REACH:
+                yield pa.RecordBatch.from_arrays([pa.array(line[at[:1]])] * 2, names=["a", "b"])
+                return
+            near = at[~unlike(records[at], records[at + step])]
             yield pa.RecordBatch.from_arrays([pa.array(line[near]), pa.array(line[near + step])], names=["a", "b"])
-            step += 1
-            at = at[at + step < len(keys)]
 
-    pairs = exchange(docs.join(places, ["doc", "tag"]).select("text", "places"), spread, link, LINKS, LINE)
+    pairs = exchange(lines.select("line", "sketch", "group"), spread, link, LINKS, LINE)
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def verified(pairs: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
     """``pairs`` with ``ok``: whether their lines are similar.  Texts are read once more for the lines that occur in pairs."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(firsts, "line")
-    places = wanted.groupBy("first.doc", "first.tag").agg(F.collect_list(F.struct(F.col("first.at").alias("at"), "line")).alias("places"))
+    # Stored, so that Spark knows its size and moves the texts only if it is large.
+    places = stored(wanted.groupBy("first.doc", "first.tag")
+                    .agg(F.collect_list(F.struct(F.col("first.at").alias("at"), "line")).alias("places")), "line-places")
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,26 +257,31 @@ def line_groups(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """``line`` and ``group`` of all distinct lines that are connected to others by similar pairs.
 
     Links that span the candidates are verified first.  Where one of them fails, other pairs may still
-    connect the same lines, so all candidate pairs between the groups found so far are then verified as well.
+    connect the same lines.  So the lines around it are searched again, in rounds that look further and further
+    within a band, and only between groups that the rounds before have not joined.
     """
-    own = lines.withColumn("group", F.col("line"))
-    checked = verified(settled(candidates(own, docs)), lines.select("line", "first"), docs)
-    good = checked.where("ok").select("a", "b")
-    failed = checked.where("not ok")
+    firsts = lines.select("line", "first")
+    checked = verified(settled(candidates(lines.withColumn("group", F.lit(0).cast("long")))), firsts, docs)
+    groups = components(checked.where("ok").select("a", "b"))
+    failed = checked.where("not ok").select("a", "b")
     if failed.isEmpty():
-        return components(good).select(F.col("node").alias("line"), F.col("component").alias("group"))
+        return groups.select(F.col("node").alias("line"), F.col("component").alias("group"))
     near = components(checked.select("a", "b"))
     unsure = near.join(failed.join(near, F.col("a") == F.col("node")).select("component").distinct(), "component", "left_semi")
-    groups = components(good).select(F.col("node").alias("line"), F.col("component").alias("group"))
-    again = (lines.join(unsure.select(F.col("node").alias("line")), "line", "left_semi").join(groups, "line", "left")
-             .withColumn("group", F.coalesce("group", "line")))
-    pairs = settled(candidates(again, docs, every=True).join(failed, ["a", "b"], "left_anti"))
-    more = verified(pairs, lines.select("line", "first"), docs).where("ok").select("a", "b")
-    if more.isEmpty():
-        return groups
-    # Every line of a group already points to its first one, so only the new links take further rounds.
-    joined = components(groups.select(F.col("line").alias("a"), F.col("group").alias("b")).unionByName(more))
-    return joined.select(F.col("node").alias("line"), F.col("component").alias("group"))
+    again = settled(lines.join(unsure.select(F.col("node").alias("line")), "line", "left_semi").select("line", "sketch"))
+    start, further = 1, True
+    while further:
+        own = again.join(groups.select(F.col("node").alias("line"), F.col("component").alias("group")), "line", "left")
+        found = settled(candidates(own.withColumn("group", F.coalesce("group", "line")), start))
+        further = not found.where("a = b").isEmpty()
+        checked = verified(found.where("a != b").join(failed, ["a", "b"], "left_anti"), firsts, docs)
+        more = checked.where("ok").select("a", "b")
+        if not more.isEmpty():
+            # Every line of a group already points to its first one, so only the new links take further rounds.
+            groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
+        failed = settled(failed.unionByName(checked.where("not ok").select("a", "b")))
+        start *= REACH
+    return groups.select(F.col("node").alias("line"), F.col("component").alias("group"))
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -235,16 +294,15 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     tag = F.crc32(F.coalesce(F.col(text_col), F.lit("")).cast("binary"))
     doc = F.coalesce(F.col(id_col).cast("long"), F.lit(int(NO_ID)))
     texts = docs.select(doc.alias("doc"), tag.alias("tag"), F.col(text_col).alias("text")).where("text is not null")
-    found = stored(occurrences(texts), "lines")
     place = F.struct("doc", "tag", "at")
-    lines = stored(found.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n")),
-                   "distinct-lines")
+    lines = stored(occurrences(texts, sketched=True).groupBy("line")
+                   .agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first("sketch").alias("sketch")), "distinct-lines")
     groups = settled(line_groups(lines, texts))
     grouped = lines.join(groups, "line", "left").where("n > 1 or group is not null").withColumn("group", F.coalesce("group", "line"))
     keep = grouped.groupBy("group").agg(F.min("first").alias("keep"))
     repeated = grouped.join(keep, "group").select("line", "keep")
-    removed = (found.join(repeated, "line").where(place != F.col("keep"))
-               .groupBy("doc", "tag").agg(F.collect_set("at").alias("gone")))
+    removed = stored(occurrences(texts).join(repeated, "line").where(place != F.col("keep"))
+                     .groupBy("doc", "tag").agg(F.collect_set("at").alias("gone")), "repeated-lines")
 
     def cut(texts: pa.Array, gone: pa.Array) -> pa.StructArray:
         out = []
