@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from leadtime.llm.components import components
 from leadtime.llm.fingerprints import LINKS, mixed, spanning_links
-from leadtime.llm.tasks import exchange, settled, slices, stored
+from leadtime.llm.tasks import exchange, settled, shuffle_width, slices, stored
 
 BANDS, ROWS = 20, 3
 #: Lines of ``LONG`` bytes and more are compared by pairs of words, lines under ``SHORT`` bytes by pairs of characters.
@@ -28,7 +28,7 @@ LONG, SHORT = 40, 56
 #: Bytes kept of a band's hash.
 BAND_BYTES = 6
 #: How much further the search looks in each round after the first.
-REACH = 8
+REACH = 64
 SIMILARITY = 0.8
 LINE = np.dtype([("key", "<u8"), ("line", "<u8"), ("letters", "<u8"), ("size", "<u4"), ("group", "<u8")])
 NO_ID = np.iinfo(np.int64).max
@@ -250,14 +250,16 @@ def verified(pairs: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
 
     both = (pairs.join(texts.select(F.col("line").alias("a"), F.col("words").alias("x")), "a")
             .join(texts.select(F.col("line").alias("b"), F.col("words").alias("y")), "b"))
-    return settled(both.select("a", "b", "x", "y").mapInArrow(judge, "a long, b long, ok boolean"))
+    # Few bytes take long to compare, so the pairs are spread by their number and not by their size.
+    spread = both.select("a", "b", "x", "y").repartition(shuffle_width(docs.sparkSession))
+    return settled(spread.mapInArrow(judge, "a long, b long, ok boolean"))
 
 
 def line_groups(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """``line`` and ``group`` of all distinct lines that are connected to others by similar pairs.
 
     Links that span the candidates are verified first.  Where one of them fails, other pairs may still
-    connect the same lines.  So the lines around it are searched again, in rounds that look further and further
+    connect the same lines.  So all lines with a candidate are searched again, in rounds that look further and further
     within a band, and only between groups that the rounds before have not joined.
     """
     firsts = lines.select("line", "first")
@@ -266,9 +268,9 @@ def line_groups(lines: DataFrame, docs: DataFrame) -> DataFrame:
     failed = checked.where("not ok").select("a", "b")
     if failed.isEmpty():
         return groups.select(F.col("node").alias("line"), F.col("component").alias("group"))
-    near = components(checked.select("a", "b"))
-    unsure = near.join(failed.join(near, F.col("a") == F.col("node")).select("component").distinct(), "component", "left_semi")
-    again = settled(lines.join(unsure.select(F.col("node").alias("line")), "line", "left_semi").select("line", "sketch"))
+    # Lines without a candidate can be left out.
+    paired = checked.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+    again = settled(lines.join(paired, "line", "left_semi").select("line", "sketch"))
     start, further = 1, True
     while further:
         own = again.join(groups.select(F.col("node").alias("line"), F.col("component").alias("group")), "line", "left")
