@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadtime.operators import features, intake, patches, stage_logs
+from leadtime.operators.forecast import MODELS_AT_ONCE
 from leadtime.plans import demand as demand_plans
 from leadtime.plans import maintenance
 from leadtime.session import fresh_dir
@@ -157,7 +158,7 @@ def run_model_training(spark: SparkSession, source_dir: str, warehouse: str,
     """Train every product and write the registry, replacing earlier models of those products."""
     path = _table(warehouse, "registry")
     fresh = demand_plans.registry(spark, source_dir, trained_at)
-    return write_snapshot(replace_by_key(read_snapshot(spark, path), fresh, "product_id"), path)
+    return write_snapshot(replace_by_key(read_snapshot(spark, path), fresh, "product_id"), path, group_rows=MODELS_AT_ONCE)
 
 
 def run_forecast(spark: SparkSession, warehouse: str, horizon: int = 30) -> int:
@@ -186,7 +187,7 @@ def run_model_retirement(spark: SparkSession, source_dir: str, warehouse: str) -
     report = demand_plans.model_retirement(spark, source_dir, models, predictions if predictions is not None else
                                            spark.createDataFrame([], "product_id string"))
     retired = report.where("had_model").select("product_id")
-    write_snapshot(models.join(retired, "product_id", "left_anti"), reg_path)
+    write_snapshot(models.join(retired, "product_id", "left_anti"), reg_path, group_rows=MODELS_AT_ONCE)
     if predictions is not None:
         write_snapshot(predictions.join(retired, "product_id", "left_anti"), pred_path)
     return report

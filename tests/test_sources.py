@@ -5,11 +5,12 @@ from __future__ import annotations
 import json
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from leadtime.functions.lifecycle import CODE_DEFAULT_THRESHOLDS, with_threshold
 from leadtime.operators import intake
-from leadtime.sources.tables import read_json_requests
+from leadtime.sources.tables import read_json_requests, write_snapshot
 
 
 def test_json_requests_parse_iso_times_and_feed_the_intake(spark, scratch):
@@ -35,3 +36,13 @@ def test_threshold_update_refuses_unknown_stage():
     assert updated["delivery"] == 10.0 and CODE_DEFAULT_THRESHOLDS["delivery"] == 24.0
     with pytest.raises(ValueError):
         with_threshold(CODE_DEFAULT_THRESHOLDS, "packing", 3)
+
+
+def test_tables_with_long_rows_have_small_row_groups(spark, scratch):
+    path = os.path.join(scratch, "long-rows")
+    version = write_snapshot(spark.range(100).coalesce(1), path, group_rows=16)
+    folder = os.path.join(path, f"v={version}")
+    (name,) = (n for n in os.listdir(folder) if n.endswith(".parquet"))
+    found = pq.ParquetFile(os.path.join(folder, name)).metadata
+    sizes = [found.row_group(i).num_rows for i in range(found.num_row_groups)]
+    assert sum(sizes) == 100 and max(sizes) <= 16
