@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadtime.operators import features, forecast
-from leadtime.operators.forest import fit_forest, fit_linear
+from leadtime.operators.forest import fit_forest, fit_linear, fit_trees, joined
 from leadtime.plans import demand as demand_jobs
 from leadtime.sources.schemas import DEMAND_RECORDS
 
@@ -185,3 +185,28 @@ def test_a_large_products_trees_are_fitted_in_several_tasks(spark, medium_dir):
     assert tasks.first()[0] == 7
     for name, value in whole.items():
         assert shared[name] == (pytest.approx(value) if name in ("importances", "mae", "rmse", "mape") else value), name
+
+
+def test_a_worker_holds_few_models_at_once(spark, monkeypatch):
+    def sizes(models):
+        for batch in models:
+            yield batch.assign(forecast_date=batch["last_date"], predicted=0.0, predicted_demand=0.0, confidence_lower=0.0,
+                               confidence_upper=0.0, horizon_days=len(batch))[[c.split()[0] for c in forecast.FORECAST_SCHEMA.split(", ")]]
+
+    monkeypatch.setattr(forecast, "forecast_rows", sizes)
+    day = F.lit(dt.datetime(2026, 7, 1)).cast("timestamp_ntz")
+    models = spark.range(3000).select(
+        F.col("id").cast("string").alias("product_id"), F.lit("forest").alias("estimator"), day.alias("base_date"), day.alias("last_date"),
+        F.array(F.lit(0)).alias("tree_roots"), F.lit(1).alias("horizon_days"), F.lit("v").alias("model_version"))
+    rows = forecast.forecast(models).agg(F.count("*"), F.max("horizon_days")).first()
+    assert rows[0] == 3000 and rows[1] <= 3 * forecast.MODELS_AT_ONCE
+
+
+def test_trees_do_not_depend_on_those_grown_beside_them():
+    rng = np.random.default_rng(5)
+    X = rng.normal(size=(90, 12)).round(1)
+    y = rng.normal(size=90)
+    whole = fit_trees(X, y, range(12), n_trees=12)
+    alone = joined([fit_trees(X, y, range(i, i + 1), n_trees=12) for i in range(12)])
+    for name in ("feature", "threshold", "left", "right", "value", "roots"):
+        assert np.array_equal(getattr(whole, name), getattr(alone, name)), name
