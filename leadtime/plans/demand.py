@@ -174,13 +174,19 @@ def stored_predictions(spark: SparkSession, source_dir: str, limit: int = 365) -
 # --- trained models -----------------------------------------------------------
 
 
+def histories(spark: SparkSession, source_dir: str, products: DataFrame | None = None) -> DataFrame:
+    """The records that models are trained from, of every product or only of ``products``."""
+    rows = featured(spark, source_dir)
+    if products is None:
+        return rows
+    return rows.join(products.select("product_id").distinct(), "product_id", "left_semi")
+
+
 def registry(spark: SparkSession, source_dir: str, trained_at: _dt.datetime | None = None,
              products: DataFrame | None = None, **params) -> DataFrame:
     """Registry rows for every product with demand history (or only ``products``)."""
     at = trained_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    rows = featured(spark, source_dir)
-    if products is not None:
-        rows = rows.join(products.select("product_id").distinct(), "product_id", "left_semi")
+    rows = histories(spark, source_dir, products)
     short = rows.where(F.col("split") == "insufficient")
     return forecast.train_models(rows, short, at, **params)
 
@@ -201,10 +207,12 @@ def train_and_store(spark: SparkSession, source_dir: str, trained_at: _dt.dateti
     products' earlier models) and return the rows as written."""
     home = registry_home(spark, source_dir)
     fresh = registry(spark, source_dir, trained_at, products, **params)
-    version = write_snapshot(replace_by_key(read_snapshot(spark, home), fresh, "product_id"), home, group_rows=forecast.MODELS_AT_ONCE)
+    # Every product with a history gets a row, so no model has to be trained to know which ones are replaced.
+    current = replace_by_key(read_snapshot(spark, home), fresh, "product_id", histories(spark, source_dir, products))
+    version = write_snapshot(current, home, group_rows=forecast.MODELS_AT_ONCE)
     written = spark.read.parquet(f"{home}/v={version}")
     if products is not None:
-        written = written.join(products.select("product_id").distinct(), "product_id", "left_semi")
+        written = written.join(F.broadcast(products.select("product_id").distinct()), "product_id", "left_semi")
     return written
 
 
@@ -332,11 +340,15 @@ def checked_forecast_requests(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
-def store_predictions(spark: SparkSession, source_dir: str, rows: DataFrame) -> DataFrame:
-    """Write the prediction table's next version, with all rows of the products in ``rows`` replaced."""
+def store_predictions(spark: SparkSession, source_dir: str, rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Write the prediction table's next version, with all rows of the products in ``rows`` replaced.
+
+    ``models`` are those that made the rows; they tell the products without a second forecast.
+    """
     digest = fingerprint(spark, table_path(spark, source_dir, "demand_records"))
     home = f"{shared_dir(spark)}/predictions-{CODE_DIGEST}-{digest}"
-    version = write_snapshot(replace_by_key(read_snapshot(spark, home), rows.select(*PREDICTION_COLUMNS), "product_id"), home)
+    version = write_snapshot(replace_by_key(read_snapshot(spark, home), rows.select(*PREDICTION_COLUMNS), "product_id",
+                                            models.where("status = 'trained'")), home)
     return spark.read.parquet(f"{home}/v={version}")
 
 
@@ -345,8 +357,9 @@ def forecast_run(spark: SparkSession, source_dir: str, trained_at: _dt.datetime
     at = trained_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     checked = checked_forecast_requests(spark, source_dir)
     wanted = checked.where(F.col("status") == "forecast").select("product_id", "horizon_days")
-    models = train_and_store(spark, source_dir, at, products=wanted).join(wanted, "product_id")
-    written = store_predictions(spark, source_dir, trained_forecast(models))
+    # A model takes over a megabyte, so the few bytes of each request go to the models.
+    models = train_and_store(spark, source_dir, at, products=wanted).join(F.broadcast(wanted), "product_id")
+    written = store_predictions(spark, source_dir, trained_forecast(models), models)
     totals = written.join(wanted, "product_id", "left_semi").groupBy("product_id").agg(
         F.count(F.lit(1)).alias("days"),
         r2(F.sum("predicted_demand")).alias("total_predicted_demand"),
@@ -369,10 +382,10 @@ def prediction_store_update(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Rejected requests change nothing; ``forecast_run`` reports them.
     """
-    store_predictions(spark, source_dir, demand_forecast(spark, source_dir))
+    store_predictions(spark, source_dir, demand_forecast(spark, source_dir), stored_registry(spark, source_dir))
     wanted = checked_forecast_requests(spark, source_dir).where("status = 'forecast'").select("product_id", "horizon_days")
     models = stored_registry(spark, source_dir).join(wanted, "product_id")
-    return store_predictions(spark, source_dir, trained_forecast(models))
+    return store_predictions(spark, source_dir, trained_forecast(models), models)
 
 
 # --- planning -------------------------------------------------------------------

@@ -158,7 +158,8 @@ def run_model_training(spark: SparkSession, source_dir: str, warehouse: str,
     """Train every product and write the registry, replacing earlier models of those products."""
     path = _table(warehouse, "registry")
     fresh = demand_plans.registry(spark, source_dir, trained_at)
-    return write_snapshot(replace_by_key(read_snapshot(spark, path), fresh, "product_id"), path, group_rows=MODELS_AT_ONCE)
+    current = replace_by_key(read_snapshot(spark, path), fresh, "product_id", demand_plans.histories(spark, source_dir))
+    return write_snapshot(current, path, group_rows=MODELS_AT_ONCE)
 
 
 def run_forecast(spark: SparkSession, warehouse: str, horizon: int = 30) -> int:
@@ -174,7 +175,7 @@ def run_forecast(spark: SparkSession, warehouse: str, horizon: int = 30) -> int:
         "horizon_days", "created_at",
     )
     path = _table(warehouse, "predictions")
-    return write_snapshot(replace_by_key(read_snapshot(spark, path), rows, "product_id"), path)
+    return write_snapshot(replace_by_key(read_snapshot(spark, path), rows, "product_id", models.where("status = 'trained'")), path)
 
 
 def run_model_retirement(spark: SparkSession, source_dir: str, warehouse: str) -> DataFrame:

@@ -110,11 +110,16 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     return v
 
 
-def replace_by_key(old: DataFrame | None, new: DataFrame, key: str) -> DataFrame:
-    """``old`` with every key present in ``new`` replaced by the rows of ``new``."""
+def replace_by_key(old: DataFrame | None, new: DataFrame, key: str, keys: DataFrame | None = None) -> DataFrame:
+    """``old`` with every key present in ``new`` replaced by the rows of ``new``.
+
+    Spark computes ``new`` twice to find its keys.  Where that is costly, ``keys`` tells them from a cheaper source;
+    they go to every task, so that the rows of ``old`` stay where they are.
+    """
     if old is None:
         return new
-    return old.join(new.select(key).distinct(), key, "left_anti").unionByName(new, allowMissingColumns=True)
+    replaced = new.select(key).distinct() if keys is None else F.broadcast(keys.select(key).distinct())
+    return old.join(replaced, key, "left_anti").unionByName(new, allowMissingColumns=True)
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

@@ -93,3 +93,15 @@ def test_a_rows_own_demand_never_reaches_its_prediction(spark, medium_dir):
 
     changed = records.withColumn("quantity_sold", F.when(F.col("record_id") == last, 1e6).otherwise(F.col("quantity_sold")))
     assert predicted(changed) == predicted(records)
+
+
+def test_stored_models_and_forecasts_are_replaced_without_computing_new_ones_twice(spark, medium_dir, monkeypatch):
+    demand.prediction_store_update(spark, medium_dir)
+    plans, write = [], demand.write_snapshot
+    monkeypatch.setattr(demand, "write_snapshot", lambda df, *args, **more: plans.append(plan(df)) or write(df, *args, **more))
+    demand.forecast_run(spark, medium_dir)
+    trained, predicted = plans
+    # Whole products, blocks of trees, and the blocks joined.
+    assert trained.count("FlatMapGroupsInPandas") == 3
+    assert predicted.count("MapInPandas") == 1
+    assert "SortMergeJoin" not in predicted
