@@ -384,7 +384,7 @@ def prediction_store_update(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     store_predictions(spark, source_dir, demand_forecast(spark, source_dir), stored_registry(spark, source_dir))
     wanted = checked_forecast_requests(spark, source_dir).where("status = 'forecast'").select("product_id", "horizon_days")
-    models = stored_registry(spark, source_dir).join(wanted, "product_id")
+    models = stored_registry(spark, source_dir).join(F.broadcast(wanted), "product_id")
     return store_predictions(spark, source_dir, trained_forecast(models), models)
 
 
