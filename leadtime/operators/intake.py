@@ -5,7 +5,7 @@ id with changed content, or may reuse another order's number.  Among valid
 requests the earliest ``received_at`` (then the lowest ``request_id``) wins
 its order id; among those winners the earliest wins its order number.
 
-Both contests are grouped aggregations with ``min_by``, which Spark runs as a
+Both contests are grouped aggregations with ``min``, which Spark runs as a
 partial aggregation on each map task followed by one shuffle on the key.  A
 key that holds a third of all rows therefore reaches its reducer as one
 partial row per map task, never as the raw group.  Exact copies need no
@@ -15,7 +15,7 @@ same content, so the minimum is the same row.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,12 +34,14 @@ def checked_requests(requests: DataFrame) -> DataFrame:
 
 
 def earliest_per(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    ordering = F.struct(*[F.col(c) for c in _EARLIEST])
-    return df.groupBy(key).agg(F.min_by(F.struct(*[F.col(c) for c in columns]), ordering).alias("_w")).select("_w.*")
+    """``columns`` of the earliest row of each ``key``.  Each value is moved once, be it compared, a key or only carried."""
+    carried = [c for c in columns if c != key and c not in _EARLIEST]
+    found = df.groupBy(key).agg(F.min(F.struct(*_EARLIEST, *carried)).alias("_w"))
+    return found.select(*[key if c == key else f"_w.{c}" for c in columns])
 
 
-def winning_requests(valid: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The requests that win both their order id and their order number.
+def winning_requests(valid: DataFrame, stored: DataFrame | None = None, columns: Sequence[str] = REQUEST_COLUMNS) -> DataFrame:
+    """``columns`` of the requests that win both their order id and their order number.
 
     ``stored`` is the orders table already kept; requests reusing one of its
     ids or numbers lose, so rerunning a load never duplicates an order.
@@ -49,9 +51,8 @@ def winning_requests(valid: DataFrame, stored: DataFrame | None = None) -> DataF
         candidates = candidates.join(stored.select("order_id"), "order_id", "left_anti").join(
             stored.select("order_number"), "order_number", "left_anti"
         )
-    columns = [c for c in REQUEST_COLUMNS]
-    by_id = earliest_per(candidates, "order_id", columns)
-    return earliest_per(by_id, "order_number", columns)
+    by_id = earliest_per(candidates, "order_id", list(dict.fromkeys(["order_number", *_EARLIEST, *columns])))
+    return earliest_per(by_id, "order_number", list(columns))
 
 
 def to_orders(winners: DataFrame, thresholds: dict[str, float] | None = None) -> DataFrame:
@@ -75,6 +76,11 @@ def order_intake(requests: DataFrame, stored: DataFrame | None = None,
     return to_orders(winning_requests(checked, stored), thresholds)
 
 
+def accepted_fields(requests: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Only ``columns`` of the accepted orders, without analytics; nothing else of the requests is moved."""
+    return winning_requests(checked_requests(requests).where("valid"), columns=columns)
+
+
 def request_outcomes(requests: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """One row per distinct request: request_id, order_id, order_number, outcome, reasons.
 

@@ -44,14 +44,23 @@ def _code_digest() -> str:
 CODE_DIGEST = _code_digest()
 
 
+def _home(spark: SparkSession, label: str, source_dir: str, inputs: list[str]) -> str:
+    digest = "-".join(fingerprint(spark, table_path(spark, source_dir, name)) for name in inputs)
+    return f"{shared_dir(spark)}/{label}-{CODE_DIGEST}-{digest}"
+
+
+def is_kept(spark: SparkSession, label: str, source_dir: str, inputs: list[str]) -> bool:
+    """Whether an earlier job has written this table for these inputs."""
+    return bool(complete_folders(spark, _home(spark, label, source_dir, inputs)))
+
+
 def kept(spark: SparkSession, label: str, source_dir: str, inputs: list[str],
          build: Callable[[], DataFrame]) -> DataFrame:
     """The result of ``build()`` for these input tables, written on first use.
 
     Every build writes a folder of its own, which counts once it is complete.  Of several complete ones any will do.
     """
-    digest = "-".join(fingerprint(spark, table_path(spark, source_dir, name)) for name in inputs)
-    home = f"{shared_dir(spark)}/{label}-{CODE_DIGEST}-{digest}"
+    home = _home(spark, label, source_dir, inputs)
     done = complete_folders(spark, home)
     path = f"{home}/{done[0]}" if done else f"{home}/{uuid.uuid4().hex}"
     if not done:

@@ -24,7 +24,7 @@ from leadtime.functions.lifecycle import (
 )
 from leadtime.functions.rounding import percent
 from leadtime.operators import intake, lifecycle, quality, reports, topk
-from leadtime.plans.kept import kept
+from leadtime.plans.kept import is_kept, kept
 from leadtime.sources.schemas import ORDER_COLUMNS
 from leadtime.sources.tables import read_input
 
@@ -41,6 +41,18 @@ def stored_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return kept(spark, "orders", source_dir, ["order_requests"], lambda: intake.order_intake(requests(spark, source_dir)))
 
 
+#: What tells an order to its stage-log entries.
+ORDER_NAMES = ["order_id", "order_number", "customer_name"]
+
+
+def known_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ORDER_NAMES of the accepted orders, for jobs that need no more; whole orders are read only if they are there already."""
+    if is_kept(spark, "orders", source_dir, ["order_requests"]):
+        return stored_orders(spark, source_dir).select(*ORDER_NAMES)
+    return kept(spark, "known_orders", source_dir, ["order_requests"],
+                lambda: intake.accepted_fields(requests(spark, source_dir), ORDER_NAMES))
+
+
 def order_intake(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accepted orders with their fields, created_at and analytics."""
     return stored_orders(spark, source_dir).select(*ORDER_COLUMNS)

@@ -9,7 +9,7 @@ from leadtime.functions.rounding import percent
 from leadtime.operators import stage_logs
 from leadtime.operators.quality import STAGE_LOG_NAMES
 from leadtime.plans.kept import kept
-from leadtime.plans.orders import stored_orders
+from leadtime.plans.orders import known_orders, stored_orders
 from leadtime.sources.schemas import ORDER_FIELDS, STAGE_LOG_COLUMNS
 from leadtime.sources.tables import read_input
 
@@ -21,7 +21,7 @@ def accepted_entries(spark: SparkSession, source_dir: str) -> DataFrame:
         "stage_entries",
         source_dir,
         ["order_requests", "stage_entries"],
-        lambda: stage_logs.accept_entries(read_input(spark, source_dir, "stage_entries"), stored_orders(spark, source_dir)),
+        lambda: stage_logs.accept_entries(read_input(spark, source_dir, "stage_entries"), known_orders(spark, source_dir)),
     )
 
 

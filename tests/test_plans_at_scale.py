@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from leadtime.operators import forecast, stage_logs, topk
 from leadtime.plans import demand, kept, orders
 from leadtime.plans import stage_logs as stage_log_jobs
+from leadtime.sources import tables
 
 
 def plan(df) -> str:
@@ -105,3 +106,16 @@ def test_stored_models_and_forecasts_are_replaced_without_computing_new_ones_twi
     assert trained.count("FlatMapGroupsInPandas") == 3
     assert predicted.count("MapInPandas") == 1
     assert "SortMergeJoin" not in predicted
+
+
+def test_stage_logs_do_not_wait_for_whole_orders(spark, odd_dir, scratch):
+    requests = orders.requests(spark, odd_dir)
+    requests.write.parquet(f"{scratch}/order_requests")
+    for name in ("stage_entries", "stage_updates"):
+        tables.read_input(spark, odd_dir, name).write.parquet(f"{scratch}/{name}")
+    got = stage_log_jobs.stage_log_intake(spark, scratch)
+    names = orders.known_orders(spark, scratch)
+    assert not kept.is_kept(spark, "orders", scratch, ["order_requests"])
+    same = orders.stored_orders(spark, scratch).select(*orders.ORDER_NAMES)
+    assert names.count() == same.count() > 0 and names.exceptAll(same).isEmpty()
+    assert got.exceptAll(stage_log_jobs.stage_log_intake(spark, scratch)).isEmpty()
