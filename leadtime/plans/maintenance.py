@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadtime.operators import lifecycle, patches, quality
 from leadtime.plans.kept import kept
-from leadtime.plans.orders import stored_orders
+from leadtime.plans.orders import known_orders, stored_orders
 from leadtime.plans.stage_logs import accepted_entries
 from leadtime.sources.schemas import ORDER_COLUMNS
 from leadtime.sources.tables import read_input
@@ -90,7 +90,7 @@ def order_removal(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     order_ids, log_ids = removal_targets(spark, source_dir)
     # The requests are few: what they name is picked out before anything is moved.
-    orders = stored_orders(spark, source_dir).select("order_id").join(order_ids, "order_id", "left_semi").withColumn("_found", F.lit(True))
+    orders = known_orders(spark, source_dir).select("order_id").join(order_ids, "order_id", "left_semi").withColumn("_found", F.lit(True))
     entries = accepted_entries(spark, source_dir).select("log_id", "order_id")
     per_order = entries.join(order_ids, "order_id", "left_semi").groupBy("order_id").agg(F.count(F.lit(1)).alias("_entries"))
     by_order = (

@@ -54,7 +54,7 @@ def orders_with_stages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = stage_logs.timeline(updated_entries(spark, source_dir), stored_orders(spark, source_dir))
+    out = stage_logs.timeline(updated_entries(spark, source_dir), known_orders(spark, source_dir))
     return out.select(
         "order_id", F.col("position").cast("int").alias("position"), "log_id", "stage_name", "stage_order", "status",
         "started_at", "completed_at", "duration_seconds",
@@ -63,7 +63,7 @@ def stage_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stage_logs_with_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each entry with the number and customer of its order (null when the order is gone)."""
-    orders = stored_orders(spark, source_dir).select("order_id", "order_number", "customer_name")
+    orders = known_orders(spark, source_dir)
     entries = updated_entries(spark, source_dir).select(*STAGE_LOG_COLUMNS)
     return entries.join(orders, "order_id", "left").select(*STAGE_LOG_COLUMNS, "order_number", "customer_name")
 
@@ -88,7 +88,7 @@ def stage_log_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     no stage gathers its rows in one task.
     """
     entries = updated_entries(spark, source_dir)
-    total = stored_orders(spark, source_dir).select(F.count(F.lit(1))).scalar()
+    total = known_orders(spark, source_dir).select(F.count(F.lit(1))).scalar()
     per_order = entries.groupBy("stage_name", "order_id").agg(
         F.count(F.lit(1)).alias("_entries"),
         F.count_if(F.coalesce(F.col("status") == "completed", F.lit(False))).alias("_completed"),

@@ -108,14 +108,14 @@ def test_stored_models_and_forecasts_are_replaced_without_computing_new_ones_twi
     assert "SortMergeJoin" not in predicted
 
 
-def test_stage_logs_do_not_wait_for_whole_orders(spark, odd_dir, scratch):
-    requests = orders.requests(spark, odd_dir)
+def test_stage_logs_do_not_wait_for_whole_orders(spark, medium_dir, scratch):
+    requests = orders.requests(spark, medium_dir)
     requests.write.parquet(f"{scratch}/order_requests")
     for name in ("stage_entries", "stage_updates"):
-        tables.read_input(spark, odd_dir, name).write.parquet(f"{scratch}/{name}")
-    got = stage_log_jobs.stage_log_intake(spark, scratch)
+        tables.read_input(spark, medium_dir, name).write.parquet(f"{scratch}/{name}")
+    got = stage_log_jobs.stage_logs_with_order(spark, scratch)
     names = orders.known_orders(spark, scratch)
     assert not kept.is_kept(spark, "orders", scratch, ["order_requests"])
     same = orders.stored_orders(spark, scratch).select(*orders.ORDER_NAMES)
     assert names.count() == same.count() > 0 and names.exceptAll(same).isEmpty()
-    assert got.exceptAll(stage_log_jobs.stage_log_intake(spark, scratch)).isEmpty()
+    assert got.exceptAll(stage_log_jobs.stage_logs_with_order(spark, scratch)).isEmpty()
