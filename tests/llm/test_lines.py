@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from leadtime.llm.lines import edit_distance, normal, similar, without_repeated_lines
+from leadtime.llm.lines import ShortLines, edit_distance, normal, similar, without_repeated_lines
 
 
 def slow_distance(a: str, b: str) -> int:
@@ -25,6 +26,14 @@ def test_edit_distance(a, b):
     assert edit_distance(a, b) == slow_distance(a, b)
 
 
+@given(st.lists(st.text("abcé ", min_size=1, max_size=27), min_size=2, max_size=8))
+def test_short_lines_compare_like_single_pairs(lines):
+    own = ShortLines(lines)
+    a, b = np.array(list(combinations(range(len(lines)), 2))).T
+    assert own.distance(a, b).tolist() == [edit_distance(lines[i], lines[j]) for i, j in zip(a, b, strict=True)]
+    assert own.similar(a, b).tolist() == [similar(lines[i], lines[j]) for i, j in zip(a, b, strict=True)]
+
+
 def expected(rows: list[tuple[int, str | None]]) -> dict[int, str | None]:
     """What stays of each text when the first line of each connected group is kept."""
     places: dict[str, tuple[int, int]] = {}
@@ -73,6 +82,27 @@ def test_result_matches_all_pairs(spark):
     assert sum(r["n_removed"] for r in got.values()) > 50
 
 
+def short_pairs() -> list[str]:
+    """Pairs of made-up lines of five to nine characters that differ in one."""
+    rng = random.Random(4)
+    lines = []
+    for _ in range(200):
+        line = rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(5, 9))
+        lines.append("".join(line))
+        line[rng.randrange(len(line))] = "."
+        lines.append("".join(line))
+    return lines
+
+
+def test_search_finds_very_short_lines(spark):
+    rows = list(enumerate(short_pairs()))
+    got = {r["doc_id"]: r["text"] for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    wanted = expected(rows)
+    # The search goes by chance, so one pair in a hundred may be missed; no other line may go.
+    assert sum(got[doc] != text for doc, text in wanted.items()) <= 2
+    assert all(got[doc] == text for doc, text in wanted.items() if text)
+
+
 def test_repeated_rows_keep_the_same_lines(spark):
     docs = spark.createDataFrame([(1, "first line\nsecond"), (1, "first line\nsecond"), (None, "FIRST  line")], "doc_id long, text string")
     got = sorted((r["doc_id"] or 9, r["text"]) for r in without_repeated_lines(docs).collect())
