@@ -9,7 +9,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from leadtime.llm.lines import ShortLines, edit_distance, normal, similar, without_repeated_lines
+from leadtime.llm.lines import PIECES, ShortLines, edit_distance, normal, rough_distance, similar, without_repeated_lines
 
 
 def slow_distance(a: str, b: str) -> int:
@@ -26,6 +26,13 @@ def test_edit_distance(a, b):
     assert edit_distance(a, b) == slow_distance(a, b)
 
 
+@given(st.text("ab ", max_size=60), st.text("ab ", max_size=60), st.integers(0, 60))
+def test_quick_distances_keep_their_side_of_the_limit(a, b, most):
+    exact = slow_distance(a, b)
+    assert all(found > most or found >= exact for way in PIECES for found in [rough_distance(a, b, most, *way)])
+    assert (edit_distance(a, b, most) <= most) == (exact <= most)
+
+
 @given(st.lists(st.text("abcé ", min_size=1, max_size=27), min_size=2, max_size=8))
 def test_short_lines_compare_like_single_pairs(lines):
     own = ShortLines(lines)
