@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadtime.functions.rounding import r4
+from leadtime.functions.rounding import r2, r4
 from leadtime.operators.features import eligibility
 
 TREND_WEEKS = 8
@@ -48,15 +48,15 @@ def demand_profile(records: DataFrame) -> DataFrame:
 def stock_cover(forecast: DataFrame, records: DataFrame) -> DataFrame:
     """Per forecast product: its last known stock, the days that it covers and the day it runs out.
 
-    Predictions have two decimals and are summed as decimals, so the running
-    total of the last day is the predicted total exactly.
+    Predictions have two decimals, and so have their running totals, however large a
+    model lets them grow; the one of the last day is the predicted total.
     """
     place = F.when(F.col("inventory_level").isNotNull(), F.struct("record_date", "record_id"))
     stock = records.groupBy("product_id").agg(
         F.max_by(F.struct("inventory_level", "record_date"), place).alias("last")
     ).select("product_id", F.col("last.inventory_level").alias("stock"), F.col("last.record_date").alias("stock_date"))
     so_far = Window.partitionBy("product_id").orderBy("forecast_date")
-    running = F.sum(F.col("predicted_demand").cast("decimal(18,2)")).over(so_far).cast("double")
+    running = r2(F.sum("predicted_demand").over(so_far))
     days = forecast.select("product_id", "forecast_date", running.alias("running")).join(stock, "product_id", "left")
     return days.groupBy("product_id").agg(
         F.first("stock").alias("stock"),

@@ -47,6 +47,13 @@ def test_stock_runs_out_on_the_first_day_above_it(spark):
     assert (enough.days_covered, enough.runout_date) == (3, None)
 
 
+def test_stock_cover_of_a_forecast_without_bounds(spark):
+    # Made-up predictions of a model that grows from day to day.
+    forecast = spark.createDataFrame([("a", day(1), 2.5), ("a", day(2), 8.4e16)], "product_id string, forecast_date timestamp_ntz, predicted_demand double")
+    got = outlook.stock_cover(forecast, records(spark, [(1, "a", 0, 1, 9.0)])).first()
+    assert (got.predicted_total, got.days_covered, got.runout_date) == (8.4e16, 1, day(2))
+
+
 def test_errors_by_week_ahead(spark):
     schema = "product_id string, forecast_date timestamp_ntz, predicted_demand double, confidence_lower double, confidence_upper double"
     model = spark.createDataFrame([("a", day(n), 10.0, 8.0, 12.0) for n in range(14)], schema)
